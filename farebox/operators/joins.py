@@ -1,0 +1,29 @@
+"""Joins of the trip fact to small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions up to this many rows are broadcast to every task; larger ones
+# fall back to a shuffle join that AQE may still convert or de-skew.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      known_rows: int | None = None) -> DataFrame:
+    """Mark ``dim`` for broadcast only when its row count is within ``max_rows``.
+
+    ``known_rows`` skips the count for tables whose size is fixed by
+    construction (literal code lists). Otherwise the dimension is counted,
+    which is cheap for a table small enough to broadcast.
+    """
+    rows = known_rows if known_rows is not None else dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if rows <= max_rows else dim
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: Column | str | list[str],
+                   how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
+                   known_rows: int | None = None) -> DataFrame:
+    """Attach dimension attributes; with ``inner``, unknown and NULL keys drop."""
+    return fact.join(bounded_broadcast(dim, max_rows, known_rows), on, how)
