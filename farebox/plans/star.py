@@ -94,9 +94,11 @@ def dim_date_from_dates(dates: DataFrame, column: str = "trip_date") -> DataFram
 # ---------------------------------------------------------------- fact
 
 
-def trip_columns(staged: DataFrame, loaded_at: Column | None = None) -> DataFrame:
+def trip_columns(staged: DataFrame, loaded_at: Column | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed times, calendar parts and duration for every staged row with
-    pickup text, in fact column order (without ``trip_id``)."""
+    pickup text, in fact column order (without ``trip_id``), followed by
+    any ``keep`` columns carried through unchanged."""
     pickup = parse_trip_time("tpep_pickup_datetime")
     dropoff = parse_trip_time("tpep_dropoff_datetime")
     loaded = loaded_at if loaded_at is not None else F.current_timestamp()
@@ -112,6 +114,7 @@ def trip_columns(staged: DataFrame, loaded_at: Column | None = None) -> DataFram
         minutes_between("pickup_ts", "dropoff_ts").alias("trip_duration_min"),
         *[c for c in FACT_COLUMNS[7:-1]],
         loaded.cast(T.TimestampType()).alias("loaded_at"),
+        *keep,
     )
 
 
