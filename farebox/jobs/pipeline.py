@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.jobs.models import landed, zone_dim
 from farebox.plans import marts, quality, star
@@ -31,21 +32,42 @@ def build_marts(fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFr
     }
 
 
-def write_dimensions(spark: SparkSession, staged: DataFrame, zones: DataFrame,
-                     wh: Warehouse) -> dict[str, DataFrame]:
-    """Rebuild and overwrite the five dimensions."""
+def write_all(wh: Warehouse, tables: dict[str, DataFrame], single_file: bool = False) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs and return them read back.
+
+    Each table is a separate job; submitting them together lets the
+    scheduler fill the cluster with the tasks of several small jobs at once.
+    """
+    def write(item):
+        name, df = item
+        return name, wh.write(df.coalesce(1) if single_file else df, name)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        return dict(pool.map(write, tables.items()))
+
+
+def dimensions(spark: SparkSession, staged: DataFrame, zones: DataFrame,
+               dates: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five dimensions (lazy); ``dates`` replaces the date dimension when
+    it is maintained incrementally."""
     return {
-        "build_dim_date": wh.write(star.dim_date(staged), "build_dim_date"),
-        "build_dim_zone": wh.write(star.dim_zone(zones), "build_dim_zone"),
-        "build_dim_payment": wh.write(star.dim_payment(spark), "build_dim_payment"),
-        "build_dim_ratecode": wh.write(star.dim_ratecode(spark), "build_dim_ratecode"),
-        "build_dim_vendor": wh.write(star.dim_vendor(spark), "build_dim_vendor"),
+        "build_dim_date": dates if dates is not None else star.dim_date(staged),
+        "build_dim_zone": star.dim_zone(zones),
+        "build_dim_payment": star.dim_payment(spark),
+        "build_dim_ratecode": star.dim_ratecode(spark),
+        "build_dim_vendor": star.dim_vendor(spark),
     }
 
 
+def write_dimensions(spark: SparkSession, staged: DataFrame, zones: DataFrame,
+                     wh: Warehouse, dates: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Rebuild and overwrite the five dimensions."""
+    return write_all(wh, dimensions(spark, staged, zones, dates))
+
+
 def write_marts(fact: DataFrame, dims: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame]:
     """Overwrite the nine marts; each is small, so it is written as one file in its order."""
-    return {name: wh.write(df.coalesce(1), name) for name, df in build_marts(fact, dims).items()}
+    return write_all(wh, build_marts(fact, dims), single_file=True)
 
 
 def rebuild_all(spark: SparkSession, tables_dir: str, wh: Warehouse) -> dict[str, DataFrame]:

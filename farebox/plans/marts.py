@@ -41,6 +41,16 @@ def _share(x: str | Column, digits: int = 2) -> Column:
     return round_ratio(x * 100, F.sum(x).over(_all()), digits)
 
 
+def _sorted(df: DataFrame, *order) -> DataFrame:
+    """Sort a mart's rows in one partition.
+
+    Mart outputs are bounded by days, hours, zones or a limit, never by the
+    trips, so one sorted partition avoids the range shuffle (and its
+    sampling job) a global sort would add.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def _money(c: str) -> Column:
     return from_cents(F.col(c))
 
@@ -98,7 +108,7 @@ def daily_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
         week.cast("bigint").alias("same_day_last_week_trips"),
         round_ratio((F.col("total_trips") - week) * 100, week, 1).alias("trips_wow_change_pct"),
         round_ratio(F.col("rev_c"), F.col("total_trips") * 100, 2).alias("revenue_per_trip"),
-    ).orderBy("trip_date")
+    ).transform(lambda d: _sorted(d, "trip_date"))
 
 
 # ---------------------------------------------------------- M2 monthly
@@ -148,7 +158,7 @@ def monthly_trends(fact: DataFrame) -> DataFrame:
         round_ratio((F.col("rev_c") - prev_rev) * 100, prev_rev, 1).alias("revenue_mom_change_pct"),
         F.sum("total_trips").over(run).cast("bigint").alias("cumulative_trips"),
         from_cents(F.sum("rev_c").over(run)).alias("cumulative_revenue"),
-    ).orderBy(F.col("month").asc_nulls_last())
+    ).transform(lambda d: _sorted(d, F.col("month").asc_nulls_last()))
 
 
 # ------------------------------------------------------- M3 peak hours
@@ -209,7 +219,7 @@ def peak_hours(fact: DataFrame, dates: DataFrame, percentile: float = 0.75) -> D
         round_ratio(F.col("s_dist"), F.col("c_dist") * 100, 2).alias("avg_distance"),
         round_ratio(F.col("s_dur"), F.col("c_dur") * 100, 2).alias("avg_duration"),
         round_ratio(F.col("total_trips"), F.max("total_trips").over(_all()), 3).alias("demand_intensity"),
-    ).orderBy("pickup_hour")
+    ).transform(lambda d: _sorted(d, "pickup_hour"))
 
 
 # --------------------------------------------------- M4 payment method
@@ -248,7 +258,7 @@ def revenue_by_payment(fact: DataFrame, payments: DataFrame) -> DataFrame:
         _money("dist_c").alias("avg_distance"),
         _hundredths("dur_h").alias("avg_duration"),
         F.when(F.col("dist_c") > 0, round_ratio(F.col("fare_c"), F.col("dist_c"), 2)).alias("revenue_per_mile"),
-    ).orderBy(F.col("total_revenue").desc_nulls_first(), "payment_type")
+    ).transform(lambda d: _sorted(d, F.col("total_revenue").desc_nulls_first(), "payment_type"))
 
 
 # ---------------------------------------------------------- M5 top zones
@@ -298,7 +308,7 @@ def top_zones(fact: DataFrame, zones: DataFrame, k: int = 20) -> DataFrame:
         _money("tip_c").alias("avg_tip"),
         round_ratio(F.col("tip_c") * 100, F.col("fare_c"), 2).alias("tip_pct"),
     )
-    return ranked.where(F.col("revenue_rank") <= k).orderBy("revenue_rank")
+    return _sorted(ranked.where(F.col("revenue_rank") <= k), "revenue_rank")
 
 
 # ---------------------------------------------- route cells (M6, M7)
@@ -439,7 +449,7 @@ def airport_summary(fact: DataFrame, zones: DataFrame) -> DataFrame:
         from_cents(rounded_cents(F.col("s_cctip"), F.col("c_cctip"))).alias("avg_credit_card_tip"),
         from_cents(F.col("s_amt")).alias("total_revenue"),
         _share("n").alias("pct_of_all_trips"),
-    ).orderBy("trip_type", "airport_name")
+    ).transform(lambda d: _sorted(d, "trip_type", "airport_name"))
 
 
 # ------------------------------------------------------- M8 fare bands
@@ -470,7 +480,7 @@ def fare_bins(fact: DataFrame) -> DataFrame:
         _hundredths("dur_h").alias("avg_duration_min"),
         _money("tip_c").alias("avg_tip"),
         "avg_fare_per_mile",
-    ).orderBy("fare_bin_order")
+    ).transform(lambda d: _sorted(d, "fare_bin_order"))
 
 
 # ---------------------------------------------------- M9 zone-hour heatmap
@@ -499,7 +509,7 @@ def zone_hour_heatmap(fact: DataFrame, zones: DataFrame, dates: DataFrame,
         round_ratio(F.col("trip_count") * 100, F.col("zone_total_trips"), 2).alias("pct_of_zone_trips"),
         (F.col("trip_count") >= F.percentile("trip_count", percentile).over(zw)).alias("is_peak_hour"),
         round_ratio(F.col("trip_count"), F.max("trip_count").over(zw), 3).alias("hour_intensity"),
-    ).orderBy("pickup_zone", "is_weekend", "pickup_hour")
+    ).transform(lambda d: _sorted(d, "pickup_zone", "is_weekend", "pickup_hour"))
 
 
 # --------------------------------------------------------- reference SQL
