@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.jobs.models import landed, trips, zone_dim
-from farebox.plans import reports, star
+from farebox.plans import forecast, reports, sketches, star
 from farebox.session import read_table
 
 
@@ -75,3 +75,19 @@ def vendor_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.file_row_counts(landed(spark, tables_dir))
+
+
+def approx_distinct_routes_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_routes_monthly(trips(spark, tables_dir))
+
+
+def approx_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_fare_quantiles(trips(spark, tables_dir))
+
+
+def heavy_hitter_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_routes(trips(spark, tables_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.zone_demand_forecast(reports.daily_zone_demand(trips(spark, tables_dir)))
