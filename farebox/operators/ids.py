@@ -4,10 +4,10 @@ A plain ``row_number()`` over an unpartitioned window moves every row into
 one task. Instead rows are range-partitioned on the full sort key (plus a
 salt, so even a huge run of identical rows spreads over many partitions),
 sorted inside each partition and tagged with their partition and position.
-The tagged rows are checkpointed to the shared checkpoint folder, which fixes
-the partitioning for both uses below and survives lost executors. A table of
-per-partition counts, one row per partition, gives each partition its
-starting offset and is broadcast back.
+The tagged rows are written as a Parquet table in the shared checkpoint
+folder, which fixes the partitioning for both uses below, cuts the lineage
+and survives lost executors. A table of per-partition counts, one row per
+partition, gives each partition its starting offset and is broadcast back.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.session import checkpoint_root
+from farebox.session import scratch_path
 
 _POS_MASK = (1 << 33) - 1
 
@@ -35,10 +35,11 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "row_id"
     callers order by every column, so such rows are identical.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     if num_partitions is None:
-        default = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        num_partitions = max(default, df.rdd.getNumPartitions())
+        # Sized like any other shuffle of this session; the broadcast offsets
+        # table below has exactly this many rows.
+        num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+                             spark.sparkContext.defaultParallelism)
     salt = "__number_salt"
     keys = _sort_exprs(order) + [F.col(salt).asc()]
     tagged = (df.withColumn(salt, F.monotonically_increasing_id())
@@ -48,7 +49,9 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "row_id"
                 .withColumn("__part", F.shiftright(F.col("__tag"), 33))
                 .withColumn("__pos", F.col("__tag").bitwiseAND(F.lit(_POS_MASK)))
                 .drop(salt, "__tag"))
-    tagged = tagged.checkpoint(eager=True)
+    stored = scratch_path(spark, "numbered")
+    tagged.write.parquet(stored)
+    tagged = spark.read.parquet(stored)
     # One row per partition: a bounded table, safe to broadcast.
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
