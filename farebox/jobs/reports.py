@@ -91,3 +91,7 @@ def heavy_hitter_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.zone_demand_forecast(reports.daily_zone_demand(trips(spark, tables_dir)))
+
+
+def fare_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.fare_total_mismatch(trips(spark, tables_dir))

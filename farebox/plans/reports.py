@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.exact import WIDE
-from farebox.functions.labels import is_airport_name
 from farebox.functions.timeparts import month_first_day, parse_trip_time
+from farebox.operators.joins import bounded_broadcast
 from farebox.plans import sqltext as q
 from farebox.plans.marts import airport_labels, zone_airport_flags
 
@@ -154,7 +154,7 @@ def borough_flow_matrix(fact: DataFrame, zones: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(AMT).alias("s"))
     pu = zones.select(F.col("location_id").alias("pulocationid"), F.col("borough").alias("pickup_borough"))
     do = zones.select(F.col("location_id").alias("dolocationid"), F.col("borough").alias("dropoff_borough"))
-    g = (pairs.join(F.broadcast(pu), "pulocationid").join(F.broadcast(do), "dolocationid")
+    g = (pairs.join(bounded_broadcast(pu), "pulocationid").join(bounded_broadcast(do), "dolocationid")
          .groupBy("pickup_borough", "dropoff_borough")
          .agg(F.sum("n").alias("trips"), F.sum("s").cast("decimal(22,2)").alias("revenue")))
     return g.select("pickup_borough", "dropoff_borough", "trips", "revenue",
@@ -171,8 +171,8 @@ def airport_hourly_demand(fact: DataFrame, zones: DataFrame) -> DataFrame:
     flags = zone_airport_flags(zones)
 
     def role(key: str, prefix: str) -> DataFrame:
-        return F.broadcast(flags.select(F.col("location_id").alias(key),
-                                        *[F.col(c).alias(prefix + c) for c in flags.columns if c != "location_id"]))
+        return bounded_broadcast(flags.select(F.col("location_id").alias(key),
+                                              *[F.col(c).alias(prefix + c) for c in flags.columns if c != "location_id"]))
 
     named = cells.join(role("pulocationid", "pu_"), "pulocationid").join(role("dolocationid", "do_"), "dolocationid")
     _, name = airport_labels()
@@ -205,7 +205,7 @@ def tip_rate_by_hour(fact: DataFrame) -> DataFrame:
 
 def unknown_zone_ids(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickup and dropoff ids missing from the zone lookup, with trip counts."""
-    known = F.broadcast(zones.select(F.col("location_id").alias("location_id")).distinct())
+    known = bounded_broadcast(zones.select(F.col("location_id").alias("location_id")).distinct())
     parts = []
     for role, col in (("pickup", "pulocationid"), ("dropoff", "dolocationid")):
         per_id = (fact.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("location_id"))
@@ -233,6 +233,31 @@ def missing_trip_dates(fact: DataFrame) -> DataFrame:
                    .orderBy("missing_date")
 
 
+FARE_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+              "congestion_surcharge", "airport_fee"]
+
+
+def fare_total_mismatch(fact: DataFrame) -> DataFrame:
+    """Per month: trips whose charged total differs from the sum of its parts.
+
+    Only trips with a total and every part recorded are compared; the
+    difference (total minus parts) is summed exactly.
+    """
+    parts = F.col(FARE_PARTS[0])
+    for c in FARE_PARTS[1:]:
+        parts = parts + F.col(c)
+    complete = F.col(AMT).isNotNull()
+    for c in FARE_PARTS:
+        complete = complete & F.col(c).isNotNull()
+    diff = F.col(AMT) - parts
+    g = (_with_month(fact).where(complete).groupBy("month")
+         .agg(F.count(F.lit(1)).alias("checked"),
+              F.count_if(diff != 0).alias("mismatched"),
+              F.sum(F.when(diff != 0, diff)).cast("decimal(22,2)").alias("difference")))
+    return g.select("month", "checked", "mismatched", "difference",
+                    pct_of(F.col("mismatched"), F.col("checked")).alias("pct_mismatched")).orderBy("month")
+
+
 # ------------------------------------------------------------ landed rows
 
 
@@ -392,3 +417,14 @@ SELECT source_file, count(*) AS row_count,
        max({q.parse_time('tpep_pickup_datetime')}) AS max_pickup_ts,
        count(*) FILTER (WHERE total_amount < 0) AS negative_totals
 FROM landed_trips GROUP BY 1 ORDER BY 1"""
+
+FARE_TOTAL_MISMATCH_SQL = q.with_fact() + f"""
+SELECT month, checked, mismatched, difference, {_pct_sql('mismatched', 'checked')} AS pct_mismatched
+FROM (SELECT {_MONTH} AS month, count(*) AS checked,
+             count(*) FILTER (WHERE total_amount <> ({' + '.join(FARE_PARTS)})) AS mismatched,
+             CAST(sum(CASE WHEN total_amount <> ({' + '.join(FARE_PARTS)})
+                      THEN total_amount - ({' + '.join(FARE_PARTS)}) END) AS DECIMAL(22,2)) AS difference
+      FROM fact WHERE pickup_ts IS NOT NULL AND total_amount IS NOT NULL
+        AND {' AND '.join(f'{c} IS NOT NULL' for c in FARE_PARTS)}
+      GROUP BY 1)
+ORDER BY month"""

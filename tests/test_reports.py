@@ -26,6 +26,7 @@ CASES = [
     (jobs.missing_trip_dates, reports.MISSING_TRIP_DATES_SQL),
     (jobs.vendor_data_quality, reports.VENDOR_DATA_QUALITY_SQL),
     (jobs.file_row_counts, reports.FILE_ROW_COUNTS_SQL),
+    (jobs.fare_total_mismatch, reports.FARE_TOTAL_MISMATCH_SQL),
 ]
 
 
