@@ -71,10 +71,17 @@ def write_marts(fact: DataFrame, dims: dict[str, DataFrame], wh: Warehouse) -> d
 
 
 def rebuild_all(spark: SparkSession, tables_dir: str, wh: Warehouse) -> dict[str, DataFrame]:
-    """Staging view, dimensions, the full fact and the marts, in dependency order."""
+    """Staging view, dimensions, the full fact and the marts, in dependency order.
+
+    The dimensions and the fact depend only on staging, so they are built
+    concurrently; the marts follow once both are stored.
+    """
     staged = star.publish_staging(landed(spark, tables_dir))
-    dims = write_dimensions(spark, staged, spark.read.parquet(f"{tables_dir}/taxi_zones.parquet"), wh)
-    fact = wh.write(star.fact_full(staged), "build_fact_full")
+    zones = spark.read.parquet(f"{tables_dir}/taxi_zones.parquet")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fact_job = pool.submit(lambda: wh.write(star.fact_full(staged), "build_fact_full"))
+        dims = write_dimensions(spark, staged, zones, wh)
+        fact = fact_job.result()
     built = dict(dims)
     built["build_fact_full"] = fact
     built.update(write_marts(fact, dims, wh))
@@ -82,8 +89,10 @@ def rebuild_all(spark: SparkSession, tables_dir: str, wh: Warehouse) -> dict[str
 
 
 def row_counts(spark: SparkSession, built: dict[str, DataFrame]) -> DataFrame:
-    rows = [(name, df.count()) for name, df in built.items()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    """Row count of every written table, counted concurrently."""
+    with ThreadPoolExecutor(max_workers=max(1, len(built))) as pool:
+        counts = list(pool.map(lambda item: (item[0], item[1].count()), built.items()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
