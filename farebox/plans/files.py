@@ -74,16 +74,19 @@ def dedupe_trips(landed: DataFrame) -> DataFrame:
 def reloaded_file_overlap(landed: DataFrame) -> DataFrame:
     """Pairs of yellow files sharing trips, with shared and per-file distinct trip counts.
 
-    Each distinct trip is reduced to the sorted set of files holding it; trips
-    are then counted per distinct file set, and only those sets (few, and
-    bounded by the files) are expanded into file pairs. No per-trip pairs
-    are ever produced.
+    One grouped aggregate reduces every distinct trip to the sorted set of
+    files holding it (``collect_set`` combines map-side, so repeated rows
+    never cross the network twice). Per-file counts come from those sets;
+    trips are then counted per distinct file set, and only those sets (few,
+    and bounded by the files) are expanded into file pairs. No per-trip
+    pairs are ever produced.
     """
-    pairs_trip_file = yellow_rows(landed).select(*RAW_COLUMNS, "source_file").distinct()
-    per_file = pairs_trip_file.groupBy("source_file").agg(F.count(F.lit(1)).alias("trips"))
-    file_sets = (pairs_trip_file.groupBy(*RAW_COLUMNS)
+    trip_sets = (yellow_rows(landed).groupBy(*RAW_COLUMNS)
                  .agg(F.array_sort(F.collect_set("source_file")).alias("files"))
-                 .where(F.size("files") > 1)
+                 .select("files"))
+    per_file = (trip_sets.select(F.explode("files").alias("source_file"))
+                .groupBy("source_file").agg(F.count(F.lit(1)).alias("trips")))
+    file_sets = (trip_sets.where(F.size("files") > 1)
                  .groupBy("files").agg(F.count(F.lit(1)).alias("trips")))
     pairs = F.flatten(F.transform(
         "files", lambda a, i: F.transform(F.slice("files", i + 2, F.size("files")),

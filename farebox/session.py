@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Streaming aggregates without a watermark keep state for every key;
+    # RocksDB holds it off-heap and checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -67,15 +71,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/farebox/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """Filesystem path for ``file:`` or plain paths, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 class Warehouse:
     """A folder of Parquet tables written by the jobs.
 
@@ -118,5 +113,9 @@ def table_path(tables_dir: str, name: str) -> str:
         else f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str | None, name: str) -> DataFrame:
+    """An input table: ``<tables_dir>/<name>.parquet``, or the catalog table
+    ``name`` when no folder is given."""
+    if tables_dir is None:
+        return spark.table(name)
     return spark.read.parquet(table_path(tables_dir, name))
