@@ -35,15 +35,16 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "row_id"
     callers order by every column, so such rows are identical.
     """
     spark = df.sparkSession
-    if num_partitions is None:
-        # Sized like any other shuffle of this session; the broadcast offsets
-        # table below has exactly this many rows.
-        num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
-                             spark.sparkContext.defaultParallelism)
     salt = "__number_salt"
     keys = _sort_exprs(order) + [F.col(salt).asc()]
-    tagged = (df.withColumn(salt, F.monotonically_increasing_id())
-                .repartitionByRange(num_partitions, *keys)
+    salted = df.withColumn(salt, F.monotonically_increasing_id())
+    # Without an explicit count the range shuffle uses the session's shuffle
+    # partitions and adaptive execution merges adjacent (hence still ordered)
+    # ranges to a sensible size. Either way the offsets table below has at
+    # most that many rows.
+    ranged = (salted.repartitionByRange(num_partitions, *keys) if num_partitions
+              else salted.repartitionByRange(*keys))
+    tagged = (ranged
                 .sortWithinPartitions(*keys)
                 .withColumn("__tag", F.monotonically_increasing_id())
                 .withColumn("__part", F.shiftright(F.col("__tag"), 33))
