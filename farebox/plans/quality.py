@@ -32,8 +32,6 @@ DIM_PAYMENT = "build_dim_payment"
 DIM_RATECODE = "build_dim_ratecode"
 DIM_VENDOR = "build_dim_vendor"
 
-REPORT_SCHEMA = "table_name string, column_name string, check string, failures bigint, passed boolean"
-
 
 @dataclass(frozen=True)
 class Rule:

@@ -86,11 +86,6 @@ def dim_date(staged: DataFrame) -> DataFrame:
     return dates.select(*date_attributes(F.col("d")))
 
 
-def dim_date_from_dates(dates: DataFrame, column: str = "trip_date") -> DataFrame:
-    """Date dimension from an already-derived date column (e.g. of the fact)."""
-    return dates.select(F.col(column).alias("d")).distinct().select(*date_attributes(F.col("d")))
-
-
 # ---------------------------------------------------------------- fact
 
 

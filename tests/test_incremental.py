@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farebox.jobs import incremental as jobs
 from farebox.jobs.models import landed
 from farebox.plans import incremental, star
-from farebox.schemas import FACT_COLUMNS, RAW_COLUMNS, RAW_WITH_SOURCE_SCHEMA
+from farebox.schemas import FACT_COLUMNS, RAW_WITH_SOURCE_SCHEMA
 from farebox.session import read_table
 
 NO_AUDIT = [c for c in FACT_COLUMNS if c != "loaded_at"]
