@@ -95,3 +95,7 @@ def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fare_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.fare_total_mismatch(trips(spark, tables_dir))
+
+
+def trip_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.trip_speed_profile(trips(spark, tables_dir), zone_dim(spark, tables_dir))

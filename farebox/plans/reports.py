@@ -258,6 +258,28 @@ def fare_total_mismatch(fact: DataFrame) -> DataFrame:
                     pct_of(F.col("mismatched"), F.col("checked")).alias("pct_mismatched")).orderBy("month")
 
 
+def trip_speed_profile(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean speed by pickup hour and pickup borough.
+
+    Only trips with a positive distance and a positive duration count;
+    ``avg_speed_mph`` is total miles over total hours of those trips, so long
+    trips weigh in proportion. Trips are reduced per (pickup id, hour) before
+    the size-checked zone join.
+    """
+    moving = fact.where((F.col("trip_distance") > 0) & (F.col("trip_duration_min") > 0)
+                        & F.col("pickup_hour").isNotNull())
+    cells = moving.groupBy("pulocationid", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("trip_distance").alias("miles"), F.sum("trip_duration_min").alias("mins"))
+    pu = zones.select(F.col("location_id").alias("pulocationid"), F.col("borough").alias("pickup_borough"))
+    g = (cells.join(bounded_broadcast(pu), "pulocationid")
+         .groupBy("pickup_hour", "pickup_borough")
+         .agg(F.sum("n").alias("trips"), F.sum("miles").alias("miles"), F.sum("mins").alias("mins")))
+    return g.select("pickup_hour", "pickup_borough", "trips",
+                    F.try_divide((F.col("miles") * 6000).cast(WIDE).cast("double"),
+                                 (F.col("mins") * 100).cast(WIDE).cast("double")).alias("avg_speed_mph")) \
+            .orderBy("pickup_hour", "pickup_borough")
+
+
 # ------------------------------------------------------------ landed rows
 
 
@@ -428,3 +450,11 @@ FROM (SELECT {_MONTH} AS month, count(*) AS checked,
         AND {' AND '.join(f'{c} IS NOT NULL' for c in FARE_PARTS)}
       GROUP BY 1)
 ORDER BY month"""
+
+TRIP_SPEED_PROFILE_SQL = q.with_fact(q.DIM_ZONE_CTE) + """
+SELECT pickup_hour, pickup_borough, count(*) AS trips,
+       CAST(CAST(sum(trip_distance) * 6000 AS HUGEINT) AS DOUBLE)
+         / CAST(CAST(sum(trip_duration_min) * 100 AS HUGEINT) AS DOUBLE) AS avg_speed_mph
+FROM (SELECT f.*, z.borough AS pickup_borough FROM fact f JOIN dim_zone z ON f.pulocationid = z.location_id
+      WHERE f.trip_distance > 0 AND f.trip_duration_min > 0 AND f.pickup_hour IS NOT NULL)
+GROUP BY 1, 2 ORDER BY 1, 2"""

@@ -27,6 +27,7 @@ CASES = [
     (jobs.vendor_data_quality, reports.VENDOR_DATA_QUALITY_SQL),
     (jobs.file_row_counts, reports.FILE_ROW_COUNTS_SQL),
     (jobs.fare_total_mismatch, reports.FARE_TOTAL_MISMATCH_SQL),
+    (jobs.trip_speed_profile, reports.TRIP_SPEED_PROFILE_SQL),
 ]
 
 
