@@ -12,6 +12,7 @@ partition, gives each partition its starting offset and is broadcast back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,10 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "row_id"
     spark = df.sparkSession
     salt = "__number_salt"
     keys = _sort_exprs(order) + [F.col(salt).asc()]
-    salted = df.withColumn(salt, F.monotonically_increasing_id())
+    # The range shuffle samples its whole input first and then reads it again;
+    # keeping the input on executor-local disk spares a second scan and parse
+    # of the source. A lost copy is recomputed from lineage.
+    salted = df.withColumn(salt, F.monotonically_increasing_id()).persist(StorageLevel.DISK_ONLY)
     # Without an explicit count the range shuffle uses the session's shuffle
     # partitions and adaptive execution merges adjacent (hence still ordered)
     # ranges to a sensible size. Either way the offsets table below has at
@@ -51,7 +55,10 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "row_id"
                 .withColumn("__pos", F.col("__tag").bitwiseAND(F.lit(_POS_MASK)))
                 .drop(salt, "__tag"))
     stored = scratch_path(spark, "numbered")
-    tagged.write.parquet(stored)
+    try:
+        tagged.write.parquet(stored)
+    finally:
+        salted.unpersist()
     tagged = spark.read.parquet(stored)
     # One row per partition: a bounded table, safe to broadcast.
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
