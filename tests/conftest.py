@@ -14,9 +14,6 @@ from pyspark.sql import SparkSession
 
 from farebox.session import build_session
 
-INPUT_TABLES = ["landed_trips", "landed_trips_v2", "bucket_listings", "taxi_zones", "zone_updates"]
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -51,4 +48,5 @@ def mid_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return tables_dir("odd") if os.path.isdir(tables_dir("odd")) else os.path.join(os.path.dirname(data_root()), "odd")
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return tables_dir("odd")
