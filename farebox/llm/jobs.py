@@ -1,15 +1,58 @@
-"""Jobs over the text tables: each reads ``<tables_dir>/<table>.parquet`` and returns its result."""
+"""Jobs over the text tables: each reads ``<tables_dir>/<table>.parquet`` whole and returns its result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.llm import quality
+from farebox.llm import extract, lm_score, mixing, packing, quality, secret_scan, simhash, warc
 from farebox.session import read_table
 
 
+def vocabulary_path(folder: str | None = None) -> str:
+    """The BPE rank file in ``folder``, by default the one named by TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of up to 1024 tokens."""
+    return packing.pack(read_table(spark, tables_dir, "documents"), vocabulary_path())
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near duplicates."""
+    return simhash.near_duplicates(spark, read_table(spark, tables_dir, "documents"))
+
+
+def target_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents sampled so that sources, languages and topics meet their target weights."""
+    mixed = mixing.mix(spark, read_table(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back from them."""
+    return warc.archive_and_read(spark, read_table(spark, tables_dir, "pages"))
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The places of secrets in every document."""
+    return secret_scan.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of every document, by rules learned from the labels."""
     docs = read_table(spark, tables_dir, "documents")
     rules = quality.fit(docs, read_table(spark, tables_dir, "labels"))
     return quality.judge(docs.select("doc_id", "text"), rules).drop("text")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference between good and all documents."""
+    return lm_score.score(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract.extract(spark, read_table(spark, tables_dir, "pages"))

@@ -118,7 +118,7 @@ def largest_mix(table: np.ndarray, targets: list[np.ndarray], tolerance: float =
 
 
 def mix(spark: SparkSession, docs: DataFrame, margins: tuple[str, ...] = ("source", "lang"), topics: int = 8,
-        exponent: float = 0.7, targets: dict[str, dict[str, float]] | None = None,
+        exponent: float = 0.85, targets: dict[str, dict[str, float]] | None = None,
         min_share: float = 0.005, seed: int = 7) -> DataFrame:
     """The sampled documents, with ``tokens``, ``topic`` and the ``probability`` each was drawn with.
 

@@ -22,26 +22,23 @@ from xxhash import xxh32_intdigest
 from farebox.llm.rows import field, packed, unpacked
 
 
-def phrases(text: str) -> set[bytes]:
+def phrases(text: str) -> set[str]:
     """The dictionary after one pass over the words."""
-    # Each word keeps a space behind it, so that phrases of different words never look the same.
-    words = b" \n".join([*text.encode().split(), b""]).split(b"\n")
-    seen: set[bytes] = set()
-    phrase = b""
-    for word in words:
-        phrase += word
+    seen: set[str] = set()
+    phrase = ""
+    for word in text.split():
+        phrase = f"{phrase} {word}" if phrase else word
         if phrase not in seen:
             seen.add(phrase)
-            phrase = b""
-    seen.discard(b"")
+            phrase = ""
     return seen
 
 
 def signature(text: str, size: int) -> np.ndarray:
     """The ``size`` smallest hashes of the phrases, in order."""
     found = phrases(text)
-    hashes = np.unique(np.fromiter(map(xxh32_intdigest, found), np.uint32, len(found)))
-    return hashes[:size]
+    hashes = np.fromiter(map(xxh32_intdigest, found), np.uint32, len(found))
+    return np.unique(np.partition(hashes, size)[:size] if len(hashes) > size else hashes)
 
 
 def likeness(a: np.ndarray, b: np.ndarray, size: int) -> float:
