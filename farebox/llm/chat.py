@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.rows import field
+from farebox.llm.rows import field, send_library
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 #: Strings that a tokenizer or a template may take for control tokens.
@@ -74,6 +74,7 @@ def format_turns(conversations: DataFrame) -> DataFrame:
         return pd.DataFrame(found, columns=["segment", "loss_start", "loss_end"]).astype(
             {"loss_start": "Int32", "loss_end": "Int32"})
 
+    send_library(conversations.sparkSession)
     rows = conversations.select(
         field("conv_id").alias("conv_id"), field("turn").alias("turn"),
         *[F.coalesce(field(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")])

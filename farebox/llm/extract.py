@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm import labeller
 from farebox.llm.markup import Block, blocks
-from farebox.llm.rows import field, packed, unpacked
+from farebox.llm.rows import field, packed, send_library, unpacked
 
 PATH_SIZE, WORD_SIZE = 128, 32
 MARK = "\ue000"  # stands before main text while training pages are made
@@ -146,6 +146,7 @@ def main_texts(weights: labeller.Weights, pages: list[str], together: int = 64)
 
 def extract(spark: SparkSession, pages: DataFrame, weights: labeller.Weights | None = None) -> DataFrame:
     """``pages`` with ``text`` and ``n_chars`` in place of ``html``."""
+    send_library(spark)
     model = spark.sparkContext.broadcast(weights or fit(pages))
 
     @F.pandas_udf("string")

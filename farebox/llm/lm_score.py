@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.rows import field
+from farebox.llm.rows import field, send_library
 
 ORDER, BITS = 4, 6
 CODES = 1 << ORDER * BITS
@@ -111,6 +111,7 @@ def score(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, target_loss, background_loss, score): mean losses per token.
 
     ``labels`` (doc_id, quality, toxic) names the good documents."""
+    send_library(spark)
     texts = docs.select(field("doc_id").alias("doc_id"),
                         F.coalesce(field("text").cast("string"), F.lit("")).alias("text"))
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct().withColumn("good", F.lit(1))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.components import stored
-from farebox.llm.rows import field, packed, unpacked
+from farebox.llm.rows import field, packed, send_library, unpacked
 
 BUCKETS = 2_048
 OTHER = "\x00other"
@@ -106,7 +106,10 @@ def rake(table: np.ndarray, targets: list[np.ndarray], budget: float, rounds: in
 
 def largest_mix(table: np.ndarray, targets: list[np.ndarray], tolerance: float = 0.002) -> np.ndarray:
     """Share to keep of each cell: the largest mix whose margins meet the targets without repeating a document."""
-    low, high, best = 0.0, 1.0, rake(table, targets, 0.01)[0]
+    low, high = 0.01, 1.0
+    # Where values always occur together, their targets can contradict; a small mix shows how closely all can be met.
+    best, least = rake(table, targets, 0.01)
+    tolerance = max(tolerance, 1.1 * least)
     for _ in range(14):
         budget = (low + high) / 2
         kept, miss = rake(table, targets, budget)
@@ -125,6 +128,7 @@ def mix(spark: SparkSession, docs: DataFrame, margins: tuple[str, ...] = ("sourc
     ``targets`` gives shares of a margin's values (also for ``topic``); margins
     without it, and values it leaves out, get their present share smoothed by
     ``exponent``."""
+    send_library(spark)
     names = [*margins, "topic"]
     model = fit_topics(docs, topics)
     d = packed(docs, text=field("text"), doc_id=field("doc_id"),

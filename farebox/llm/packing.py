@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.rows import field
+from farebox.llm.rows import field, send_library
 from farebox.llm.tokens import byte_bpe
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -134,6 +134,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0
 
     ``vocabulary``: a byte-level BPE rank file. Every document ends with
     ``end_id``. ``block``: documents whose remainders are packed together."""
+    send_library(docs.sparkSession)
     end = end_id.to_bytes(ID_BYTES, "little")
     columns = [c.split()[0] for c in PIECES.split(", ")]
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from farebox.llm.rows import field, packed, unpacked
+from farebox.llm.rows import field, packed, send_library, unpacked
 
 
 def phrases(text: str) -> set[str]:
@@ -71,5 +71,6 @@ def fingerprints(df: DataFrame, texts: Mapping[str, str], near: Mapping[str, tup
         out |= {name: [likeness(a, b, size) for a, b in zip(found[x], found[y])] for name, (x, y) in near.items()}
         return pd.DataFrame(out)
 
+    send_library(df.sparkSession)
     d = packed(df, found=compare(*[F.coalesce(field(c).cast("string"), F.lit("")) for c in used]))
     return unpacked(d, df.columns, **{c: F.col("found")[c] for c in [*texts.values(), *near]})

@@ -2,9 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import tempfile
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_sent_to: set[str] = set()
+
+
+def send_library(spark: SparkSession) -> None:
+    """Sends this package to the executors, once for each application, so that their Python finds it."""
+    context = spark.sparkContext
+    if context.applicationId in _sent_to:
+        return
+    package = Path(__file__).resolve().parents[1]
+    archive = Path(tempfile.mkdtemp(prefix="farebox-code-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _sent_to.add(context.applicationId)
+
 
 def field(name: str) -> Column:
     """The column of exactly this name, dots and spaces included."""

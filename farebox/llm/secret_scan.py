@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.rows import field, packed, unpacked
+from farebox.llm.rows import field, packed, send_library, unpacked
 
 KINDS = ("assign", "access", "hex", "literal")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -100,6 +100,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
                         hashlib.sha256(written(base).encode()).hexdigest(), written(found)))
         return pd.DataFrame(out, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
+    send_library(docs.sparkSession)
     d = packed(docs, found=find(F.coalesce(field(text).cast("string"), F.lit(""))))
     return unpacked(d, docs.columns, **{c: F.col("found")[c] for c in
                                         ("n_assign", "n_access", "n_hex", "base_sha256", "spans")})
@@ -123,6 +124,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     def mask(texts: pd.Series) -> pd.Series:
         return texts.map(masked, na_action="ignore")
 
+    send_library(docs.sparkSession)
     out = docs.withColumn("text", mask(field("text").cast("string")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

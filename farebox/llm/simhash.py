@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from farebox.llm import golay
 from farebox.llm.components import components, stored
-from farebox.llm.rows import field
+from farebox.llm.rows import field, send_library
 
 SEED = 42
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -168,6 +168,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, dist
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, shingle) for t in texts], np.uint64).view(np.int64))
 
+    send_library(spark)
     hashed = stored(spark, docs.select(
         field("doc_id").cast("long").alias("doc_id"),
         fingerprint(F.coalesce(field("text").cast("string"), F.lit(""))).alias("fingerprint")), "fingerprints")

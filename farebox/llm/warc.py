@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from farebox.llm.components import stored
-from farebox.llm.rows import field
+from farebox.llm.rows import field, send_library
 from farebox.session import scratch_path
 
 VERSION = b"WARC/1.1\r\n"
@@ -164,6 +164,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str) -> DataFr
 
     Each attempt of a task writes a file of its own, and only files in the
     returned, stored list count, so a lost or repeated task leaves no doubles."""
+    send_library(spark)
     payload = F.coalesce(field("html").cast("string"), F.lit(""))
     rows = pages.select(field("page_id").cast("long").alias("page_id"),
                         F.coalesce(field("url").cast("string"), F.lit("")).alias("url"), payload.alias("html"),
