@@ -73,15 +73,13 @@ def tokens_and_topic(model: dict[str, np.ndarray]) -> Column:
     return describe(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def smoothed(shares: np.ndarray, exponent: float) -> np.ndarray:
-    """Target shares between the present ones (exponent 1) and equal ones (0)."""
-    raised = np.where(shares > 0, np.maximum(shares, 1e-12) ** exponent, 0)
-    return raised / raised.sum()
+def margin(table: np.ndarray, axis: int) -> np.ndarray:
+    return table.sum(axis=tuple(a for a in range(table.ndim) if a != axis))
 
 
-def target_shares(shares: np.ndarray, values: list[str], given: dict[str, float], exponent: float) -> np.ndarray:
-    """The given shares of a margin's values; the others divide the rest as if smoothed."""
-    out, named = smoothed(shares, exponent), np.array([v in given for v in values])
+def target_shares(shares: np.ndarray, values: list[str], given: dict[str, float]) -> np.ndarray:
+    """The given shares of a margin's values; the others divide the rest in proportion to ``shares``."""
+    out, named = shares.copy(), np.array([v in given for v in values])
     rest = max(0.0, 1 - sum(given.get(v, 0.0) for v in values))
     out[~named] *= rest / max(out[~named].sum(), 1e-12)
     out[named] = [given[v] for v in values if v in given]
@@ -96,11 +94,10 @@ def rake(table: np.ndarray, targets: list[np.ndarray], budget: float, rounds: in
     for _ in range(rounds):
         for axis, target in enumerate(targets):
             others = tuple(a for a in range(table.ndim) if a != axis)
-            have = kept.sum(axis=others)
+            have = margin(kept, axis)
             factor = np.divide(target * total, have, out=np.ones_like(have), where=have > 0)
             kept = np.minimum(kept * np.expand_dims(factor, others), table)
-    miss = max(np.abs(kept.sum(axis=tuple(a for a in range(table.ndim) if a != axis)) / total - target).max()
-               for axis, target in enumerate(targets))
+    miss = max(np.abs(margin(kept, axis) / total - target).max() for axis, target in enumerate(targets))
     return kept, float(miss)
 
 
@@ -109,7 +106,7 @@ def largest_mix(table: np.ndarray, targets: list[np.ndarray], tolerance: float =
     low, high = 0.01, 1.0
     # Where values always occur together, their targets can contradict; a small mix shows how closely all can be met.
     best, least = rake(table, targets, 0.01)
-    tolerance = max(tolerance, 1.1 * least)
+    tolerance = max(tolerance, 2 * least)
     for _ in range(14):
         budget = (low + high) / 2
         kept, miss = rake(table, targets, budget)
@@ -125,9 +122,9 @@ def mix(spark: SparkSession, docs: DataFrame, margins: tuple[str, ...] = ("sourc
         min_share: float = 0.005, seed: int = 7) -> DataFrame:
     """The sampled documents, with ``tokens``, ``topic`` and the ``probability`` each was drawn with.
 
-    ``targets`` gives shares of a margin's values (also for ``topic``); margins
-    without it, and values it leaves out, get their present share smoothed by
-    ``exponent``."""
+    ``targets`` gives shares of a margin's values (also for ``topic``); the others
+    get the share they have once every cell's tokens are raised to ``exponent``,
+    which lifts rare ones (1 leaves all as they are, 0 makes cells equal)."""
     send_library(spark)
     names = [*margins, "topic"]
     model = fit_topics(docs, topics)
@@ -155,8 +152,10 @@ def mix(spark: SparkSession, docs: DataFrame, margins: tuple[str, ...] = ("sourc
         table[tuple(a.index(v) for a, v in zip(axes, row))] = row[-1]
     if not total:
         return unpacked(d, docs.columns, tokens=F.col("tokens"), topic=F.col("topic"), probability=F.lit(1.0))
-    shares = [table.sum(axis=tuple(j for j in range(table.ndim) if j != i)) / total for i in range(table.ndim)]
-    aims = [target_shares(s, a, (targets or {}).get(n, {}), exponent) for s, a, n in zip(shares, axes, names)]
+    # Margins of one smoothed table can always be met together.
+    smooth = np.where(table > 0, table ** exponent, 0)
+    aims = [target_shares(margin(smooth, k) / smooth.sum(), axes[k], (targets or {}).get(name, {}))
+            for k, name in enumerate(names)]
     keep = largest_mix(table, aims)
 
     cells = [(*(a[i] for a, i in zip(axes, at)), float(keep[at])) for at in np.ndindex(keep.shape) if table[at]]
