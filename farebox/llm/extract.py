@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm import labeller
 from farebox.llm.markup import Block, blocks
-from farebox.llm.rows import field, packed, send_library, unpacked
+from farebox.llm.rows import field, hashed_sample, packed, send_library, unpacked
 
 PATH_SIZE, WORD_SIZE = 128, 32
 MARK = "\ue000"  # stands before main text while training pages are made
@@ -118,9 +118,8 @@ def layout(rng: np.random.Generator, sentences: list[str]) -> str:
 
 
 def fit(pages: DataFrame, sample_pages: int = 200, layouts: int = 800, seed: int = 3) -> labeller.Weights:
-    """The labeller, trained on ``layouts`` made pages with sentences of at most ``sample_pages`` pages."""
-    rows = (pages.where("html IS NOT NULL").select("page_id", "html")
-            .orderBy(F.xxhash64("page_id"), "page_id", "html").limit(sample_pages).collect())
+    """The labeller, trained on ``layouts`` made pages with sentences of about ``sample_pages`` pages."""
+    rows = hashed_sample(pages.select("page_id", "html"), "page_id", sample_pages).where("html IS NOT NULL").collect()
     sentences = sorted({s.strip()[:300] + "." for r in rows for b in blocks(r["html"])
                         for s in b.text.split(".") if s.strip()}) or ["Text."]
     sentences = [s.replace("<", "").replace("&", "and") for s in sentences]

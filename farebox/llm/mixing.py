@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.components import stored
-from farebox.llm.rows import field, packed, send_library, unpacked
+from farebox.llm.rows import field, hashed_sample, packed, send_library, unpacked
 
 BUCKETS = 2_048
 OTHER = "\x00other"
@@ -40,9 +40,9 @@ def text_vector(buckets: np.ndarray, counts: np.ndarray, rarity: np.ndarray) ->
 
 
 def fit_topics(docs: DataFrame, topics: int = 8, sample_rows: int = 2_000, rounds: int = 12) -> dict[str, np.ndarray]:
-    """Spherical k-means over hashed words of at most ``sample_rows`` documents (smallest id hashes)."""
-    texts = [r["text"] for r in docs.where("text IS NOT NULL").select("doc_id", "text")
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_rows).collect()]
+    """Spherical k-means over hashed words of about ``sample_rows`` documents."""
+    rows = hashed_sample(docs.select("doc_id", "text"), "doc_id", sample_rows).where("text IS NOT NULL").collect()
+    texts = [r["text"] for r in sorted(rows)]
     found = [word_counts(t)[1:] for t in texts]
     seen = np.ones(BUCKETS)
     for buckets, _ in found:

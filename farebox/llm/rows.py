@@ -44,3 +44,12 @@ def unpacked(df: DataFrame, names: list[str], **columns: Column) -> DataFrame:
     taken = {n.lower() for n in columns}
     kept = [F.col("row")[n].alias(n) for n in names if n.lower() not in taken]
     return df.select(*kept, *[c.alias(n) for n, c in columns.items()])
+
+
+def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, or all if there are fewer: those whose key hashes below the wanted share.
+
+    The same rows in every run, and nothing but them leaves the executors."""
+    share = min(1.0, rows / max(df.count(), 1))
+    draw = F.shiftrightunsigned(F.xxhash64(field(key)), 11) / float(1 << 53)
+    return df.where(field(key).isNotNull() & (draw < share))
