@@ -114,7 +114,8 @@ def score(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     send_library(spark)
     texts = docs.select(field("doc_id").alias("doc_id"),
                         F.coalesce(field("text").cast("string"), F.lit("")).alias("text"))
-    good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct().withColumn("good", F.lit(1))
+    good = (labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
+            .withColumn("good", F.lit(1)).hint("merge"))  # labels grow with the documents
     counted = count_grams(texts.join(good, "doc_id", "left").select("text", F.col("good").isNotNull().alias("target")))
     model = counted.toArrow()
     code, n, target = (model[c].to_numpy() for c in ("code", "n", "n_target"))
