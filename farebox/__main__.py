@@ -3,7 +3,8 @@
     python -m farebox <job> <tables_dir> [--master local[8]] [--show 20]
 
 Jobs are the functions of ``farebox.jobs`` taking ``(spark, tables_dir)``,
-e.g. ``full_rebuild``, ``quality_report`` or ``mart_top_routes``.
+e.g. ``full_rebuild``, ``quality_report`` or ``mart_top_routes``. A job that
+reports declared checks exits with an error if one of them failed.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import argparse
 import inspect
 
 from farebox.jobs import files, incremental, models, pipeline, reports
+from farebox.plans.quality import suite_passed
 from farebox.session import build_session
 
 MODULES = [models, pipeline, incremental, reports, files]
@@ -22,7 +24,7 @@ def available_jobs() -> dict:
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "tables_dir"]:
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
                 jobs[name] = fn
     return jobs
 
@@ -38,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = jobs[args.job](spark, args.tables_dir)
     result.show(args.show, truncate=False)
+    if "passed" in result.columns and not suite_passed(result):
+        raise SystemExit("a declared check failed")
 
 
 if __name__ == "__main__":

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layout: 'yyyy-MM-dd HH:mm:ss', or the same with 'T' for the space.
-TRIP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+TRIP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c) -> Column:
@@ -28,11 +28,6 @@ def parse_trip_time(text) -> Column:
     return F.when(text.rlike(TRIP_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def is_unparsable(text) -> Column:
-    """True when the text is NULL or does not parse as a trip time."""
-    return parse_trip_time(text).isNull()
-
-
 def weekday_number(ts) -> Column:
     """Day of week, 0 for Sunday through 6 for Saturday."""
     return (F.dayofweek(_col(ts)) - 1).cast("int")

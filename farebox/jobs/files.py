@@ -8,7 +8,7 @@ from farebox.jobs.models import landed
 from farebox.operators.schema import sync_columns
 from farebox.plans import files, zones
 from farebox.schemas import RAW_WITH_SOURCE_SCHEMA
-from farebox.session import Warehouse, read_table
+from farebox.session import Warehouse, path_exists, read_table, table_path
 from farebox.sources.landed import bind_raw_columns, yellow_rows
 
 
@@ -41,7 +41,8 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_zone_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone lookup with corrections merged, written to a new location."""
-    merged = zones.upsert_zone_updates(read_table(spark, tables_dir, "taxi_zones"),
+    known = path_exists(spark, table_path(tables_dir, "taxi_zones"))
+    merged = zones.upsert_zone_updates(read_table(spark, tables_dir, "taxi_zones") if known else None,
                                        read_table(spark, tables_dir, "zone_updates"))
     return Warehouse.fresh(spark, "zones").write(merged, "taxi_zones_merged")
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.jobs.models import landed
-from farebox.operators.joins import bounded_broadcast
 from farebox.plans import incremental, star
 from farebox.schemas import FACT_COLUMNS
 from farebox.session import Warehouse, read_table
@@ -14,25 +13,27 @@ from farebox.session import Warehouse, read_table
 
 def _rows_of(landed_df: DataFrame, loads: DataFrame, rank: int) -> DataFrame:
     files = loads.where(F.col("load_rank") == rank).select("source_file")
-    return landed_df.join(bounded_broadcast(files), "source_file", "left_semi")
+    return landed_df.join(files, "source_file", "left_semi")
 
 
-def build_fact_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact of files first listed up to the middle poll run, then one
-    incremental load of the later files.
+def build_fact_incremental(spark: SparkSession, tables_dir: str, cutoff_run: int | None = None) -> DataFrame:
+    """The fact of files first listed up to poll run ``cutoff_run`` (by default
+    the middle one), then one incremental load of the later files.
 
     The existing fact is written as load 1; the mark and last id are read
     from it alone, and the increment is appended as load 2.
     """
     raw = landed(spark, tables_dir)
-    loads = incremental.cutoff_loads(read_table(spark, tables_dir, "bucket_listings"), raw)
+    loads = incremental.cutoff_loads(read_table(spark, tables_dir, "bucket_listings"), raw, cutoff_run)
     wh = Warehouse.fresh(spark, "fact_incremental")
     existing = star.fact_full(star.stage_trips(_rows_of(raw, loads, 1)))
-    wh.write(existing.withColumn("load", F.lit(1)), "fact", partition_by=["load"])
-    mark, last_id = star.high_water_mark(wh.read("fact"))
+    existing.write.parquet(wh.path("fact/load=1"))
+    # An empty fact is stored without any schema, so the reads state it.
+    stored = spark.read.schema(existing.schema)
+    mark, last_id = star.high_water_mark(stored.parquet(wh.path("fact/load=1")))
     batch = star.fact_increment(star.stage_trips(_rows_of(raw, loads, 2)), mark, last_id)
-    wh.write(batch.withColumn("load", F.lit(2)), "fact", mode="append", partition_by=["load"])
-    return wh.read("fact").select(*FACT_COLUMNS)
+    batch.write.parquet(wh.path("fact/load=2"))
+    return stored.parquet(wh.path("fact")).select(*FACT_COLUMNS)
 
 
 def replay_loads_in_landing_order(spark: SparkSession, tables_dir: str) -> DataFrame:

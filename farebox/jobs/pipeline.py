@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.jobs.models import landed
 from farebox.plans import marts, quality, star
+from farebox.schemas import FACT_COLUMNS
 from farebox.session import Warehouse
 
 def build_marts(fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -170,11 +171,12 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_invalid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined fact rows with the sorted names of every check they fail.
 
-    Clean rows and quarantined rows are written to their own tables; the
-    quarantine table (trip_id, reasons) is returned.
+    Clean rows and quarantined rows, the latter with their reasons, are written
+    whole to their own tables; the quarantined ids and reasons are returned.
     """
     tables = _fact_and_dims(spark, tables_dir)
     clean, quarantined = quality.split_quarantine(tables[quality.FACT], tables)
     wh = Warehouse.fresh(spark, "quarantine")
-    wh.write(clean, "fact_clean")
-    return wh.write(quarantined.select("trip_id", "reasons"), "fact_quarantine")
+    wh.write(clean.select(*FACT_COLUMNS), "fact_clean")
+    stored = wh.write(quarantined.select(*FACT_COLUMNS, "reasons"), "fact_quarantine")
+    return stored.select("trip_id", "reasons")

@@ -1,14 +1,12 @@
-"""Next-day trip forecast per pickup zone from the daily zone history.
+"""Next-day trip forecast per pickup zone from the whole daily zone history.
 
-The forecast for day D+1 blends two simple, robust signals of each zone's
-recent history: the mean of the last 7 days and the mean of the same
-weekday over the last 4 weeks (days without trips count as 0), weighted
-equally. Everything is a grouped aggregate over the 28 days before the
-forecast day, so the work is one filtered scan of the daily series.
+Two exponentially weighted means are blended equally: of all days, where a
+day's weight halves every week, and of the target's weekday, where it halves
+every second week. Days without trips count as 0. Both are grouped sums over
+the daily series, so every day has its say and every zone gets a forecast.
 
-The anchor day D defaults to the latest date whose city-wide trips reach a
-tenth of the median day, so a handful of stray far-future pickups cannot
-move the forecast years ahead.
+The forecast day follows the day by which 99.9% of all trips had begun, so a
+handful of stray far-future pickups cannot move it years ahead.
 """
 
 from __future__ import annotations
@@ -18,26 +16,29 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HISTORY_DAYS = 28
-WEEKS = 4
+DAY_DECAY = 0.5 ** (1 / 7)
+WEEK_DECAY = 0.5 ** (1 / 2)
+TRIPS_BEGUN = 0.999
 
 
-def anchor_date(daily: DataFrame, min_share_of_median: float = 0.1) -> dt.date | None:
-    """Latest date with trips of at least ``min_share_of_median`` of the median day."""
-    per_day = daily.groupBy("trip_date").agg(F.sum("trips").alias("n"))
-    median = per_day.agg(F.percentile_approx("n", 0.5, 10000).alias("m")).first()["m"]
-    if median is None:
-        return None
-    row = per_day.where(F.col("n") >= F.lit(median * min_share_of_median)).agg(F.max("trip_date")).first()
-    return row[0]
+def anchor_date(daily: DataFrame) -> dt.date | None:
+    """The day by which nearly all trips had begun; None without dated trips."""
+    day = F.expr(f"percentile(unix_date(trip_date), {TRIPS_BEGUN}, trips)")
+    found = daily.where(F.col("trip_date").isNotNull()).agg(F.date_from_unix_date(F.ceil(day).cast("int"))).first()
+    return found[0]
+
+
+def _total_weight(decay: float, steps: int) -> float:
+    """decay + decay**2 + ... over ``steps`` terms."""
+    return decay * (1 - decay ** steps) / (1 - decay)
 
 
 def zone_demand_forecast(daily: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Forecast trips per pickup zone for the day after ``as_of``.
 
-    ``daily`` has one row per (pulocationid, trip_date) with ``trips``.
-    Zones with trips in the history window get a row; NULL ids are a zone
-    of their own.
+    ``daily`` has one row per (pulocationid, trip_date) with ``trips``. Trips
+    after ``as_of`` are no history, but their zones still get a row; NULL ids
+    are a zone of their own.
     """
     spark = daily.sparkSession
     as_of = as_of or anchor_date(daily)
@@ -45,17 +46,19 @@ def zone_demand_forecast(daily: DataFrame, as_of: dt.date | None = None) -> Data
         return spark.createDataFrame([], "pulocationid int, forecast_date date, trips_last_7d bigint, "
                                          "same_weekday_mean double, forecast_trips double")
     target = as_of + dt.timedelta(days=1)
-    start = target - dt.timedelta(days=HISTORY_DAYS)
-    lo, hi = F.lit(start.isoformat()).cast("date"), F.lit(as_of.isoformat()).cast("date")
-    recent = daily.where((F.col("trip_date") >= lo) & (F.col("trip_date") <= hi))
-    days_back = F.datediff(F.lit(target.isoformat()).cast("date"), F.col("trip_date"))
-    last7 = F.sum(F.when(days_back <= 7, F.col("trips")).otherwise(0))
-    same_weekday = F.sum(F.when(days_back % 7 == 0, F.col("trips")).otherwise(0))
-    g = recent.groupBy("pulocationid").agg(last7.alias("last7"), same_weekday.alias("same_wd"))
-    return g.select(
-        "pulocationid",
-        F.lit(target.isoformat()).cast("date").alias("forecast_date"),
-        F.col("last7").cast("bigint").alias("trips_last_7d"),
-        (F.col("same_wd") / WEEKS).cast("double").alias("same_weekday_mean"),
-        (0.5 * F.col("last7") / 7 + 0.5 * F.col("same_wd") / WEEKS).cast("double").alias("forecast_trips"),
-    ).orderBy(F.col("pulocationid").asc_nulls_last())
+    first = daily.agg(F.min("trip_date")).first()[0]
+    days = max((target - first).days, 1)
+    day = F.lit(target.isoformat()).cast("date")
+    back = F.datediff(day, F.col("trip_date"))
+
+    def weighted(decay: float, step: int):
+        counted = (back >= step) & (back % step == 0)
+        total = F.sum(F.when(counted, F.col("trips") * F.pow(F.lit(decay), back / step)).otherwise(0.0))
+        return total / _total_weight(decay, max(days // step, 1))
+
+    return daily.groupBy("pulocationid").agg(
+        F.sum(F.when(back.between(1, 7), F.col("trips")).otherwise(0)).cast("bigint").alias("trips_last_7d"),
+        weighted(DAY_DECAY, 1).alias("recent"), weighted(WEEK_DECAY, 7).alias("same_weekday_mean"),
+    ).select("pulocationid", day.alias("forecast_date"), "trips_last_7d", "same_weekday_mean",
+             ((F.col("recent") + F.col("same_weekday_mean")) / 2).alias("forecast_trips"),
+             ).orderBy(F.col("pulocationid").asc_nulls_last())

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.timeparts import parse_trip_time
 from farebox.operators.ids import number_rows
-from farebox.operators.joins import bounded_broadcast
 from farebox.plans.files import file_first_seen
 from farebox.plans.star import trip_columns
 from farebox.schemas import FACT_COLUMNS, RAW_COLUMNS, TRIP_ORDER
@@ -40,12 +39,12 @@ def landing_order(listings: DataFrame, landed: DataFrame) -> DataFrame:
 def _decide(landed: DataFrame, loads: DataFrame) -> DataFrame:
     """Trips of every load with ``pickup_ts``, ``load_rank``, ``mark`` and ``loaded``."""
     staged = yellow_rows(landed).select(*RAW_COLUMNS, "source_file")
-    with_load = staged.join(bounded_broadcast(loads), "source_file")
+    with_load = staged.join(loads, "source_file")
     parsed = with_load.withColumn("pickup_ts", parse_trip_time("tpep_pickup_datetime"))
     per_load = parsed.groupBy("load_rank").agg(F.max("pickup_ts").alias("max_pickup"))
     before = Window.orderBy("load_rank").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_load.select("load_rank", F.max("max_pickup").over(before).alias("mark"))
-    decided = parsed.join(bounded_broadcast(marks), "load_rank")
+    decided = parsed.join(marks, "load_rank")
     first = F.col("load_rank") == 1
     newer = F.col("pickup_ts").isNotNull() & (F.col("mark").isNull() | (F.col("pickup_ts") > F.col("mark")))
     loaded = (first & F.col("tpep_pickup_datetime").isNotNull()) | (~first & newer)

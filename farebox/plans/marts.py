@@ -24,7 +24,6 @@ from farebox.functions.labels import (
     borough_trip_type, contains_ci, fare_band_label, fare_band_order, is_airport_name, time_period,
 )
 from farebox.functions.timeparts import full_month_name, month_first_instant
-from farebox.operators.joins import join_dimension
 from farebox.plans import sqltext as q
 
 AMT, TIP, DIST, DUR = "total_amount", "tip_amount", "trip_distance", "trip_duration_min"
@@ -273,7 +272,7 @@ def top_zones(fact: DataFrame, zones: DataFrame, k: int = 20) -> DataFrame:
     """
     z = zones.select(F.col("location_id").alias("pulocationid"),
                      F.col("zone_name").alias("pickup_zone"), "borough", "service_zone")
-    joined = join_dimension(fact, z, "pulocationid")
+    joined = fact.join(z, "pulocationid")
     g = joined.groupBy("pickup_zone", "borough", "service_zone").agg(
         F.count(F.lit(1)).alias("trip_count"),
         sum_cents(AMT).alias("rev_c"),

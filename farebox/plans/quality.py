@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.labels import AIRPORT_NAME_LABELS, AIRPORT_TRIP, INTER_BOROUGH, NON_AIRPORT_TRIP, \
     SAME_BOROUGH, TIME_PERIOD_LABELS
-from farebox.operators.joins import bounded_broadcast
 from farebox.plans import sqltext as q
 
 FACT = "build_fact_full"
@@ -178,7 +177,7 @@ def _relationship_count(df: DataFrame, parent: DataFrame, rule: Rule) -> DataFra
     c = F.col(rule.column)
     keys = parent.select(F.col(rule.parent[1]).alias("__key")).where(F.col("__key").isNotNull()).distinct()
     per_value = df.where(c.isNotNull()).groupBy(c.alias("__key")).agg(F.count(F.lit(1)).alias("n"))
-    orphans = per_value.join(bounded_broadcast(keys), "__key", "left_anti")
+    orphans = per_value.join(keys, "__key", "left_anti")
     return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures")).select(
         F.lit(rule.table).alias("table_name"), F.lit(rule.column).alias("column_name"),
         F.lit(rule.check).alias("check"), "failures")
@@ -233,7 +232,7 @@ def quarantine_reasons(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
 
     Names are ``not_null:``, ``accepted:``, ``relationship:`` or ``range:``
     followed by the column. Dimension membership is found with left joins
-    against the (small, size-checked) dimension keys, in one pass.
+    against the dimension keys, in one pass.
     """
     flagged = fact
     member_cols = {}
@@ -241,7 +240,7 @@ def quarantine_reasons(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
         parent_table, key = r.parent
         keys = (dims[parent_table].select(F.col(key).alias(r.column)).where(F.col(r.column).isNotNull())
                 .distinct().withColumn(f"__in{i}", F.lit(True)))
-        flagged = flagged.join(bounded_broadcast(keys), r.column, "left")
+        flagged = flagged.join(keys, r.column, "left")
         member_cols[r.column] = f"__in{i}"
     reasons = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in QUARANTINE_NOT_NULL]
     reasons += [F.when(r.failing(), F.lit(f"accepted:{r.column}")) for r in FACT_ACCEPTED]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.exact import WIDE
 from farebox.functions.timeparts import month_first_day, parse_trip_time
-from farebox.operators.joins import bounded_broadcast
 from farebox.plans import sqltext as q
 from farebox.plans.marts import airport_labels, zone_airport_flags
 
@@ -154,7 +153,7 @@ def borough_flow_matrix(fact: DataFrame, zones: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(AMT).alias("s"))
     pu = zones.select(F.col("location_id").alias("pulocationid"), F.col("borough").alias("pickup_borough"))
     do = zones.select(F.col("location_id").alias("dolocationid"), F.col("borough").alias("dropoff_borough"))
-    g = (pairs.join(bounded_broadcast(pu), "pulocationid").join(bounded_broadcast(do), "dolocationid")
+    g = (pairs.join(pu, "pulocationid").join(do, "dolocationid")
          .groupBy("pickup_borough", "dropoff_borough")
          .agg(F.sum("n").alias("trips"), F.sum("s").cast("decimal(22,2)").alias("revenue")))
     return g.select("pickup_borough", "dropoff_borough", "trips", "revenue",
@@ -271,7 +270,7 @@ def trip_speed_profile(fact: DataFrame, zones: DataFrame) -> DataFrame:
     cells = moving.groupBy("pulocationid", "pickup_hour").agg(
         F.count(F.lit(1)).alias("n"), F.sum("trip_distance").alias("miles"), F.sum("trip_duration_min").alias("mins"))
     pu = zones.select(F.col("location_id").alias("pulocationid"), F.col("borough").alias("pickup_borough"))
-    g = (cells.join(bounded_broadcast(pu), "pulocationid")
+    g = (cells.join(pu, "pulocationid")
          .groupBy("pickup_hour", "pickup_borough")
          .agg(F.sum("n").alias("trips"), F.sum("miles").alias("miles"), F.sum("mins").alias("mins")))
     return g.select("pickup_hour", "pickup_borough", "trips",

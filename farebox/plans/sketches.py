@@ -25,7 +25,8 @@ QUANTILES = [0.5, 0.9, 0.99]
 
 def approx_distinct_routes_monthly(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Exact trips and estimated distinct (pickup id, dropoff id) pairs per month."""
-    route = F.struct("pulocationid", "dolocationid")
+    # The hash skips NULLs, so each id says whether it is one.
+    route = F.struct("pulocationid", F.isnull("pulocationid"), "dolocationid", F.isnull("dolocationid"))
     return (fact.where(F.col("pickup_ts").isNotNull())
             .groupBy(month_first_day("pickup_ts").alias("month"))
             .agg(F.count(F.lit(1)).alias("trips"),

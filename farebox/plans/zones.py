@@ -21,23 +21,27 @@ def latest_updates(batch: DataFrame, key: str = "location_id") -> DataFrame:
         F.col("b.service_zone").alias("service_zone"))
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def upsert_by_key(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     """Replace target rows whose key is in the batch and insert the rest.
 
+    Without a target, as on a first run, the batch becomes it.
+
     Written as an anti-join plus a union so it runs on plain files; the
     result must be written to a new location, never over ``target``.
     """
+    if target is None:
+        return batch
     keys = batch.select(key).distinct()
     kept = target.join(keys, key, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 
-def upsert_zone_updates(zones: DataFrame, updates: DataFrame) -> DataFrame:
+def upsert_zone_updates(zones: DataFrame | None, updates: DataFrame) -> DataFrame:
     """The zone lookup with corrections merged by ``location_id``.
 
     Running the merge again with the same corrections changes nothing.
     """
-    target = zones.select("location_id", *LABELS)
+    target = None if zones is None else zones.select("location_id", *LABELS)
     return upsert_by_key(target, latest_updates(updates), "location_id")
 
 

@@ -71,6 +71,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/farebox/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
+
+
 class Warehouse:
     """A folder of Parquet tables written by the jobs.
 
@@ -101,10 +107,8 @@ class Warehouse:
         return self.spark.read.parquet(self.path(table))
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return path.getFileSystem(conf).exists(path)
+        """Whether the table was written to the end; a failed overwrite leaves none."""
+        return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farebox.jobs import reports as jobs
 from farebox.jobs.models import trips
 from farebox.plans import forecast, reports
+from farebox.plans.sketches import approx_distinct_routes_monthly
 from farebox.functions.timeparts import month_first_day
 
 
@@ -75,9 +76,25 @@ def test_forecast_matches_brute_force(spark):
     for z in (1, 2, 3, None):
         sub = df[df.z.isna()] if z is None else df[df.z == z]
         back = sub.d.map(lambda d: (target - d).days)
-        last7 = sub.n[(back >= 1) & (back <= 7)].sum()
-        same = sub.n[(back >= 1) & (back <= 28) & (back % 7 == 0)].sum()
-        assert abs(got[z] - (0.5 * last7 / 7 + 0.5 * same / 4)) < 1e-9
+        trips_back = dict(zip(back, sub.n))
+        recent = sum(trips_back.get(d, 0) * 0.5 ** (d / 7) for d in range(1, 41)) / sum(0.5 ** (d / 7) for d in range(1, 41))
+        same = sum(trips_back.get(7 * w, 0) * 0.5 ** (w / 2) for w in range(1, 6)) / sum(0.5 ** (w / 2) for w in range(1, 6))
+        assert abs(got[z] - (recent + same) / 2) < 1e-9
+
+
+def test_forecast_reads_old_history_and_covers_every_zone(spark):
+    as_of = dt.date(2024, 3, 1)
+    old = (2, as_of - dt.timedelta(days=300), 50)
+    rows = [(1, as_of, 10), (1, as_of - dt.timedelta(days=301), 1), old]
+    got = {r.pulocationid: r for r in forecast.zone_demand_forecast(_daily(spark, rows), as_of).collect()}
+    assert set(got) == {1, 2} and got[2].forecast_trips > 0 and got[2].trips_last_7d == 0
+
+
+def test_distinct_routes_tell_a_missing_pickup_from_a_missing_dropoff(spark):
+    day = dt.datetime(2024, 3, 1)
+    rows = spark.createDataFrame([(day, None, 5), (day, 5, None), (day, 5, 5)],
+                                 "pickup_ts timestamp_ntz, pulocationid int, dolocationid int")
+    assert approx_distinct_routes_monthly(rows).first()["routes_est"] == 3
 
 
 def test_forecast_beats_flat_zero_on_held_out_days(spark, mid_dir):
