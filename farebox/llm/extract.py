@@ -72,9 +72,15 @@ def vectors(page: list[Block]) -> np.ndarray:
 
 
 def layout(rng: np.random.Generator, sentences: list[str]) -> str:
-    """One made page. Main text carries ``MARK``."""
+    """One made page. Main text carries ``MARK``.
+
+    Most pages swap the sentences' letters, as if in a language of their own, so
+    that only words that sites use around their text come to mean anything."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    swapped = str.maketrans(letters, "".join(rng.permutation(list(letters)))) if rng.random() < 0.8 else {}
+
     def some(most: int) -> str:
-        text = " ".join(sentences[k] for k in rng.integers(0, len(sentences), rng.integers(1, most + 1)))
+        text = " ".join(sentences[k] for k in rng.integers(0, len(sentences), rng.integers(1, most + 1))).translate(swapped)
         kind = rng.random()  # some are a few words, and some end without a stop
         return (text[:rng.integers(2, 60)] if kind < 0.25 else text.rstrip(".!?") if kind < 0.5 else text).strip() or "Text"
 

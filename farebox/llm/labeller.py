@@ -93,8 +93,12 @@ def train(pages: list[np.ndarray], wanted: list[np.ndarray], hidden: int = 16, s
         chosen = rng.choice(len(pages), batch)
         x, mask = padded([pages[k] for k in chosen])
         y, _ = padded([wanted[k][:, None] for k in chosen])
-        for k, g in gradients(w, x, mask, y[:, :, 0]).items():
+        grad = gradients(w, x, mask, y[:, :, 0])
+        length = sum(float((g * g).sum()) for g in grad.values()) ** 0.5
+        pace = rate * (1 - 0.9 * step / steps)  # smaller steps towards the end
+        for k, g in grad.items():
+            g = g / max(length, 1)
             mean[k] = 0.9 * mean[k] + 0.1 * g
             square[k] = 0.99 * square[k] + 0.01 * g * g
-            w[k] = (w[k] - rate * mean[k] / (1 - 0.9 ** step) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+            w[k] = (w[k] - pace * mean[k] / (1 - 0.9 ** step) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
     return w

@@ -119,13 +119,16 @@ def masked(text: str | None, mask: str = "<SECRET>") -> str | None:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with secrets in ``text`` masked and ``n_chars``, if there, counted anew for those texts."""
+    """``docs`` with secrets in ``text`` masked; ``n_chars``, if there, is counted anew where that changed a text."""
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:
         return texts.map(masked, na_action="ignore")
 
     send_library(docs.sparkSession)
-    out = docs.withColumn("text", mask(field("text").cast("string")))
+    out = packed(docs, masked=mask(field("text").cast("string")))
+    now = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*[field(c) for c in docs.columns])
+        before = F.col("row.n_chars")
+        now["n_chars"] = F.when(F.col("masked") != F.col("row.text"), F.length("masked").cast(
+            docs.schema["n_chars"].dataType)).otherwise(before)
+    return out.select(*[now.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
