@@ -170,8 +170,8 @@ def airport_hourly_demand(fact: DataFrame, zones: DataFrame) -> DataFrame:
     flags = zone_airport_flags(zones)
 
     def role(key: str, prefix: str) -> DataFrame:
-        return bounded_broadcast(flags.select(F.col("location_id").alias(key),
-                                              *[F.col(c).alias(prefix + c) for c in flags.columns if c != "location_id"]))
+        return flags.select(F.col("location_id").alias(key),
+                            *[F.col(c).alias(prefix + c) for c in flags.columns if c != "location_id"])
 
     named = cells.join(role("pulocationid", "pu_"), "pulocationid").join(role("dolocationid", "do_"), "dolocationid")
     _, name = airport_labels()
@@ -204,7 +204,7 @@ def tip_rate_by_hour(fact: DataFrame) -> DataFrame:
 
 def unknown_zone_ids(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickup and dropoff ids missing from the zone lookup, with trip counts."""
-    known = bounded_broadcast(zones.select(F.col("location_id").alias("location_id")).distinct())
+    known = zones.select(F.col("location_id").alias("location_id")).distinct()
     parts = []
     for role, col in (("pickup", "pulocationid"), ("dropoff", "dolocationid")):
         per_id = (fact.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("location_id"))
