@@ -60,31 +60,3 @@ def rounded_cents(num, den) -> Column:
 def from_cents(c) -> Column:
     """Whole cents to a double dollar amount."""
     return _col(c).cast("double") / 100.0
-
-
-def mean_cents(money) -> Column:
-    """Aggregate: mean of a money column rounded to whole cents (decimal)."""
-    m = _col(money)
-    return rounded_cents(sum_cents(m), F.count(m))
-
-
-def mean_hundredths(value) -> Column:
-    """Aggregate: mean of an integer column in hundredths, rounded (decimal)."""
-    v = _col(value)
-    return rounded_cents(F.sum(v).cast(WIDE) * 100, F.count(v))
-
-
-def sample_stddev_cents(money) -> Column:
-    """Aggregate: sample standard deviation of a money column, in whole cents.
-
-    Uses exact sums of cents and squared cents; only the final square root
-    is taken in double. NULL for fewer than two values.
-    """
-    c = cents(_col(money))
-    n = F.count(c).cast(WIDE)
-    s1 = F.sum(c)
-    s2 = F.sum(c * c)
-    var_num = (n * s2 - s1 * s1).cast("double")
-    var_den = (n * (n - 1)).cast("double")
-    sd = F.sqrt(var_num / var_den)
-    return F.when(n > 1, F.floor(sd + 0.5).cast(WIDE))

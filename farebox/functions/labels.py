@@ -24,14 +24,6 @@ def fare_band_order(amount) -> Column:
     return expr.otherwise(F.lit(len(FARE_BAND_EDGES) + 1)).cast("int")
 
 
-def fare_band_label(amount) -> Column:
-    a = _col(amount)
-    expr = F.when(a < FARE_BAND_EDGES[0], F.lit(FARE_BAND_LABELS[0]))
-    for edge, label in zip(FARE_BAND_EDGES[1:], FARE_BAND_LABELS[1:]):
-        expr = expr.when(a < edge, F.lit(label))
-    return expr.otherwise(F.lit(FARE_BAND_LABELS[-1]))
-
-
 # Periods of the day by pickup hour, inclusive ranges.
 TIME_PERIODS = [("Morning Rush", 6, 9), ("Midday", 10, 16), ("Evening Rush", 17, 19), ("Night", 20, 23)]
 DEFAULT_TIME_PERIOD = "Late Night/Early Morning"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.jobs.models import landed
+from farebox.operators.ids import temporary_copies
 from farebox.plans import incremental, star
 from farebox.schemas import FACT_COLUMNS
 from farebox.session import Warehouse, read_table
@@ -26,13 +27,15 @@ def build_fact_incremental(spark: SparkSession, tables_dir: str, cutoff_run: int
     raw = landed(spark, tables_dir)
     loads = incremental.cutoff_loads(read_table(spark, tables_dir, "bucket_listings"), raw, cutoff_run)
     wh = Warehouse.fresh(spark, "fact_incremental")
-    existing = star.fact_full(star.stage_trips(_rows_of(raw, loads, 1)))
-    existing.write.parquet(wh.path("fact/load=1"))
+    with temporary_copies(spark):
+        existing = star.fact_full(star.stage_trips(_rows_of(raw, loads, 1)))
+        existing.write.parquet(wh.path("fact/load=1"))
     # An empty fact is stored without any schema, so the reads state it.
     stored = spark.read.schema(existing.schema)
     mark, last_id = star.high_water_mark(stored.parquet(wh.path("fact/load=1")))
-    batch = star.fact_increment(star.stage_trips(_rows_of(raw, loads, 2)), mark, last_id)
-    batch.write.parquet(wh.path("fact/load=2"))
+    with temporary_copies(spark):
+        batch = star.fact_increment(star.stage_trips(_rows_of(raw, loads, 2)), mark, last_id)
+        batch.write.parquet(wh.path("fact/load=2"))
     return stored.parquet(wh.path("fact")).select(*FACT_COLUMNS)
 
 
@@ -43,9 +46,10 @@ def replay_loads_in_landing_order(spark: SparkSession, tables_dir: str) -> DataF
     """
     raw = landed(spark, tables_dir)
     loads = incremental.landing_order(read_table(spark, tables_dir, "bucket_listings"), raw)
-    fact = incremental.replay_loads(raw, loads)
     wh = Warehouse.fresh(spark, "fact_replay")
-    return wh.write(fact, "fact", partition_by=["load_rank"]).select(*FACT_COLUMNS)
+    with temporary_copies(spark):
+        fact = wh.write(incremental.replay_loads(raw, loads), "fact", partition_by=["load_rank"])
+    return fact.select(*FACT_COLUMNS)
 
 
 def late_rows_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:

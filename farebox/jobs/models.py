@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.operators.ids import temporary_copies
 from farebox.plans import marts, star
 from farebox.session import Warehouse, read_table
 
@@ -28,6 +29,12 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.trip_columns(star.stage_trips(landed(spark, tables_dir)))
 
 
+def write_fact(wh: Warehouse, staged: DataFrame, table: str) -> DataFrame:
+    """Number and store the trips of ``staged``."""
+    with temporary_copies(wh.spark):
+        return wh.write(star.fact_full(staged), table)
+
+
 # ------------------------------------------------------------ star schema
 
 
@@ -51,8 +58,7 @@ def build_dim_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_fact_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip fact over every staged row with gap-free ids, written in full."""
     wh = Warehouse.fresh(spark, "fact")
-    fact = star.fact_full(star.stage_trips(landed(spark, tables_dir)))
-    return wh.write(fact, "fact_yellow_trip")
+    return write_fact(wh, star.stage_trips(landed(spark, tables_dir)), "fact_yellow_trip")
 
 
 # ------------------------------------------------------------------ marts

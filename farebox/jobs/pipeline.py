@@ -6,27 +6,34 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.jobs.models import landed
+from farebox.jobs.models import landed, trips, write_fact
 from farebox.plans import marts, quality, star
 from farebox.schemas import FACT_COLUMNS
 from farebox.session import Warehouse
 
-def build_marts(fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The nine marts over a fact and its dimensions (lazy)."""
+
+def build_marts(places: DataFrame, fares: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The nine marts (lazy) over partial aggregates of the fact and its dimensions."""
     dates, zones = dims["build_dim_date"], dims["build_dim_zone"]
     return {
-        "mart_daily_summary": marts.daily_summary(fact, dates),
-        "mart_monthly_trends": marts.monthly_trends(fact),
-        "mart_peak_hours": marts.peak_hours(fact, dates),
-        "mart_revenue_by_payment": marts.revenue_by_payment(fact, dims["build_dim_payment"]),
-        "mart_top_zones": marts.top_zones(fact, zones),
-        "mart_top_routes": marts.top_routes(fact, zones),
-        "mart_airport_summary": marts.airport_summary(fact, zones),
-        "mart_fare_bins": marts.fare_bins(fact),
-        "mart_zone_hour_heatmap": marts.zone_hour_heatmap(fact, zones, dates),
+        "mart_daily_summary": marts.daily_summary(places, dates),
+        "mart_monthly_trends": marts.monthly_trends(places),
+        "mart_peak_hours": marts.peak_hours(places, dates),
+        "mart_revenue_by_payment": marts.revenue_by_payment(fares, dims["build_dim_payment"]),
+        "mart_top_zones": marts.top_zones(places, zones),
+        "mart_top_routes": marts.top_routes(places, zones),
+        "mart_airport_summary": marts.airport_summary(places, zones),
+        "mart_fare_bins": marts.fare_bins(fares),
+        "mart_zone_hour_heatmap": marts.zone_hour_heatmap(places, zones, dates),
     }
 
 
+def fact_sums(fact: DataFrame) -> dict[str, DataFrame]:
+    """The partial aggregates of a fact, or of one of its loads, that all marts are built from."""
+    return {"place_sums": marts.partial_sums(fact, *marts.PLACE_KEYS),
+            "fare_sums": marts.partial_sums(fact, *marts.FARE_KEYS)}
+
+
 def write_all(wh: Warehouse, tables: dict[str, DataFrame], single_file: bool = False) -> dict[str, DataFrame]:
     """Write independent tables as concurrent Spark jobs and return them read back.
 
@@ -60,26 +67,28 @@ def write_dimensions(spark: SparkSession, staged: DataFrame, zones: DataFrame,
     return write_all(wh, dimensions(spark, staged, zones, dates))
 
 
-def write_marts(fact: DataFrame, dims: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame]:
+def write_marts(places: DataFrame, fares: DataFrame, dims: dict[str, DataFrame],
+                wh: Warehouse) -> dict[str, DataFrame]:
     """Overwrite the nine marts; each is small, so it is written as one file in its order."""
-    return write_all(wh, build_marts(fact, dims), single_file=True)
+    return write_all(wh, build_marts(places, fares, dims), single_file=True)
 
 
 def rebuild_all(spark: SparkSession, tables_dir: str, wh: Warehouse) -> dict[str, DataFrame]:
     """Staging view, dimensions, the full fact and the marts, in dependency order.
 
     The dimensions and the fact depend only on staging, so they are built
-    concurrently; the marts follow once both are stored.
+    concurrently; the fact is then summed once, and the marts are built from the sums.
     """
     staged = star.publish_staging(landed(spark, tables_dir))
     zones = spark.read.parquet(f"{tables_dir}/taxi_zones.parquet")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        fact_job = pool.submit(lambda: wh.write(star.fact_full(staged), "build_fact_full"))
+        fact_job = pool.submit(write_fact, wh, staged, "build_fact_full")
         dims = write_dimensions(spark, staged, zones, wh)
         fact = fact_job.result()
     built = dict(dims)
     built["build_fact_full"] = fact
-    built.update(write_marts(fact, dims, wh))
+    sums = write_all(wh, fact_sums(fact))
+    built.update(write_marts(sums["place_sums"], sums["fare_sums"], dims, wh))
     return built
 
 
@@ -101,14 +110,19 @@ def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fact_only(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     wh = Warehouse.fresh(spark, "checks")
-    return {quality.FACT: wh.write(star.fact_full(star.stage_trips(landed(spark, tables_dir))), "fact")}
+    return {quality.FACT: write_fact(wh, star.stage_trips(landed(spark, tables_dir)), "fact")}
+
+
+def _trips_only(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The fact without ids, for rules on other columns."""
+    return {quality.FACT: trips(spark, tables_dir)}
 
 
 def _fact_and_dims(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     wh = Warehouse.fresh(spark, "checks")
     staged = star.stage_trips(landed(spark, tables_dir))
     tables = write_dimensions(spark, staged, spark.read.parquet(f"{tables_dir}/taxi_zones.parquet"), wh)
-    tables[quality.FACT] = wh.write(star.fact_full(staged), "fact")
+    tables[quality.FACT] = write_fact(wh, staged, "fact")
     return tables
 
 
@@ -120,12 +134,12 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact values outside their accepted lists (weekday number, store-and-forward flag)."""
-    return quality.per_column(quality.evaluate(_fact_only(spark, tables_dir), quality.FACT_ACCEPTED))
+    return quality.per_column(quality.evaluate(_trips_only(spark, tables_dir), quality.FACT_ACCEPTED))
 
 
 def check_expressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows breaking the declared range rules."""
-    return quality.per_column(quality.evaluate(_fact_only(spark, tables_dir), quality.FACT_EXPRESSIONS))
+    return quality.per_column(quality.evaluate(_trips_only(spark, tables_dir), quality.FACT_EXPRESSIONS))
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,13 +12,34 @@ partition, gives each partition its starting offset and is broadcast back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.session import scratch_path
 
 _POS_MASK = (1 << 33) - 1
+_copies: ContextVar[list[str] | None] = ContextVar("numbered copies", default=None)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Deletes the tagged copies that ``number_rows`` wrote inside the block.
+
+    The numbered rows must be stored before the block ends."""
+    made: list[str] = []
+    token = _copies.set(made)
+    try:
+        yield
+    finally:
+        _copies.reset(token)
+        for copy in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(copy)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _sort_exprs(order: list[str | Column]) -> list[Column]:
@@ -55,6 +76,8 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "row_id"
                 .withColumn("__pos", F.col("__tag").bitwiseAND(F.lit(_POS_MASK)))
                 .drop(salt, "__tag"))
     stored = scratch_path(spark, "numbered")
+    if _copies.get() is not None:
+        _copies.get().append(stored)
     try:
         tagged.write.parquet(stored)
     finally:

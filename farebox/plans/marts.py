@@ -5,10 +5,10 @@ Non-count metrics are rounded half away from zero to 2 places unless noted,
 and a metric built from another output column uses its rounded value.
 
 Money is carried as exact cents and converted to double only on output
-(see ``farebox.functions.exact``). Where the metric decomposes, trips are
-aggregated to a small grain first and the dimensions are joined to that
-aggregate, so no dimension is joined row by row to the fact. Windows run only
-on aggregated rows.
+(see ``farebox.functions.exact``). Every mart starts from additive partial
+aggregates (``partial_sums``) of a small grain; dimensions, distinct counts and
+windows only see those. The ``fact`` of a mart can therefore be the trips
+themselves or partial aggregates stored by earlier loads.
 """
 
 from __future__ import annotations
@@ -16,12 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.exact import (
-    WIDE, cents, from_cents, mean_cents, mean_hundredths, round_ratio, rounded_cents, sum_cents,
-)
+from farebox.functions.exact import WIDE, cents, from_cents, round_ratio, rounded_cents, sum_cents
 from farebox.functions.labels import (
-    AIRPORT_NAMES, AIRPORT_TRIP, NON_AIRPORT, NON_AIRPORT_TRIP, OTHER_AIRPORT,
-    borough_trip_type, contains_ci, fare_band_label, fare_band_order, is_airport_name, time_period,
+    AIRPORT_NAMES, AIRPORT_TRIP, FARE_BAND_LABELS, NON_AIRPORT, NON_AIRPORT_TRIP, OTHER_AIRPORT,
+    borough_trip_type, contains_ci, fare_band_order, is_airport_name, time_period,
 )
 from farebox.functions.timeparts import full_month_name, month_first_instant
 from farebox.plans import sqltext as q
@@ -58,6 +56,64 @@ def _hundredths(c: str) -> Column:
     return F.col(c).cast("double") / 100.0
 
 
+# --------------------------------------------------- partial aggregates
+
+#: Grains that serve every mart: places and hours, and kinds of fare.
+PLACE_KEYS = ("trip_date", "pickup_hour", "pulocationid", "dolocationid")
+FARE_KEYS = ("payment_type", "fare_bin_order")
+
+
+def _first_sums() -> list[Column]:
+    """Sums, counts and extremes of trips, money in cents."""
+    amount = cents(F.col(AMT))
+    per_mile = F.when(F.col(DIST) > 0, F.col(AMT) / F.col(DIST))
+    card_tip = F.when(F.col("payment_type") == 1, F.col(TIP)).otherwise(F.lit(0).cast("decimal(12,2)"))
+    return [
+        F.count(F.lit(1)).alias("trips"),
+        sum_cents(AMT).alias("s_amt"), F.count(AMT).alias("c_amt"), F.sum(amount * amount).alias("s_amt2"),
+        cents(F.min(AMT)).alias("min_amt"), cents(F.max(AMT)).alias("max_amt"),
+        sum_cents(DIST).alias("s_dist"), F.count(DIST).alias("c_dist"),
+        F.sum(DUR).cast(WIDE).alias("s_dur"), F.count(DUR).alias("c_dur"),
+        sum_cents(TIP).alias("s_tip"), F.count(TIP).alias("c_tip"),
+        sum_cents(card_tip).alias("s_cctip"), F.count(card_tip).alias("c_cctip"),
+        F.sum(per_mile).alias("s_mile"), F.count(per_mile).alias("c_mile"),
+        F.max("pickup_ts").alias("max_pickup"),
+    ]
+
+
+def _summed_again() -> list[Column]:
+    """The same aggregates over rows that hold them already."""
+    extremes = [F.min("min_amt").alias("min_amt"), F.max("max_amt").alias("max_amt"),
+                F.max("max_pickup").alias("max_pickup")]
+    sums = ("trips", "s_amt", "c_amt", "s_amt2", "s_dist", "c_dist", "s_dur", "c_dur", "s_tip", "c_tip",
+            "s_cctip", "c_cctip", "s_mile", "c_mile")
+    return [F.sum(c).alias(c) for c in sums] + extremes
+
+
+def partial_sums(fact: DataFrame, *keys: str) -> DataFrame:
+    """Additive aggregates per ``keys``, from trips or from stored aggregates of a finer grain.
+
+    Columns that a mart doesn't use are pruned by Spark. ``fare_bin_order`` is
+    NULL for negative and NULL totals."""
+    if "trips" in fact.columns:
+        return fact.groupBy(*keys).agg(*_summed_again())
+    if "fare_bin_order" in keys:
+        fact = fact.withColumn("fare_bin_order", F.when(F.col(AMT) >= 0, fare_band_order(AMT)))
+    return fact.groupBy(*keys).agg(*_first_sums())
+
+
+def _with_means(sums: DataFrame) -> DataFrame:
+    """Adds revenue, tips and means, rounded to whole cents or hundredths."""
+    return sums.withColumns({
+        "rev_c": F.col("s_amt"),
+        "tips_c": F.col("s_tip"),
+        "fare_c": rounded_cents("s_amt", "c_amt"),
+        "dist_c": rounded_cents("s_dist", "c_dist"),
+        "dur_h": rounded_cents(F.col("s_dur") * 100, "c_dur"),
+        "tip_c": rounded_cents("s_tip", "c_tip"),
+    })
+
+
 # ------------------------------------------------------------ M1 daily
 
 
@@ -67,19 +123,11 @@ def daily_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
     Lags and moving windows count rows, not calendar days, so a day with no
     trips shifts them.
     """
-    daily = fact.groupBy("trip_date").agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        sum_cents(AMT).alias("rev_c"),
-        mean_cents(AMT).alias("fare_c"),
-        mean_cents(DIST).alias("dist_c"),
-        mean_hundredths(DUR).alias("dur_h"),
-        sum_cents(TIP).alias("tips_c"),
-        mean_cents(TIP).alias("tip_c"),
+    daily = _with_means(partial_sums(fact, "trip_date", "pulocationid", "dolocationid").groupBy("trip_date").agg(
+        *_summed_again(),
         F.count_distinct("pulocationid").alias("unique_pickup_zones"),
         F.count_distinct("dolocationid").alias("unique_dropoff_zones"),
-        cents(F.min(AMT)).alias("min_c"),
-        cents(F.max(AMT)).alias("max_c"),
-    )
+    )).withColumnRenamed("trips", "total_trips")
     d = dates.select("date_id", "date", "day_name", "day_of_week", "is_weekend", "month_name", "year", "quarter")
     joined = daily.join(d, daily["trip_date"] == d["date_id"], "inner")
     w = Window.orderBy("trip_date")
@@ -97,8 +145,8 @@ def daily_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
         _money("tip_c").alias("avg_tip"),
         F.col("unique_pickup_zones").cast("bigint"),
         F.col("unique_dropoff_zones").cast("bigint"),
-        _money("min_c").alias("min_fare"),
-        _money("max_c").alias("max_fare"),
+        _money("min_amt").alias("min_fare"),
+        _money("max_amt").alias("max_fare"),
         round_ratio(F.sum("total_trips").over(w7), F.count("total_trips").over(w7), 0).alias("trips_7day_avg"),
         round_ratio(F.sum("rev_c").over(w7), F.count("rev_c").over(w7) * 100, 2).alias("revenue_7day_avg"),
         prev.cast("bigint").alias("prev_day_trips"),
@@ -118,18 +166,13 @@ def monthly_trends(fact: DataFrame) -> DataFrame:
 
     Every fact row counts; unparsable pickups form one NULL month, last.
     """
-    monthly = fact.groupBy(month_first_instant("pickup_ts").alias("month")).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        sum_cents(AMT).alias("rev_c"),
-        mean_cents(AMT).alias("fare_c"),
-        mean_cents(DIST).alias("dist_c"),
-        mean_hundredths(DUR).alias("dur_h"),
-        sum_cents(TIP).alias("tips_c"),
-        mean_cents(TIP).alias("tip_c"),
+    daily = partial_sums(fact, "trip_date", "pulocationid", "dolocationid")
+    monthly = _with_means(daily.groupBy(month_first_instant("trip_date").alias("month")).agg(
+        *_summed_again(),
         F.count_distinct("trip_date").alias("operating_days"),
         F.count_distinct("pulocationid").alias("unique_pickup_locations"),
         F.count_distinct("dolocationid").alias("unique_dropoff_locations"),
-    )
+    )).withColumnRenamed("trips", "total_trips")
     w = Window.orderBy(F.col("month").asc_nulls_last())
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_trips = F.lag("total_trips", 1).over(w)
@@ -163,16 +206,6 @@ def monthly_trends(fact: DataFrame) -> DataFrame:
 # ------------------------------------------------------- M3 peak hours
 
 
-def _partial_sums() -> list[Column]:
-    """Decomposable sums and counts of fare, distance and duration."""
-    return [
-        F.count(F.lit(1)).alias("n"),
-        F.sum(AMT).alias("s_amt"), F.count(AMT).alias("c_amt"),
-        F.sum(DIST).alias("s_dist"), F.count(DIST).alias("c_dist"),
-        F.sum(DUR).alias("s_dur"), F.count(DUR).alias("c_dur"),
-    ]
-
-
 def peak_hours(fact: DataFrame, dates: DataFrame, percentile: float = 0.75) -> DataFrame:
     """Hour-of-day profile split by weekday and weekend, with a peak flag.
 
@@ -180,21 +213,16 @@ def peak_hours(fact: DataFrame, dates: DataFrame, percentile: float = 0.75) -> D
     equally whatever their volume. An hour is a peak when its trips reach
     the interpolated ``percentile`` of hourly trips.
     """
-    by_day = fact.groupBy("trip_date", "pickup_hour").agg(*_partial_sums())
+    by_day = partial_sums(fact, "trip_date", "pickup_hour")
     d = dates.select("date_id", "is_weekend")
-    cells = (by_day.join(d, by_day["trip_date"] == d["date_id"], "inner")
-             .groupBy("pickup_hour", "is_weekend")
-             .agg(F.sum("n").alias("n"),
-                  cents(F.sum("s_amt")).alias("rev_c"),
-                  rounded_cents(cents(F.sum("s_amt")), F.sum("c_amt")).alias("fare_c"),
-                  rounded_cents(cents(F.sum("s_dist")), F.sum("c_dist")).alias("dist_c"),
-                  rounded_cents(F.sum("s_dur").cast(WIDE) * 100, F.sum("c_dur")).alias("dur_h")))
+    cells = _with_means(by_day.join(d, by_day["trip_date"] == d["date_id"], "inner")
+                        .groupBy("pickup_hour", "is_weekend").agg(*_summed_again()))
     wd = ~F.col("is_weekend")
     we = F.col("is_weekend")
     hourly = cells.groupBy("pickup_hour").agg(
-        F.sum("n").alias("total_trips"),
-        F.sum(F.when(wd, F.col("n")).otherwise(0)).alias("weekday_trips"),
-        F.sum(F.when(we, F.col("n")).otherwise(0)).alias("weekend_trips"),
+        F.sum("trips").alias("total_trips"),
+        F.sum(F.when(wd, F.col("trips")).otherwise(0)).alias("weekday_trips"),
+        F.sum(F.when(we, F.col("trips")).otherwise(0)).alias("weekend_trips"),
         F.max(F.when(wd, F.col("fare_c"))).alias("wd_fare_c"),
         F.max(F.when(we, F.col("fare_c"))).alias("we_fare_c"),
         F.sum("fare_c").alias("s_fare"), F.count("fare_c").alias("c_fare"),
@@ -230,15 +258,7 @@ def revenue_by_payment(fact: DataFrame, payments: DataFrame) -> DataFrame:
     Tips are reported for card payments (code 1) only; other codes show 0.
     Codes outside the payment dimension drop out.
     """
-    per_code = fact.groupBy("payment_type").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        sum_cents(AMT).alias("rev_c"),
-        mean_cents(AMT).alias("fare_c"),
-        sum_cents(TIP).alias("tips_c"),
-        mean_cents(F.when(F.col("payment_type") == 1, F.col(TIP))).alias("cc_tip_c"),
-        mean_cents(DIST).alias("dist_c"),
-        mean_hundredths(DUR).alias("dur_h"),
-    )
+    per_code = _with_means(partial_sums(fact, "payment_type")).withColumnRenamed("trips", "trip_count")
     joined = per_code.join(payments, "payment_type", "inner")
     card = F.col("payment_type") == 1
     return joined.select(
@@ -251,8 +271,8 @@ def revenue_by_payment(fact: DataFrame, payments: DataFrame) -> DataFrame:
         _share("rev_c").alias("pct_of_revenue"),
         _money("fare_c").alias("avg_fare"),
         F.when(card, _money("tips_c")).otherwise(F.lit(0.0)).alias("total_tips"),
-        F.when(card, _money("cc_tip_c")).otherwise(F.lit(0.0)).alias("avg_tip"),
-        F.when(card & (F.col("fare_c") > 0), round_ratio(F.col("cc_tip_c") * 100, F.col("fare_c"), 2))
+        F.when(card, _money("tip_c")).otherwise(F.lit(0.0)).alias("avg_tip"),
+        F.when(card & (F.col("fare_c") > 0), round_ratio(F.col("tip_c") * 100, F.col("fare_c"), 2))
          .otherwise(F.lit(0.0)).alias("tip_pct"),
         _money("dist_c").alias("avg_distance"),
         _hundredths("dur_h").alias("avg_duration"),
@@ -272,17 +292,12 @@ def top_zones(fact: DataFrame, zones: DataFrame, k: int = 20) -> DataFrame:
     """
     z = zones.select(F.col("location_id").alias("pulocationid"),
                      F.col("zone_name").alias("pickup_zone"), "borough", "service_zone")
-    joined = fact.join(z, "pulocationid")
-    g = joined.groupBy("pickup_zone", "borough", "service_zone").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        sum_cents(AMT).alias("rev_c"),
-        mean_cents(AMT).alias("fare_c"),
-        mean_cents(DIST).alias("dist_c"),
-        mean_hundredths(DUR).alias("dur_h"),
-        mean_cents(TIP).alias("tip_c"),
+    cells = partial_sums(fact, "trip_date", "pulocationid", "dolocationid").join(z, "pulocationid")
+    g = _with_means(cells.groupBy("pickup_zone", "borough", "service_zone").agg(
+        *_summed_again(),
         F.count_distinct("trip_date").alias("active_days"),
         F.count_distinct("dolocationid").alias("unique_destinations"),
-    )
+    )).withColumnRenamed("trips", "trip_count")
     labels = [F.col("pickup_zone").asc_nulls_last(), F.col("borough").asc_nulls_last(),
               F.col("service_zone").asc_nulls_last()]
 
@@ -310,34 +325,7 @@ def top_zones(fact: DataFrame, zones: DataFrame, k: int = 20) -> DataFrame:
     return _sorted(ranked.where(F.col("revenue_rank") <= k), "revenue_rank")
 
 
-# ---------------------------------------------- route cells (M6, M7)
-
-
-def route_cells(fact: DataFrame) -> DataFrame:
-    """Per (pickup id, dropoff id): decomposable sums, counts and extremes.
-
-    At most one row per zone pair, so later joins to zone labels touch a
-    table bounded by the square of the zone count, not the trips.
-    """
-    amt_c = cents(F.col(AMT))
-    cc_tip = F.when(F.col("payment_type") == 1, F.col(TIP)).otherwise(F.lit(0).cast("decimal(12,2)"))
-    return fact.groupBy("pulocationid", "dolocationid").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(amt_c).alias("s_amt"), F.count(amt_c).alias("c_amt"),
-        F.sum(amt_c * amt_c).alias("s_amt2"),
-        F.min(amt_c).alias("min_amt"), F.max(amt_c).alias("max_amt"),
-        F.sum(cents(F.col(DIST))).alias("s_dist"), F.count(DIST).alias("c_dist"),
-        F.sum(F.col(DUR).cast(WIDE)).alias("s_dur"), F.count(DUR).alias("c_dur"),
-        F.sum(cents(F.col(TIP))).alias("s_tip"), F.count(TIP).alias("c_tip"),
-        F.sum(cents(cc_tip)).alias("s_cctip"), F.count(cc_tip).alias("c_cctip"),
-    )
-
-
-def _rollup_cells() -> list[Column]:
-    return [F.sum(c).alias(c) for c in
-            ["n", "s_amt", "c_amt", "s_amt2", "s_dist", "c_dist", "s_dur", "c_dur",
-             "s_tip", "c_tip", "s_cctip", "c_cctip"]] + [
-        F.min("min_amt").alias("min_amt"), F.max("max_amt").alias("max_amt")]
+# ------------------------------------------------- routes (M6, M7)
 
 
 def _zone_roles(zones: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -364,17 +352,17 @@ def top_routes(fact: DataFrame, zones: DataFrame, min_trips: int = 10, k: int =
     cover only the routes that pass the volume threshold.
     """
     pu, do = _zone_roles(zones)
-    cells = route_cells(fact)
+    cells = partial_sums(fact, "pulocationid", "dolocationid")
     named = cells.join(pu, "pulocationid").join(do, "dolocationid")
-    g = (named.groupBy("pu_zone", "do_zone", "pu_borough", "do_borough").agg(*_rollup_cells())
-         .where(F.col("n") >= min_trips))
+    g = (named.groupBy("pu_zone", "do_zone", "pu_borough", "do_borough").agg(*_summed_again())
+         .where(F.col("trips") >= min_trips))
     fare_c = rounded_cents(F.col("s_amt"), F.col("c_amt"))
     out = g.select(
         F.col("pu_zone").alias("pickup_zone"),
         F.col("do_zone").alias("dropoff_zone"),
         F.col("pu_borough").alias("pickup_borough"),
         F.col("do_borough").alias("dropoff_borough"),
-        F.col("n").cast("bigint").alias("trip_count"),
+        F.col("trips").cast("bigint").alias("trip_count"),
         from_cents(fare_c).alias("avg_total_amount"),
         from_cents(rounded_cents(F.col("s_dist"), F.col("c_dist"))).alias("avg_distance_miles"),
         (rounded_cents(F.col("s_dur") * 100, F.col("c_dur")).cast("double") / 100.0).alias("avg_duration_min"),
@@ -384,9 +372,9 @@ def top_routes(fact: DataFrame, zones: DataFrame, min_trips: int = 10, k: int =
         from_cents(F.col("min_amt")).alias("min_fare"),
         from_cents(F.col("max_amt")).alias("max_fare"),
         borough_trip_type("pu_borough", "do_borough").alias("trip_type"),
-        _share("n").alias("pct_of_total_trips"),
+        _share("trips").alias("pct_of_total_trips"),
         _share("s_amt").alias("pct_of_total_revenue"),
-        F.dense_rank().over(Window.orderBy(F.col("n").desc())).alias("popularity_rank"),
+        F.dense_rank().over(Window.orderBy(F.col("trips").desc())).alias("popularity_rank"),
         F.dense_rank().over(Window.orderBy(F.col("s_amt").desc_nulls_first())).alias("revenue_rank"),
     )
     order = [F.col("trip_count").desc(), F.col("pickup_zone").asc_nulls_last(),
@@ -433,21 +421,21 @@ def airport_summary(fact: DataFrame, zones: DataFrame) -> DataFrame:
     in the fixed order. The card tip averages over all of a group's trips,
     counting non-card trips as 0.
     """
-    cells = route_cells(fact)
+    cells = partial_sums(fact, "pulocationid", "dolocationid")
     named = (cells.join(_prefixed_flags(zones, "pulocationid", "pu_"), "pulocationid")
              .join(_prefixed_flags(zones, "dolocationid", "do_"), "dolocationid"))
     trip_type, name = airport_labels()
-    g = named.groupBy(trip_type.alias("trip_type"), name.alias("airport_name")).agg(*_rollup_cells())
+    g = named.groupBy(trip_type.alias("trip_type"), name.alias("airport_name")).agg(*_summed_again())
     return g.select(
         "trip_type", "airport_name",
-        F.col("n").cast("bigint").alias("trip_count"),
+        F.col("trips").cast("bigint").alias("trip_count"),
         from_cents(rounded_cents(F.col("s_amt"), F.col("c_amt"))).alias("avg_fare"),
         from_cents(rounded_cents(F.col("s_dist"), F.col("c_dist"))).alias("avg_distance_miles"),
         (rounded_cents(F.col("s_dur") * 100, F.col("c_dur")).cast("double") / 100.0).alias("avg_duration_min"),
         from_cents(rounded_cents(F.col("s_tip"), F.col("c_tip"))).alias("avg_tip"),
         from_cents(rounded_cents(F.col("s_cctip"), F.col("c_cctip"))).alias("avg_credit_card_tip"),
         from_cents(F.col("s_amt")).alias("total_revenue"),
-        _share("n").alias("pct_of_all_trips"),
+        _share("trips").alias("pct_of_all_trips"),
     ).transform(lambda d: _sorted(d, "trip_type", "airport_name"))
 
 
@@ -457,17 +445,12 @@ def airport_summary(fact: DataFrame, zones: DataFrame) -> DataFrame:
 def fare_bins(fact: DataFrame) -> DataFrame:
     """Trips and revenue over five charged-total bands (negative and NULL
     totals are left out)."""
-    kept = fact.where(F.col(AMT) >= 0)
-    per_mile = F.when(F.col(DIST) > 0, F.col(AMT) / F.col(DIST))
-    g = kept.groupBy(fare_band_label(AMT).alias("fare_bin"), fare_band_order(AMT).alias("fare_bin_order")).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        sum_cents(AMT).alias("rev_c"),
-        mean_cents(AMT).alias("fare_c"),
-        mean_cents(DIST).alias("dist_c"),
-        mean_hundredths(DUR).alias("dur_h"),
-        mean_cents(TIP).alias("tip_c"),
-        F.round(F.avg(per_mile), 2).cast("double").alias("avg_fare_per_mile"),
-    )
+    bands = partial_sums(fact, "fare_bin_order").where(F.col("fare_bin_order").isNotNull())
+    g = _with_means(bands).withColumns({
+        "trip_count": F.col("trips"),
+        "fare_bin": F.element_at(F.array(*[F.lit(b) for b in FARE_BAND_LABELS]), F.col("fare_bin_order")),
+        "avg_fare_per_mile": F.round(F.col("s_mile") / F.col("c_mile"), 2).cast("double"),
+    })
     return g.select(
         "fare_bin", "fare_bin_order",
         F.col("trip_count").cast("bigint"),
@@ -492,12 +475,12 @@ def zone_hour_heatmap(fact: DataFrame, zones: DataFrame, dates: DataFrame,
     Per-zone windows pool every observed cell of the zone name (boroughs
     included); cells without trips do not exist and count nowhere.
     """
-    counts = fact.groupBy("pulocationid", "trip_date", "pickup_hour").agg(F.count(F.lit(1)).alias("n"))
+    counts = partial_sums(fact, "pulocationid", "trip_date", "pickup_hour")
     d = dates.select(F.col("date_id").alias("trip_date"), "is_weekend")
     z = zones.select(F.col("location_id").alias("pulocationid"), F.col("zone_name").alias("pickup_zone"), "borough")
     cells = (counts.join(d, "trip_date").join(z, "pulocationid")
              .groupBy("pickup_zone", "borough", "pickup_hour", "is_weekend")
-             .agg(F.sum("n").alias("trip_count")))
+             .agg(F.sum("trips").alias("trip_count")))
     zw = Window.partitionBy("pickup_zone")
     busy = (cells.withColumn("zone_total_trips", F.sum("trip_count").over(zw))
             .where(F.col("zone_total_trips") >= min_zone_trips))

@@ -77,23 +77,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
 
 
+def stored_parts(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """The numbers N of the ``key=N`` folders in ``folder`` that were written to the end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    top = path(folder)
+    files = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(top):
+        return []
+    found = [s.getPath() for s in files.listStatus(top) if s.getPath().getName().startswith(f"{key}=")]
+    return sorted(int(p.getName().partition("=")[2]) for p in found if files.exists(path(p, "_SUCCESS")))
+
+
 class Warehouse:
     """A folder of Parquet tables written by the jobs.
 
+    With a ``version`` such as ``refresh=3`` each table is kept in a part of that
+    name, so a failed write leaves the other versions as they were.
+
     ``write`` overwrites one table and returns it read back, so callers
     continue from the stored copy rather than recomputing its lineage.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.version = version
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
         return cls(spark, scratch_path(spark, name))
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return f"{self.root}/{table}/{self.version}".rstrip("/")
 
     def write(self, df: DataFrame, table: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> DataFrame:

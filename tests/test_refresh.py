@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.jobs.refresh import RefreshPaths, hourly_refresh
+from farebox.jobs.refresh import RefreshPaths, current_table, hourly_refresh
 from farebox.schemas import FACT_COLUMNS
 from tests.test_streaming import trip, write_object
 
@@ -42,7 +42,7 @@ def test_refresh_loads_increments_and_skips_idle_polls(spark, paths):
     assert hourly_refresh(spark, paths, zones(spark)) == (1, True)
     rows = sorted((r.trip_id, r.tpep_pickup_datetime) for r in fact(spark, paths).collect())
     assert rows == [(1, "2024-01-01 10:00:00"), (2, "2024-01-01 12:00:00"), (3, "bad"), (4, "2024-01-02 08:00:00")]
-    daily = spark.read.parquet(os.path.join(paths.warehouse_dir, "mart_daily_summary"))
+    daily = current_table(spark, paths, "mart_daily_summary")
     assert {(r.trip_date.isoformat(), r.total_trips) for r in daily.collect()} == {("2024-01-01", 2), ("2024-01-02", 1)}
 
 
