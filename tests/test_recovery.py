@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from farebox.functions.timeparts import parse_trip_time
 from farebox.jobs import incremental, pipeline
+from farebox.operators import ids
 from farebox.plans import quality, zones
 from farebox.schemas import FACT_COLUMNS
-from farebox.session import Warehouse
+from farebox.session import Warehouse, path_exists, scratch_path
 from farebox.streaming import ingest
 from tests.test_streaming import trip, write_object
 
@@ -48,6 +49,16 @@ def test_a_table_whose_overwrite_failed_does_not_exist(spark):
     assert not wh.exists("numbers")
 
 
+def test_numbering_leaves_no_copy_behind(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(ids, "scratch_path", lambda spark, name: made.append(scratch_path(spark, name)) or made[-1])
+    wh = Warehouse.fresh(spark, "numbers")
+    with ids.temporary_copies(spark):
+        stored = wh.write(ids.number_rows(spark.range(5), ["id"]), "numbers")
+    assert len(made) == 1 and not path_exists(spark, made[0])
+    assert sorted(tuple(r) for r in stored.select("id", "row_id").collect()) == [(i, i + 1) for i in range(5)]
+
+
 def test_trip_time_followed_by_a_line_break_is_no_time(spark):
     rows = spark.createDataFrame([("2024-01-01 10:00:00\n",), ("2024-01-01 10:00:00",)], "t string")
     assert [r[0] is None for r in rows.select(parse_trip_time("t")).collect()] == [True, False]

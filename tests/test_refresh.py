@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.jobs.refresh import RefreshPaths, current_table, hourly_refresh
+from farebox.jobs.refresh import MARTS, RefreshPaths, current_table, hourly_refresh, mart_totals
+from farebox.jobs.pipeline import build_marts
 from farebox.schemas import FACT_COLUMNS
 from tests.test_streaming import trip, write_object
 
@@ -46,6 +47,23 @@ def test_refresh_loads_increments_and_skips_idle_polls(spark, paths):
     assert {(r.trip_date.isoformat(), r.total_trips) for r in daily.collect()} == {("2024-01-01", 2), ("2024-01-02", 1)}
 
 
+def test_marts_kept_from_sums_equal_marts_of_the_whole_fact(spark, paths):
+    write_object(spark, paths.landing_dir, "yellow_a.parquet",
+                 [trip("2024-01-01 10:00:00"), trip("bad"), trip("2024-01-01 12:00:00")])
+    hourly_refresh(spark, paths, zones(spark))
+    # The same day, zones and hour again, so the sums of both loads meet in one cell.
+    write_object(spark, paths.landing_dir, "yellow_b.parquet",
+                 [trip("2024-01-01 12:30:00"), trip("2024-01-01 09:00:00"), trip("2024-02-02 08:00:00")])
+    hourly_refresh(spark, paths, zones(spark))
+    whole = fact(spark, paths)
+    dims = {n: current_table(spark, paths, n) for n in ("build_dim_date", "build_dim_zone", "build_dim_payment")}
+    for name, expected in build_marts(whole, whole, dims).items():
+        assert sorted(map(str, current_table(spark, paths, name).collect())) == sorted(map(str, expected.collect())), name
+    totals = mart_totals(spark, paths).collect()
+    assert len(totals) == 2 * len(MARTS)
+    assert sorted(r.trips for r in totals if r.table_name == "mart_monthly_trends") == [3, 5]
+
+
 def test_failed_refresh_is_finished_by_the_next_poll(spark, paths):
     write_object(spark, paths.landing_dir, "yellow_a.parquet", [trip("2024-01-01 10:00:00")])
     broken = spark.createDataFrame([(7, "B")], "location_id int, borough string")
