@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.llm import extract, lm_score, mixing, packing, quality, secret_scan, simhash, warc
 from farebox.session import read_table
@@ -16,8 +17,9 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's pieces in training sequences of up to 1024 tokens."""
-    return packing.pack(read_table(spark, tables_dir, "documents"), vocabulary_path())
+    """Every document's pieces in training sequences of up to 1024 tokens, with a checksum of each piece's ids."""
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), vocabulary_path())
+    return pieces.select(*[F.crc32("ids").alias("ids_crc32") if c == "ids" else c for c in pieces.columns])
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from zlib import crc32
 
 import pandas as pd
 from pyspark import TaskContext
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from farebox.llm.rows import field, send_library
 from farebox.llm.tokens import byte_bpe
 
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, sequence_tokens long")
 ID_BYTES = 4
 
@@ -68,7 +67,7 @@ class Packer:
         total, offset = sum(len(p[3]) for p in pieces) // ID_BYTES, 0
         for doc, tokens, start, ids in pieces:
             n = len(ids) // ID_BYTES
-            self.rows.append((doc, start, n, crc32(ids), tokens, self.next_id, offset, total))
+            self.rows.append((doc, start, n, ids, tokens, self.next_id, offset, total))
             offset += n
         self.next_id += 1
 
@@ -130,8 +129,10 @@ def cut(piece: tuple, room: int) -> tuple[list[tuple], list[tuple]]:
 
 
 def pack(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0, block: int = 512) -> DataFrame:
-    """One row for each piece of a document in a sequence.
+    """One row for each piece of a document in a sequence, with its token ids.
 
+    ``ids`` holds them as little-endian 32-bit integers, ``length`` of them; a
+    sequence is its pieces' ids joined in the order of ``offset``.
     ``vocabulary``: a byte-level BPE rank file. Every document ends with
     ``end_id``. ``block``: documents whose remainders are packed together."""
     send_library(docs.sparkSession)
