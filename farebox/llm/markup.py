@@ -6,9 +6,11 @@ import re
 from html import unescape
 from typing import NamedTuple
 
-#: Elements whose content is never text of the page.
-SILENT = "script|style|noscript|template|svg|iframe|title|select|textarea|button"
-TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({SILENT})\b.*?(?:</\1\s*>|\Z)
+#: Elements whose content is never text of the page; those of the second kind run to the page's end when unclosed.
+SILENT = {"noscript", "template", "svg", "iframe", "select", "button"}
+RAW = {"script", "style", "textarea", "title"}
+CLOSING = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.IGNORECASE) for name in SILENT | RAW}
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(/?)([a-z][\w:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][\w:-]*)([^>]*)>|<[!?/][^>]*>""",
                    re.DOTALL | re.IGNORECASE | re.VERBOSE)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
@@ -34,6 +36,7 @@ def blocks(html: str) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     linked = at = links = 0
+    unclosed: set[str] = set()  # silent elements without a closing tag in the rest of the page
 
     def close_block() -> None:
         nonlocal linked
@@ -46,13 +49,22 @@ def blocks(html: str) -> list[Block]:
         close_block()
         del stack[depth:]
 
-    for m in TOKEN.finditer(html):
+    while m := TOKEN.search(html, at):
         if m.start() > at:
             parts.append(html[at:m.start()])
             linked += (m.start() - at) * (links > 0)
         at = m.end()
-        name = (m[3] or m[6] or "").lower()
-        ending, attributes = m[2] or m[5], m[4] or m[7] or ""
+        name = (m[2] or m[5] or "").lower()
+        ending, attributes = m[1] or m[4], m[3] or m[6] or ""
+        if name in CLOSING:
+            if not ending and name not in unclosed and not (name == "svg" and attributes.endswith("/")):
+                if end := CLOSING[name].search(html, at):
+                    at = end.end()
+                elif name in RAW:
+                    at = len(html)
+                else:
+                    unclosed.add(name)
+            continue
         if name == "br":
             parts.append(" ")
         if name in INLINE or not name:

@@ -58,6 +58,17 @@ def test_blocks_of_broken_markup():
     assert [b.text for b in markup.blocks(page)] == ["One & two three", "four", "x", "y", "end"]
 
 
+@pytest.mark.parametrize("tag", ["<svg-icon name='a'></svg-icon>", "<svg class='a'/>", "<svg viewBox='0 0 1 1' />", "<button>",
+                                 "<button-group></button-group>", "<title-bar></title-bar>", "<select-box>", "<template>"])
+def test_text_after_tags_like_silent_ones_is_kept(tag):
+    found = markup.blocks(f"<body><p>before</p>{tag}<p>after</p><svg><text>drawn</text></svg><p>end</p>")
+    assert [b.text for b in found] == ["before", "after", "end"]
+
+
+def test_unclosed_scripts_run_to_the_end():
+    assert [b.text for b in markup.blocks("<p>one</p><STYLE >p {}</style\n><p>two</p><script>var a = '<p>no</p>'")] == ["one", "two"]
+
+
 def test_labeller_learns_to_tell_main_text_on_unseen_layouts(spark):
     rows = [(k, f"<p>Sentence {k} of some length. Another one, number {k}.</p>") for k in range(50)] + [(99, None)]
     pages = spark.createDataFrame(rows, "page_id long, html string")
