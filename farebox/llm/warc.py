@@ -4,7 +4,8 @@ Every record is a gzip member of its own. A page whose payload occurred before
 becomes a revisit that names the page holding it. The reader checks each
 record's header, length and digest; after a failed check it searches for the
 next member or version line that reads well, goes on there, and reports the
-bytes between as a gap.
+bytes between as a gap. It takes records of any writer and kind; ``page_id`` and
+``refers_to`` are null where a record's id names no page.
 
 Null and empty payloads are records of no bytes. Pages with a null id are always
 responses. Of rows that repeat an id and payload each is a record; the smallest
@@ -35,7 +36,7 @@ VERSION = b"WARC/1.1\r\n"
 MEMBER = b"\x1f\x8b\x08"
 START = re.compile(rb"\x1f\x8b\x08[\x00-\x1f]|WARC/1\.[01]\r\n")
 READ_BYTES = 1 << 20
-RECORD = [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+RECORD = [("record_id", pa.string()), ("refers_to_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
           ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
 
 
@@ -72,6 +73,29 @@ class Damaged(ValueError):
     """A record fails a check."""
 
 
+def page_of(record_id: str | None) -> int | None:
+    """The page that a record's id names, if it does."""
+    found = re.fullmatch(r"<urn:page:(-?\d{1,19})>", record_id or "")
+    return int(found[1]) if found else None
+
+
+def payload_of(head: dict[str, str], body: bytes) -> bytes | None:
+    """What a payload digest covers: the body after any HTTP header; None where writers differ."""
+    if not head.get("content-type", "").lower().startswith("application/http"):
+        return None if "warc-segment-number" in head else body
+    http, _, payload = body.partition(b"\r\n\r\n")
+    return None if b"transfer-encoding" in http.lower() or "warc-segment-number" in head else payload
+
+
+def agrees(labelled: str | None, data: bytes | None) -> bool:
+    """Whether ``data`` has this digest (``algorithm:value``, in base 32 or 16); true if that can't be told."""
+    name, _, value = (labelled or "").partition(":")
+    if data is None or name.lower() not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    made = hashlib.new(name.lower(), data).digest()
+    return value.upper().rstrip("=") in (b32encode(made).decode().rstrip("="), made.hex().upper())
+
+
 def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
     """The record that starts at ``at`` and the offset after it; raises Damaged."""
     if not data.startswith((b"WARC/1.0\r\n", b"WARC/1.1\r\n"), at):
@@ -80,22 +104,23 @@ def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
     if end < 0:
         raise Damaged("the header has no end")
     try:
-        head = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
-        size, full = int(head["Content-Length"]), int(head["X-Payload-Length"])
-        ids = [re.fullmatch(r"<urn:page:(-?\d*)>", head[k])[1] if k in head else ""
-               for k in ("WARC-Record-ID", "WARC-Refers-To")]
-        kind, sha1 = head["WARC-Type"], head["WARC-Payload-Digest"].removeprefix("sha1:")
-    except (ValueError, KeyError, TypeError) as error:
+        lines = re.sub(r"\r\n[ \t]+", " ", data[at:end].decode()).split("\r\n")[1:]
+        head = {k.strip().lower(): v.strip() for k, v in (line.split(":", 1) for line in lines)}
+        size, record_id, kind = int(head["content-length"]), head["warc-record-id"], head["warc-type"]
+        full = int(head.get("x-payload-length", size))
+    except (ValueError, KeyError) as error:
         raise Damaged("the header can't be read") from error
     body = data[end + 4:end + 4 + size]
     after = end + 4 + size + 4
     if size < 0 or data[after - 4:after] != b"\r\n\r\n":
         raise Damaged("the length is wrong")
-    if kind == "response" and digest(body) != sha1:
+    sha1 = head.get("warc-payload-digest")
+    if not agrees(head.get("warc-block-digest"), body) or kind != "revisit" and not agrees(sha1, payload_of(head, body)):
         raise Damaged("the digest is wrong")
-    page_id, refers_to = (int(i) if i else None for i in ids)
-    return {"page_id": page_id, "url": head.get("WARC-Target-URI"), "record_type": kind, "refers_to": refers_to,
-            "payload_bytes": full, "payload_digest": sha1, "payload": body}, after
+    refers = head.get("warc-refers-to")
+    return {"record_id": record_id, "refers_to_id": refers, "page_id": page_of(record_id), "url": head.get("warc-target-uri"),
+            "record_type": kind, "refers_to": page_of(refers), "payload_bytes": full,
+            "payload_digest": sha1 and sha1.removeprefix("sha1:"), "payload": body}, after
 
 
 def read_records(stream) -> Iterator[tuple[dict | None, int, int]]:

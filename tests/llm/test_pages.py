@@ -27,6 +27,25 @@ def test_reader_recovers_after_damage(packed):
     assert sum(r is not None for r, _, _ in found) == 12 and (None, at, at + 4) in found
 
 
+@pytest.mark.parametrize("packed", [warc.member, lambda record: record])
+def test_records_of_other_writers_are_read(packed):
+    # Made-up records in the standard's form; one is damaged on purpose.
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>text</p>"
+    bodies = {"warcinfo": b"software: x\r\n", "request": b"GET / HTTP/1.1\r\n\r\n", "response": http, "metadata": b"", "resource": b"?"}
+    parts = []
+    for k, (kind, body) in enumerate(bodies.items()):
+        digest = {"response": f"WARC-Payload-Digest: sha1:{warc.digest(b'<p>text</p>')}\r\n",
+                  "resource": f"WARC-Block-Digest: sha1:{warc.digest(b'!')}\r\n"}.get(kind, "")
+        http_type = "application/http; msgtype=" + kind if kind in ("request", "response") else "text/plain"
+        head = (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Date: 2024-01-01T00:00:00Z\r\nwarc-record-id:<urn:uuid:{k}>\r\n"
+                f"{digest}Content-Type: {http_type}\r\nContent-Length: {len(body)}\r\n\r\n")
+        parts.append(packed(head.encode() + body + b"\r\n\r\n"))
+    found = list(warc.read_records(io.BytesIO(b"".join(parts))))
+    assert [(r["record_id"], r["record_type"], r["payload"], r["payload_bytes"]) for r, _, _ in found if r] == [
+        (f"<urn:uuid:{k}>", kind, body, len(body)) for k, (kind, body) in enumerate(bodies.items()) if kind != "resource"]
+    assert found[-1][0] is None and len(found) == 5
+
+
 def test_archives_keep_pages_and_name_repeats(spark):
     rows = [(3, "u3", "same"), (1, "u1", "same"), (2, None, None), (4, "u4", ""), (5, "u5", "é\n" * 9)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
