@@ -29,10 +29,14 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED = 8
+MAX_NAME = 81
+JUDGED = 1_000  # a literal's first characters tell how random it looks
 
-#: One assignment: a dotted or quoted name, a sign, and a quoted string or a bare word.
+#: One assignment: a dotted or quoted name, a sign, and a quoted string or the start of a bare
+#: word, which may hold or begin an assignment itself (``log: db_pwd=...``).
 PAIR = re.compile(r"""(?<![\w.-])["']?([A-Za-z_][\w.-]{0,80})["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
-                  r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]<>]+))""", re.ASCII)
+                  r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|(?=[^\s"',;(){}\[\]<>]))""", re.ASCII)
+BARE = re.compile(r"""[^\s"',;(){}\[\]<>]+""", re.ASCII)
 NAME = re.compile(r"[A-Za-z_][\w.]*\Z", re.ASCII)
 #: What a sensitive name's parts weigh; a literal needs a score of 1.
 WEIGHTS = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8,
@@ -59,18 +63,28 @@ def assigned_literals(text: str) -> Iterator[tuple[int, int]]:
     """Spans of literals whose value ends up in a sensitive name."""
     held: dict[str, tuple[int, int]] = {}  # the literal that a name holds at this point
     found = set()
+    end = covered = 0  # where the last bare word and the last one found end
     for m in PAIR.finditer(text):
-        name, quoted = m[1], m[2] is not None or m[3] is not None
-        at = next(k for k in (2, 3, 4) if m[k] is not None)
-        span = m.span(at)
-        if not quoted and NAME.match(m[4]) and m[4] in held:
-            span = held[m[4]]
+        name, at = m[1], next((k for k in (2, 3) if m[k] is not None), None)
+        if at is None:
+            if m.end() >= end:
+                end = BARE.match(text, m.end()).end()
+            if end <= covered:
+                continue  # inside a word that is a secret as a whole
+            span = m.end(), end
+            if end - m.end() <= MAX_NAME and NAME.match(word := text[m.end():end]) and word in held:
+                span = held[word]
+        else:
+            span = m.span(at)
         held[name] = span
-        value = text[span[0]:span[1]]
-        if len(value) >= MIN_ASSIGNED and " " not in value and not PLACEHOLDERS.match(value):
-            score = name_score(name)
-            if score and score + randomness(value) >= 1.2:
-                found.add(span)
+        score = name_score(name)
+        if not score or span[1] - span[0] < MIN_ASSIGNED:
+            continue
+        value = text[span[0]:min(span[1], span[0] + JUDGED)]
+        # A passphrase has spaces, but so has prose beside a name that only hints at a secret.
+        if (" " not in value or score >= 1) and not PLACEHOLDERS.match(value) and score + randomness(value) >= 1.2:
+            found.add(span)
+            covered = max(covered, span[1] if at is None else 0)
     yield from sorted(found)
 
 
