@@ -5,8 +5,10 @@ day's weight halves every week, and of the target's weekday, where it halves
 every second week. Days without trips count as 0. Both are grouped sums over
 the daily series, so every day has its say and every zone gets a forecast.
 
-The forecast day follows the day by which 99.9% of all trips had begun, so a
-handful of stray far-future pickups cannot move it years ahead.
+The forecast day follows the last day in regular service: one with trips on most
+days of the week up to it, and not hardly any beside that week's busiest day.
+Stray future pickups cannot move it ahead, and the length of the history has no
+part in it.
 """
 
 from __future__ import annotations
@@ -18,14 +20,21 @@ from pyspark.sql import functions as F
 
 DAY_DECAY = 0.5 ** (1 / 7)
 WEEK_DECAY = 0.5 ** (1 / 2)
-TRIPS_BEGUN = 0.999
+SERVICE_DAYS = 4
+SERVICE_SHARE = 0.01
 
 
 def anchor_date(daily: DataFrame) -> dt.date | None:
-    """The day by which nearly all trips had begun; None without dated trips."""
-    day = F.expr(f"percentile(unix_date(trip_date), {TRIPS_BEGUN}, trips)")
-    found = daily.where(F.col("trip_date").isNotNull()).agg(F.date_from_unix_date(F.ceil(day).cast("int"))).first()
-    return found[0]
+    """The last day in regular service; None without dated trips.
+
+    Where no day has enough days with trips before it, the last of those with most counts."""
+    days = daily.where("trip_date IS NOT NULL AND trips > 0").groupBy("trip_date").agg(F.sum("trips").alias("trips"))
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(6))).alias("ahead")
+    weeks = days.select("trip_date", "trips", ahead).groupBy(F.date_add("trip_date", F.col("ahead")).alias("day")).agg(
+        F.count("*").alias("days"), F.max("trips").alias("busiest"),
+        F.sum(F.when(F.col("ahead") == 0, F.col("trips"))).alias("trips"))
+    served = weeks.where(F.col("trips") >= SERVICE_SHARE * F.col("busiest"))
+    return served.agg(F.max(F.struct(F.least("days", F.lit(SERVICE_DAYS)), "day"))["day"]).first()[0]
 
 
 def _total_weight(decay: float, steps: int) -> float:

@@ -97,6 +97,14 @@ def test_distinct_routes_tell_a_missing_pickup_from_a_missing_dropoff(spark):
     assert approx_distinct_routes_monthly(rows).first()["routes_est"] == 3
 
 
+def test_the_forecast_day_does_not_depend_on_the_length_of_history(spark):
+    last = dt.date(2024, 6, 30)
+    strays = [(1, last + dt.timedelta(days=d), 1) for d in (2, 40, 41, 3000)]
+    for days in (30, 730, 5500):
+        rows = [(1, last - dt.timedelta(days=d), 500) for d in range(days) if d != 1]
+        assert forecast.anchor_date(_daily(spark, rows + strays)) == last
+
+
 def test_forecast_beats_flat_zero_on_held_out_days(spark, mid_dir):
     """Squared error over a week of held-out days, each forecast from the days before it."""
     daily = reports.daily_zone_demand(trips(spark, mid_dir)).cache()
