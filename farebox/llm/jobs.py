@@ -52,7 +52,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's cross-entropy difference between good and all documents."""
-    return lm_score.score(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return lm_score.score(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"),
+                          vocabulary_path())
 
 
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

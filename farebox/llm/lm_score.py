@@ -1,14 +1,15 @@
 """Scoring documents by the cross-entropy difference of two n-gram models.
 
-The target model counts the 4-grams of documents labelled good, the background
-model those of all documents. Both use one vocabulary of 64 symbols (letters
-without case, digits, white space, marks, and classes of bytes beyond ASCII) and
-the same smoothing, so a token's two losses differ by its use alone. A
-document's score is its mean difference: lower is closer to the target.
-
-Counts cover every document. There are at most 64**4 different 4-grams, which
-bounds the model that is sent to the executors. Null and empty texts have no
-tokens and null scores; without labelled documents both models are the same.
+The target model counts pairs of BPE ids in documents labelled good, the
+background model those of all documents. Both are smoothed alike by how often
+an id occurs at all, so a token's two losses differ by its use alone. A
+document's score is its mean difference: lower is closer to the target. Its own
+pairs are taken out of both models first, so a label alone doesn't improve it.
+
+Every pair of every document counts. The common ones, at most ``COMMON``, are
+looked up where the documents are read; all others are joined to their counts.
+Null and empty texts have no tokens and null scores; without labelled documents
+both models are the same.
 """
 
 from __future__ import annotations
@@ -17,127 +18,127 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.components import stored
 from farebox.llm.rows import field, send_library
+from farebox.llm.tokens import ByteBpe, byte_bpe
 
-ORDER, BITS = 4, 6
-CODES = 1 << ORDER * BITS
-CHUNK_BYTES = 4 << 20
-
-
-def _symbols() -> np.ndarray:
-    table = np.full(256, 32, np.uint8)  # other marks and control characters
-    table[list(b"#*$%&|<>")] = 33
-    table[list(b" \t\n\r\v\f")] = 27
-    table[list(b"0123456789")] = 26
-    for k, mark in enumerate(b".,!?"):
-        table[mark] = 28 + k
-    for k in range(26):
-        table[[65 + k, 97 + k]] = k
-    table[0xC0:] = 34
-    table[0x80:0xC0] = 35 + np.arange(64) % 29
-    return table
-
-
-SYMBOLS = _symbols()
-START = b" " * (ORDER - 1)
-
-
-def codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The 4-gram that ends at each byte of each text, and where each text's end."""
-    joined = SYMBOLS[np.frombuffer(START + START.join(texts), np.uint8)].astype(np.int32)
-    grams = joined[ORDER - 1:].copy()
-    for back in range(1, ORDER):
-        grams |= joined[ORDER - 1 - back:-back] << BITS * back
-    sizes = np.array([len(t) for t in texts])
-    ends = np.cumsum(sizes)
-    at = np.arange(ends[-1]) + np.repeat(np.arange(len(texts)) * len(START), sizes)
-    return grams[at], ends
-
-
-def chunks(texts: pd.Series) -> Iterator[list[bytes]]:
-    """A batch's texts as UTF-8, a few megabytes at a time."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text.encode())
-        size += len(part[-1])
-        if size >= CHUNK_BYTES:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
-def count_grams(docs: DataFrame) -> DataFrame:
-    """(code, n, n_target) over all documents; ``target`` marks those of the target model."""
+COMMON = 1 << 20
+CHUNK_TOKENS = 4 << 20
+PRIOR = 5.0
+#: Of a pair: how often it occurs, the share of its second id in all tokens, and how often its first id leads a pair.
+MODEL = ("n", "share", "before")
+
+
+def pairs_of(bpe: ByteBpe, text: str) -> np.ndarray:
+    """Each token's id with the id before it in the upper half; the first follows id 0."""
+    ids = np.frombuffer(bpe.ids(text), "<u4").astype(np.int64)
+    return np.r_[0, ids[:-1]] << 32 | ids if len(ids) else ids
+
+
+def loss(log, n, share, before, own, own_before):
+    """Loss in nats of a pair's second id, without the document's own pairs; for arrays and for columns."""
+    return -log((n - own + PRIOR * share) / (before - own_before + PRIOR))
+
+
+def count_pairs(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """(pair, n, n_target) over all documents; ``good`` is 1 for those of the target model."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = {False: np.zeros(CODES, np.uint32), True: np.zeros(CODES, np.uint32)}
-        held = {False: [], True: []}
+        bpe = byte_bpe(vocabulary)
 
-        def add(kind: bool) -> None:
-            if held[kind]:
-                grams, n = np.unique(np.concatenate(held[kind]), return_counts=True)
-                totals[kind][grams] += n.astype(np.uint32)
-                held[kind] = []
+        def counted(held: list[np.ndarray], good: int) -> pd.DataFrame:
+            pairs, n = np.unique(np.concatenate(held), return_counts=True)
+            return pd.DataFrame({"pair": pairs, "n": n, "n_target": n * good})
 
         for batch in batches:
-            for kind, part in batch.groupby("target"):
-                for texts in chunks(part["text"]):
-                    held[kind].append(codes(texts)[0])
-                    add(kind)
-        found = np.flatnonzero(totals[False] | totals[True])
-        yield pd.DataFrame({"code": found.astype(np.int32), "n": (totals[False] + totals[True].astype(np.int64))[found],
-                            "n_target": totals[True][found].astype(np.int64)})
-
-    return (docs.mapInPandas(run, "code int, n long, n_target long")
-            .groupBy("code").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
-
-
-def losses(code: np.ndarray, n: np.ndarray, prior: float = 5.0) -> np.ndarray:
-    """Loss in nats of each 4-gram's last symbol; each order is smoothed by the next lower one."""
-    p = np.full(1 << BITS, 1 / (1 << BITS))
-    for order in range(1, ORDER + 1):
-        size = 1 << order * BITS
-        grams = np.bincount(code & (size - 1), n, size)
-        before = grams.reshape(-1, 1 << BITS).sum(axis=1)
-        lower = np.tile(p, size // len(p))
-        p = (grams + prior * lower) / (np.repeat(before, 1 << BITS) + prior)
-    return -np.log(p[code]).astype(np.float32)
-
-
-def score(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+            for good, texts in batch.groupby("good")["text"]:
+                held, size = [], 0
+                for text in texts:
+                    held.append(pairs_of(bpe, text))
+                    size += len(held[-1])
+                    if size >= CHUNK_TOKENS:
+                        yield counted(held, good)
+                        held, size = [], 0
+                if held:
+                    yield counted(held, good)
+
+    return (docs.mapInPandas(run, "pair long, n long, n_target long")
+            .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
+
+
+def with_shares(counts: DataFrame) -> DataFrame:
+    """``counts`` with the columns of MODEL for both models. There are as many first and second ids as the vocabulary has."""
+    first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)
+    sums = [F.sum("n"), F.sum("n_target")]
+    before = counts.groupBy(first.alias("first")).agg(*[s.alias(c) for s, c in zip(sums, ("before", "before_target"))])
+    after = counts.groupBy(second.alias("second")).agg(*[s.alias(c) for s, c in zip(sums, ("after", "after_target"))])
+    size, *totals = after.agg(F.count("*"), F.sum("after"), F.sum("after_target")).first()
+    shares = [((F.col(c) + 1) / F.lit(float((total or 0) + size))).alias(s) for c, s, total in
+              zip(("after", "after_target"), ("share", "share_target"), totals)] if size else [
+                  F.lit(1.0).alias("share"), F.lit(1.0).alias("share_target")]
+    return (counts.withColumns({"first": first, "second": second}).join(F.broadcast(before), "first")
+            .join(F.broadcast(after.select("second", *shares)), "second").drop("first", "second"))
+
+
+def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, n_tokens, target_loss, background_loss, score): mean losses per token.
 
-    ``labels`` (doc_id, quality, toxic) names the good documents."""
+    ``labels`` (doc_id, quality, toxic) names the good documents; ``vocabulary``
+    is a byte-level BPE rank file."""
     send_library(spark)
-    texts = docs.select(field("doc_id").alias("doc_id"),
-                        F.coalesce(field("text").cast("string"), F.lit("")).alias("text"))
     good = (labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
             .withColumn("good", F.lit(1)).hint("merge"))  # labels grow with the documents
-    counted = count_grams(texts.join(good, "doc_id", "left").select("text", F.col("good").isNotNull().alias("target")))
-    model = counted.toArrow()
-    code, n, target = (model[c].to_numpy() for c in ("code", "n", "n_target"))
-    both = spark.sparkContext.broadcast((code, losses(code, n), losses(code, target if target.any() else n)))
+    texts = docs.select(field("doc_id").alias("doc_id"), F.coalesce(field("text").cast("string"), F.lit("")).alias("text"))
+    texts = texts.join(good, "doc_id", "left").fillna(0, ["good"])
+    counts = stored(spark, count_pairs(texts.select("text", "good"), vocabulary), "pairs")
+    total, labelled = counts.agg(F.sum("n"), F.sum("n_target")).first()
+    if not labelled:
+        counts, texts = counts.withColumn("n_target", F.col("n")), texts.withColumn("good", F.lit(1))
+    model = with_shares(counts)
+    common = F.col("n") * COMMON > (total or 0)
+    known = model.where(common).toPandas().sort_values("pair")
+    shared = spark.sparkContext.broadcast({c: known[c].to_numpy() for c in known})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        code, background, target = both.value
-        place = np.zeros(CODES, np.int32)
-        place[code] = np.arange(len(code), dtype=np.int32)
+        """A row for each document, with its sums over common pairs, and one for each other pair in it."""
+        bpe, known, row = byte_bpe(vocabulary), shared.value, TaskContext.get().partitionId() << 36
         for batch in batches:
-            size, sums = [], []
-            for part in chunks(batch["text"]):
-                grams, ends = codes(part)
-                at = place[grams]
-                upto = [np.r_[0.0, np.cumsum(m[at], dtype=np.float64)][np.r_[0, ends]] for m in (target, background)]
-                sums.append(np.diff(upto, axis=1))
-                size.append(np.diff(np.r_[0, ends]))
-            size, sums = np.concatenate(size), np.concatenate(sums, axis=1)
-            mean = np.divide(sums, size, out=np.full_like(sums, np.nan), where=size > 0)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": size, "target_loss": mean[0],
-                                "background_loss": mean[1], "score": mean[0] - mean[1]})
+            heads, others = [], []
+            for text, good in zip(batch["text"], batch["good"]):
+                pairs, own = np.unique(pairs_of(bpe, text), return_counts=True)
+                starts = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
+                own_before = np.repeat(np.add.reduceat(own, starts), np.diff(np.r_[starts, len(pairs)])) if len(own) else own
+                at = np.searchsorted(known["pair"], pairs)
+                here = np.zeros(len(pairs), bool)
+                inside = at < len(known["pair"])
+                here[inside] = known["pair"][at[inside]] == pairs[inside]
+                at, k, b = at[here], own[here], own_before[here]
+                sums = [float(k @ loss(np.log, *(known[c + end][at] for c in MODEL), k * part, b * part))
+                        for end, part in (("_target", good), ("", 1))]
+                heads.append((row, int(own.sum()), *sums, -1 - row, 0, 0, good))  # no pair is negative
+                others.append(np.c_[np.full((~here).sum(), row), pairs[~here], own[~here], own_before[~here],
+                                    np.full((~here).sum(), good)])
+                row += 1
+            names = ["row", "n_tokens", "target", "background", "pair", "own", "own_before", "good"]
+            yield pd.DataFrame(heads, columns=names).assign(doc_id=batch["doc_id"].array)
+            rest = pd.DataFrame(np.concatenate(others), columns=["row", "pair", "own", "own_before", "good"])
+            yield rest.assign(n_tokens=0, target=0.0, background=0.0, doc_id=pd.Series([None] * len(rest), dtype=object))
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    out = texts.mapInPandas(run, f"doc_id {id_type}, n_tokens long, target_loss double, background_loss double, score double")
-    return out.withColumns({c: F.when(F.col("n_tokens") > 0, F.col(c)) for c in ("target_loss", "background_loss", "score")})
+    rows = texts.mapInPandas(run, f"row long, doc_id {id_type}, n_tokens long, target double, background double, "
+                                  "pair long, own long, own_before long, good long")
+    joined = rows.join(model.where(~common), "pair", "left")
+
+    def summed(base: str, end: str, part: Column) -> Column:
+        of_pair = F.col("own") * loss(F.log, *(F.col(c + end) for c in MODEL), F.col("own") * part, F.col("own_before") * part)
+        return F.sum(F.when(F.col("pair") < 0, F.col(base)).otherwise(of_pair)) / F.max("size")
+
+    sums = joined.withColumn("size", F.when(F.col("n_tokens") > 0, F.col("n_tokens"))).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
+        summed("target", "_target", F.col("good")).alias("target_loss"),
+        summed("background", "", F.lit(1)).alias("background_loss"))
+    return sums.select("doc_id", "n_tokens", "target_loss", "background_loss",
+                       (F.col("target_loss") - F.col("background_loss")).alias("score"))
