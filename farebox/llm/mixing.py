@@ -12,6 +12,7 @@ Equal ``doc_id`` values share one draw.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -20,9 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.components import stored
-from farebox.llm.rows import field, hashed_sample, packed, send_library, unpacked
+from farebox.llm.rows import field, packed, send_library, unpacked
 
 BUCKETS = 2_048
+UNIT = 1 << 20  # sums are kept in whole parts of this size, so their order doesn't matter
 OTHER = "\x00other"
 
 
@@ -33,28 +35,80 @@ def word_counts(text: str) -> tuple[int, np.ndarray, np.ndarray]:
     return len(words), buckets, counts
 
 
-def text_vector(buckets: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    v = np.zeros(BUCKETS, np.float32)
-    v[buckets] = np.sqrt(counts) * rarity[buckets]
-    return v / max(float(np.linalg.norm(v)), 1e-9)
-
-
-def fit_topics(docs: DataFrame, topics: int = 8, sample_rows: int = 2_000, rounds: int = 12) -> dict[str, np.ndarray]:
-    """Spherical k-means over hashed words of about ``sample_rows`` documents."""
-    rows = hashed_sample(docs.select("doc_id", "text"), "doc_id", sample_rows).where("text IS NOT NULL").collect()
-    texts = [r["text"] for r in sorted(rows)]
-    found = [word_counts(t)[1:] for t in texts]
-    seen = np.ones(BUCKETS)
-    for buckets, _ in found:
-        seen[buckets] += 1
-    rarity = np.log((len(found) + 2) / seen).clip(0).astype(np.float32)
-    vectors = np.array([text_vector(*f, rarity) for f in found], np.float32).reshape(-1, BUCKETS)
-    centres = vectors[np.linspace(0, len(vectors) - 1, min(topics, len(vectors))).astype(int)]
-    for _ in range(rounds if len(vectors) else 0):
-        nearest = (vectors @ centres.T).argmax(axis=1)
-        for k in set(nearest):
-            mean = vectors[nearest == k].sum(axis=0)
-            centres[k] = mean / max(float(np.linalg.norm(mean)), 1e-9)
+def word_vectors(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(buckets, counts) of every text with words, as little-endian integers of 16 and 32 bits."""
+    @F.pandas_udf("buckets binary, counts binary")
+    def count(texts: pd.Series) -> pd.DataFrame:
+        found = [word_counts(t)[1:] for t in texts]
+        return pd.DataFrame({"buckets": [b.astype("<u2").tobytes() for b, _ in found],
+                             "counts": [c.astype("<u4").tobytes() for _, c in found]})
+
+    texts = docs.select(F.coalesce(field("text").cast("string"), F.lit("")).alias("text"))
+    return stored(spark, texts.select(count("text").alias("v")).select("v.*"), "vectors").where("length(buckets) > 0")
+
+
+def bucket_sums(vectors: DataFrame, groups: int, weigh: Callable) -> np.ndarray:
+    """Sums by group and bucket over all vectors.
+
+    ``weigh`` gets the buckets and counts of many vectors and where each starts,
+    and returns the group and weight of every entry."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(groups * BUCKETS)
+        for batch in batches:
+            buckets = np.frombuffer(b"".join(batch["buckets"]), "<u2").astype(np.int64)
+            counts = np.frombuffer(b"".join(batch["counts"]), "<u4")
+            starts = np.cumsum([0, *(len(b) // 2 for b in batch["buckets"])])[:-1]
+            group, weight = weigh(buckets, counts, starts)
+            sums += np.bincount(group * BUCKETS + buckets, np.rint(weight * UNIT), len(sums))
+        at = np.flatnonzero(sums)
+        yield pd.DataFrame({"at": at, "total": sums[at].astype(np.int64)})
+
+    found = vectors.mapInPandas(run, "at long, total long").groupBy("at").agg(F.sum("total").alias("total")).toPandas()
+    out = np.zeros(groups * BUCKETS)
+    out[found["at"].to_numpy(np.int64)] = found["total"].to_numpy(float) / UNIT
+    return out.reshape(groups, BUCKETS)
+
+
+def first_centres(vectors: DataFrame, topics: int, rarity: np.ndarray) -> np.ndarray:
+    """Vectors of ``topics`` documents that all differ in their words."""
+    marked = vectors.withColumn("mark", F.xxhash64("buckets", "counts"))
+    marks = [r[0] for r in marked.select("mark").distinct().orderBy("mark").limit(topics).collect()]
+    rows = marked.where(F.col("mark").isin(marks)).groupBy("mark").agg(F.min(F.struct("buckets", "counts")).alias("v"))
+    centres = np.zeros((len(marks), BUCKETS), np.float32)
+    for centre, row in zip(centres, rows.orderBy("mark").collect()):
+        buckets = np.frombuffer(row["v"]["buckets"], "<u2")
+        centre[buckets] = np.sqrt(np.frombuffer(row["v"]["counts"], "<u4")) * rarity[buckets]
+    return unit(centres)
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+
+
+def fit_topics(spark: SparkSession, docs: DataFrame, topics: int = 8, rounds: int = 12) -> dict[str, np.ndarray]:
+    """Spherical k-means over the hashed words of all documents, one grouped sum a round."""
+    vectors = word_vectors(spark, docs)
+    seen = bucket_sums(vectors, 1, lambda buckets, counts, starts: (0, np.ones(len(buckets))))[0]
+    rarity = np.log((vectors.count() + 2) / (seen + 1)).clip(0).astype(np.float32)
+    centres = first_centres(vectors, topics, rarity)
+
+    def nearest(centres: np.ndarray) -> Callable:
+        weighted = centres * rarity
+
+        def weigh(buckets: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            root, sizes = np.sqrt(counts, dtype=np.float32), np.diff(np.r_[starts, len(buckets)])
+            topic = np.stack([np.add.reduceat(root * column[buckets], starts) for column in weighted]).argmax(axis=0)
+            weight = root * rarity[buckets]
+            length = np.sqrt(np.add.reduceat(weight * weight, starts))
+            return np.repeat(topic, sizes), weight / np.repeat(np.maximum(length, 1e-9), sizes)
+        return weigh
+
+    for _ in range(rounds if len(centres) else 0):
+        sums = bucket_sums(vectors, len(centres), nearest(centres))
+        moved = np.where(sums.any(axis=1, keepdims=True), unit(sums), centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
     return {"rarity": rarity, "centres": centres}
 
 
@@ -127,7 +181,7 @@ def mix(spark: SparkSession, docs: DataFrame, margins: tuple[str, ...] = ("sourc
     which lifts rare ones (1 leaves all as they are, 0 makes cells equal)."""
     send_library(spark)
     names = [*margins, "topic"]
-    model = fit_topics(docs, topics)
+    model = fit_topics(spark, docs, topics)
     d = packed(docs, text=field("text"), doc_id=field("doc_id"),
                **{f"margin_{k}": F.coalesce(field(m).cast("string"), F.lit("")) for k, m in enumerate(margins)})
     d = d.withColumn("found", tokens_and_topic(model)).select(
