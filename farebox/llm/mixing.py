@@ -4,10 +4,9 @@ Documents are tallied by source, language and topic. The table of token counts
 is raked until its margins match the targets, and each cell's share to keep
 becomes the probability with which its documents are sampled.
 
-Nulls are a value of their own. Values with less than ``min_share`` of all
-tokens are grouped as "other", so the raked table has at most
-``(1 / min_share + 1) ** margins`` cells, whatever the number of documents.
-Equal ``doc_id`` values share one draw.
+Nulls are a value of their own. Every combination that occurs is a cell, however
+few tokens it has; the cells are raked in the driver's memory, where each takes
+about a hundred bytes. Equal ``doc_id`` values share one draw.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,6 @@ from farebox.llm.rows import field, packed, send_library, unpacked
 
 BUCKETS = 2_048
 UNIT = 1 << 20  # sums are kept in whole parts of this size, so their order doesn't matter
-OTHER = "\x00other"
 
 
 def word_counts(text: str) -> tuple[int, np.ndarray, np.ndarray]:
@@ -127,10 +126,6 @@ def tokens_and_topic(model: dict[str, np.ndarray]) -> Column:
     return describe(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def margin(table: np.ndarray, axis: int) -> np.ndarray:
-    return table.sum(axis=tuple(a for a in range(table.ndim) if a != axis))
-
-
 def target_shares(shares: np.ndarray, values: list[str], given: dict[str, float]) -> np.ndarray:
     """The given shares of a margin's values; the others divide the rest in proportion to ``shares``."""
     out, named = shares.copy(), np.array([v in given for v in values])
@@ -140,40 +135,52 @@ def target_shares(shares: np.ndarray, values: list[str], given: dict[str, float]
     return out / out.sum()
 
 
-def rake(table: np.ndarray, targets: list[np.ndarray], budget: float, rounds: int = 200) -> tuple[np.ndarray, float]:
-    """Tokens to keep of each cell for ``budget`` of all tokens, and the largest miss of a target share.
+def rake(table: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray], firm: list[np.ndarray], budget: float,
+         rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens to keep of each cell for ``budget`` of all tokens, and how far they miss the targets.
+
+    That is the largest share of a margin's tokens at a wrong value, and the
+    largest miss of a ``firm`` value's target relative to that target.
 
-    Each pass scales every margin to its target; no cell may keep more than it has."""
+    ``places`` has each cell's place in every margin. Each pass scales every
+    margin to its target; no cell may keep more than it has."""
     kept, total = table * budget, table.sum() * budget
     for _ in range(rounds):
-        for axis, target in enumerate(targets):
-            others = tuple(a for a in range(table.ndim) if a != axis)
-            have = margin(kept, axis)
+        before = kept
+        for place, target in zip(places, targets):
+            have = np.bincount(place, kept, len(target))
             factor = np.divide(target * total, have, out=np.ones_like(have), where=have > 0)
-            kept = np.minimum(kept * np.expand_dims(factor, others), table)
-    miss = max(np.abs(margin(kept, axis) / total - target).max() for axis, target in enumerate(targets))
-    return kept, float(miss)
+            kept = np.minimum(kept * factor[place], table)
+        if np.allclose(kept, before, rtol=1e-9, atol=0):
+            break
+    off = [np.abs(np.bincount(p, kept, len(t)) / total - t) for p, t in zip(places, targets)]
+    relative = [(o / np.maximum(t, 1e-12))[f].max(initial=0) for o, t, f in zip(off, targets, firm)]
+    return kept, np.array([max(o.sum() / 2 for o in off), max(relative)])
+
 
+def largest_mix(table: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray],
+                firm: list[np.ndarray] | None = None, tolerance: float = 0.002, firm_tolerance: float = 0.02) -> np.ndarray:
+    """Share to keep of each cell: the largest mix whose margins meet the targets without repeating a document.
 
-def largest_mix(table: np.ndarray, targets: list[np.ndarray], tolerance: float = 0.002) -> np.ndarray:
-    """Share to keep of each cell: the largest mix whose margins meet the targets without repeating a document."""
+    ``firm`` marks values whose own target must be met, however small it is."""
+    firm = firm or [np.zeros(len(t), bool) for t in targets]
     low, high = 0.01, 1.0
     # Where values always occur together, their targets can contradict; a small mix shows how closely all can be met.
-    best, least = rake(table, targets, 0.01)
-    tolerance = max(tolerance, 2 * least)
+    best, least = rake(table, places, targets, firm, 0.01)
+    allowed = np.maximum([tolerance, firm_tolerance], 2 * least)
     for _ in range(14):
         budget = (low + high) / 2
-        kept, miss = rake(table, targets, budget)
-        if miss <= tolerance:
+        kept, miss = rake(table, places, targets, firm, budget)
+        if (miss <= allowed).all():
             low, best = budget, kept
         else:
             high = budget
-    return np.divide(best, table, out=np.zeros_like(best), where=table > 0)
+    return best / table
 
 
 def mix(spark: SparkSession, docs: DataFrame, margins: tuple[str, ...] = ("source", "lang"), topics: int = 8,
         exponent: float = 0.85, targets: dict[str, dict[str, float]] | None = None,
-        min_share: float = 0.005, seed: int = 7) -> DataFrame:
+        seed: int = 7) -> DataFrame:
     """The sampled documents, with ``tokens``, ``topic`` and the ``probability`` each was drawn with.
 
     ``targets`` gives shares of a margin's values (also for ``topic``); the others
@@ -190,32 +197,20 @@ def mix(spark: SparkSession, docs: DataFrame, margins: tuple[str, ...] = ("sourc
         F.col("found.topic").cast("string").alias(f"margin_{len(margins)}"))
     keys = [f"margin_{k}" for k in range(len(names))]
 
-    # One row for each combination that occurs; summed in steps, so any number of values is fine.
-    tallies = stored(spark, d.groupBy(*keys).agg(F.sum("tokens").alias("tokens")), "tallies")
-    total = tallies.agg(F.sum("tokens")).first()[0] or 0
-    listed = [sorted(r[0] for r in tallies.groupBy(k).agg(F.sum("tokens").alias("tokens"))
-                     .where(F.col("tokens") >= max(min_share * total, 1)).select(k).collect()) for k in keys]
-
-    def grouped(df: DataFrame) -> DataFrame:
-        return df.withColumns({k: F.when(F.col(k).isin(v), F.col(k)).otherwise(OTHER)
-                               for k, v in zip(keys, listed)})
-
-    axes = [[*v, OTHER] for v in listed]
-    table = np.zeros([len(a) for a in axes])
-    for row in grouped(tallies).groupBy(*keys).agg(F.sum("tokens")).collect():
-        table[tuple(a.index(v) for a, v in zip(axes, row))] = row[-1]
-    if not total:
+    cells = d.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").toPandas().sort_values(keys)
+    if cells.empty:
         return unpacked(d, docs.columns, tokens=F.col("tokens"), topic=F.col("topic"), probability=F.lit(1.0))
+    table = cells["tokens"].to_numpy(float)
+    places, values = zip(*(pd.factorize(cells[k]) for k in keys))
     # Margins of one smoothed table can always be met together.
-    smooth = np.where(table > 0, table ** exponent, 0)
-    aims = [target_shares(margin(smooth, k) / smooth.sum(), axes[k], (targets or {}).get(name, {}))
-            for k, name in enumerate(names)]
-    keep = largest_mix(table, aims)
-
-    cells = [(*(a[i] for a, i in zip(axes, at)), float(keep[at])) for at in np.ndindex(keep.shape) if table[at]]
-    cells = spark.createDataFrame(cells, ", ".join(f"{k} string" for k in keys) + ", probability double")
+    smooth = table ** exponent / (table ** exponent).sum()
+    given = [(targets or {}).get(name, {}) for name in names]
+    aims = [target_shares(np.bincount(place, smooth), list(found), g) for place, found, g in zip(places, values, given)]
+    firm = [np.array([v in g for v in found]) for found, g in zip(values, given)]
+    cells["probability"] = largest_mix(table, list(places), aims, firm)
+    cells = spark.createDataFrame(pa.Table.from_pandas(cells[[*keys, "probability"]], preserve_index=False))
     # A document's draw is its id's hash, as a number from 0 to 1.
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
-    chosen = (grouped(d).join(F.broadcast(cells), keys, "left").fillna(1.0, ["probability"])
+    chosen = (d.join(cells, keys, "left").fillna(1.0, ["probability"])
               .where(draw < F.col("probability")))
     return unpacked(chosen, docs.columns, **{c: F.col(c) for c in ("tokens", "topic", "probability")})
