@@ -7,10 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import extract, lm_score, mixing, packing, quality, secret_scan, simhash, warc
+from farebox.llm import extract, filter_audit, lm_score, mixing, packing, quality, quality_model, secret_scan, simhash, warc
 from farebox.session import read_table
 
 
+#: One document in this many is kept from learning, to measure on.
+HELD_OUT = 5
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """The BPE rank file in ``folder``, by default the one named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -59,3 +63,16 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract.extract(spark, read_table(spark, tables_dir, "pages"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order of the filters."""
+    return filter_audit.audit(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of documents that aren't held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scores = quality_model.score(spark, read_table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
