@@ -34,7 +34,7 @@ MIN_RATIO = 10
 #: Maps Latin-1 bytes: capitals to small letters, all but letters to spaces.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
 #: Distinct words held by a task before it hands on their counts.
-MAX_HELD = 500_000
+MAX_HELD = 200_000
 #: Words compared at once, words of one half that one task compares, and rows of a task.
 BLOCK = 4096
 GROUP = 1 << 15

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ from farebox.llm.components import stored
 from farebox.llm.rows import send_library
 
 #: Text in one shard; a longer document is a shard of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
+#: Words of all shards that one task of the dictionary numbers.
+SLICE_WORDS = 1 << 20
 
 
 def count_words(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
@@ -51,18 +54,65 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             part = batch.slice(start, end - start)
             words, starts, codes, counts = count_words([t or "" for t in part["text"].to_pylist()])
+            order = np.argsort(_hashes(words), kind="stable")
+            codes = np.argsort(order).astype("<i4")[codes]
             rows = pa.ListArray.from_arrays([0, len(part)], pa.concat_arrays([part["row"]]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([shard]), rows, pa.array([words], pa.list_(pa.binary())),
+                [pa.array([shard]), rows, pa.array([[words[k] for k in order]], pa.list_(pa.binary())),
                  *[pa.array([a.tobytes()], pa.binary()) for a in (starts.astype("<i8"), codes, counts)]],
                 ["shard", "rows", "words", "starts", "codes", "counts"])
             shard += 1
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, words), np.int64, len(words))
+
+
+def _by_slice(shards: DataFrame) -> DataFrame:
+    """(slice, shard, first, words): each shard's words, which lie in order of their hashes, cut into ranges of hashes.
+
+    A slice of the dictionary has about ``SLICE_WORDS`` words, all shards together."""
+    slices = max(1, (shards.agg(F.sum(F.size("words"))).first()[0] or 0) // SLICE_WORDS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, words in zip(batch["shard"], batch["words"]):
+                where = _hashes(words.as_py()) * slices >> 32
+                first = np.flatnonzero(np.diff(where, prepend=-1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(where[first]), pa.array([shard.as_py()] * len(first), pa.int64()), pa.array(first),
+                     pa.ListArray.from_arrays(pa.array([*first, len(where)], pa.int32()), words.values)],
+                    ["slice", "shard", "first", "words"])
+
+    return shards.select("shard", "words").mapInArrow(run, "slice long, shard long, first long, words array<binary>")
+
+
+def _vocabulary(part: pa.Table) -> pa.Array:
+    """The distinct words of a slice in order, so that a repeated task numbers them alike."""
+    words = part["words"].combine_chunks().flatten().unique()
+    return words.take(pc.sort_indices(words))
+
+
+def _dictionary(part: pa.Table) -> pa.Table:
+    words = _vocabulary(part)
+    return pa.table([words, pa.array(np.arange(len(words)) + (part["slice"][0].as_py() << 32))], ["word", "term"])
+
+
+def _numbered(part: pa.Table) -> pa.Table:
+    """Each shard's words of a slice as places in the slice's vocabulary."""
+    words = part["words"].combine_chunks()
+    places = pc.index_in(words.flatten(), _vocabulary(part))
+    ends = pa.array(np.r_[0, np.cumsum(pc.list_value_length(words))], pa.int32())
+    return pa.table([part["shard"], part["slice"], part["first"], pa.ListArray.from_arrays(ends, places)],
+                    ["of", "slice", "first", "places"])
+
+
 def _with_terms(shard: pa.Table, numbers: pa.Table) -> pa.Table:
     """A shard whose own word numbers are replaced by those of the dictionary."""
-    terms = np.empty(len(numbers), "<i8")
-    terms[numbers["code"].to_numpy()] = numbers["term"].to_numpy()
+    parts = [(part << 32) + places.values.to_numpy() for _, part, places in sorted(
+        zip(numbers["first"].to_pylist(), numbers["slice"].to_pylist(), numbers["places"].combine_chunks()),
+        key=lambda row: row[0])]
+    terms = np.concatenate([np.empty(0, "<i8"), *parts])
     codes = np.frombuffer(shard["codes"][0].as_py(), "<i4")
     return pa.table([shard["shard"], shard["rows"], shard["starts"], pa.array([terms[codes].tobytes()], pa.binary()),
                      shard["counts"]], ["shard", "rows", "starts", "terms", "counts"])
@@ -76,20 +126,17 @@ def term_matrix(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFr
     ``terms`` (64) and ``counts`` (32). Document k has the terms and counts from
     ``starts[k]`` up to ``starts[k + 1]``."""
     send_library(spark)
-    rows = T.StructField("rows", T.ArrayType(docs.schema["row"].dataType))
-    binary = [T.StructField(n, T.BinaryType()) for n in ("starts", "codes", "counts")]
-    layout = T.StructType([T.StructField("shard", T.LongType()), rows,
-                           T.StructField("words", T.ArrayType(T.BinaryType())), *binary])
+    binary = {n: T.StructField(n, T.BinaryType()) for n in ("starts", "codes", "terms", "counts")}
+    layout = T.StructType([
+        T.StructField("shard", T.LongType()), T.StructField("rows", T.ArrayType(docs.schema["row"].dataType)),
+        T.StructField("words", T.ArrayType(T.BinaryType())), binary["starts"], binary["codes"], binary["counts"]])
     shards = stored(spark, docs.select("row", F.col("text").cast("string").alias("text"))
                     .mapInArrow(_shards, layout), "term-shards")
-    words = shards.select("shard", F.posexplode("words").alias("code", "word"))
-    dictionary = stored(spark, words.select("word").distinct().withColumn("term", F.monotonically_increasing_id()),
-                        "dictionary")
-    numbers = words.join(dictionary, "word").select(F.col("shard").alias("of"), "code", "term")
-    out = T.StructType([layout["shard"], shards.schema["rows"],
-                        *[T.StructField(n, T.BinaryType()) for n in ("starts", "terms", "counts")]])
-    return dictionary, (shards.drop("words").groupBy("shard").cogroup(numbers.groupBy("of"))
-                        .applyInArrow(_with_terms, out))
+    slices = _by_slice(shards).groupBy("slice")
+    numbers = slices.applyInArrow(_numbered, "of long, slice long, first long, places array<int>")
+    matrix = shards.drop("words").groupBy("shard").cogroup(numbers.groupBy("of")).applyInArrow(_with_terms, T.StructType(
+        [layout["shard"], shards.schema["rows"], binary["starts"], binary["terms"], binary["counts"]]))
+    return slices.applyInArrow(_dictionary, "word binary, term long"), matrix
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
