@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from farebox.session import scratch_path
 
 
-def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to shared storage and read back, which cuts its lineage."""
+def stored(spark: SparkSession, df: DataFrame, name: str, **options: str) -> DataFrame:
+    """``df`` written to shared storage and read back, which cuts its lineage. ``options`` are those of the writer."""
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.parquet(path)
 
 

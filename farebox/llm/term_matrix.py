@@ -109,7 +109,7 @@ def _numbered(part: pa.Table) -> pa.Table:
 
 def _with_terms(shard: pa.Table, numbers: pa.Table) -> pa.Table:
     """A shard whose own word numbers are replaced by those of the dictionary."""
-    parts = [(part << 32) + places.values.to_numpy() for _, part, places in sorted(
+    parts = [(part << 32) + places.values.to_numpy().astype("<i8") for _, part, places in sorted(
         zip(numbers["first"].to_pylist(), numbers["slice"].to_pylist(), numbers["places"].combine_chunks()),
         key=lambda row: row[0])]
     terms = np.concatenate([np.empty(0, "<i8"), *parts])
@@ -131,7 +131,7 @@ def term_matrix(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFr
         T.StructField("shard", T.LongType()), T.StructField("rows", T.ArrayType(docs.schema["row"].dataType)),
         T.StructField("words", T.ArrayType(T.BinaryType())), binary["starts"], binary["codes"], binary["counts"]])
     shards = stored(spark, docs.select("row", F.col("text").cast("string").alias("text"))
-                    .mapInArrow(_shards, layout), "term-shards")
+                    .mapInArrow(_shards, layout), "term-shards", compression="zstd")
     slices = _by_slice(shards).groupBy("slice")
     numbers = slices.applyInArrow(_numbered, "of long, slice long, first long, places array<int>")
     matrix = shards.drop("words").groupBy("shard").cogroup(numbers.groupBy("of")).applyInArrow(_with_terms, T.StructType(

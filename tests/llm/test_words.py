@@ -37,7 +37,9 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_matrix_holds_every_count(spark, docs, monkeypatch):
+@pytest.mark.parametrize("slice_words", [term_matrix.SLICE_WORDS, 100])
+def test_matrix_holds_every_count(spark, docs, monkeypatch, slice_words):
+    monkeypatch.setattr(term_matrix, "SLICE_WORDS", slice_words)  # the smaller bound makes many slices
     dictionary, matrix = term_matrix.term_matrix(spark, docs.selectExpr("struct(doc_id) AS row", "text"))
     names = {r.term: bytes(r.word).decode() for r in dictionary.collect()}
     assert len(set(names.values())) == len(names)
@@ -50,7 +52,7 @@ def test_matrix_holds_every_count(spark, docs, monkeypatch):
     assert found == {k: Counter(WORD.findall(t or "")) for k, t in enumerate(TEXTS)}
 
 
-def test_long_batches_are_cut_into_shards():
+def test_words_are_numbered_in_order_of_appearance():
     words, starts, codes, counts = term_matrix.count_words(["b a b", "", "a c"])
     assert words == [b"b", b"a", b"c"] and list(starts) == [0, 2, 2, 4]
     assert list(codes) == [0, 1, 1, 2] and list(counts) == [2, 1, 1, 1]
