@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from farebox.jobs import files, incremental, models, pipeline, reports
+from farebox.jobs import files, incremental, lasting, models, pipeline, reports
 from farebox.plans.quality import suite_passed
 from farebox.session import build_session
 
-MODULES = [models, pipeline, incremental, reports, files]
+MODULES = [models, pipeline, incremental, reports, files, lasting]
 
 
 def available_jobs() -> dict:
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = jobs[args.job](spark, args.tables_dir)
     result.show(args.show, truncate=False)
-    if "passed" in result.columns and not suite_passed(result):
+    if {"passed", "failed_rules"} & set(result.columns) and not suite_passed(result):
         raise SystemExit("a declared check failed")
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators.ids import temporary_copies
-from farebox.plans import marts, star
-from farebox.session import Warehouse, read_table
+from farebox.plans import fares, fleet, marts, star
+from farebox.session import LastingTables, Warehouse, read_table, scratch_path
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,3 +111,24 @@ def mart_zone_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = star.dim_date(star.stage_trips(landed(spark, tables_dir)))
     df = marts.zone_hour_heatmap(trips(spark, tables_dir), zone_dim(spark, tables_dir), dates)
     return _write_mart(spark, df, "mart_zone_hour_heatmap")
+
+
+# ---------------------------------------------------------------- studies
+
+#: One trip in this many is kept from learning, to measure on.
+HELD_OUT = 5
+
+
+def trips_under_way_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips under way in each hour, at most and on average, for sizing the fleet."""
+    return fleet.trips_under_way_hourly(trips(spark, tables_dir))
+
+
+def expected_fare_audit(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every trip's fare beside the one that its distance, duration and rate code lead to expect.
+
+    The lines it learns stay in ``folder`` as ``fare_lines``, to score later trips with."""
+    rows = fares.fare_rows(build_fact_full(spark, tables_dir))
+    lines = fares.fit_lines(rows.where(F.col("trip_id") % HELD_OUT != 0),
+                            LastingTables(spark, folder or scratch_path(spark, "fares")))
+    return fares.expected(rows, lines).select("trip_id", "fare_amount", "expected_fare")

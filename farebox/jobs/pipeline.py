@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.jobs.models import landed, trips, write_fact
 from farebox.plans import marts, quality, star
-from farebox.schemas import FACT_COLUMNS
+from farebox.schemas import FACT_COLUMNS, RAW_WITH_SOURCE_SCHEMA
 from farebox.session import Warehouse
 
 
-def build_marts(places: DataFrame, fares: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The nine marts (lazy) over partial aggregates of the fact and its dimensions."""
+def build_marts(places: DataFrame, fares: DataFrame, dims: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """Functions that plan the nine marts over partial aggregates of the fact and its dimensions."""
     dates, zones = dims["build_dim_date"], dims["build_dim_zone"]
     return {
-        "mart_daily_summary": marts.daily_summary(places, dates),
-        "mart_monthly_trends": marts.monthly_trends(places),
-        "mart_peak_hours": marts.peak_hours(places, dates),
-        "mart_revenue_by_payment": marts.revenue_by_payment(fares, dims["build_dim_payment"]),
-        "mart_top_zones": marts.top_zones(places, zones),
-        "mart_top_routes": marts.top_routes(places, zones),
-        "mart_airport_summary": marts.airport_summary(places, zones),
-        "mart_fare_bins": marts.fare_bins(fares),
-        "mart_zone_hour_heatmap": marts.zone_hour_heatmap(places, zones, dates),
+        "mart_daily_summary": lambda: marts.daily_summary(places, dates),
+        "mart_monthly_trends": lambda: marts.monthly_trends(places),
+        "mart_peak_hours": lambda: marts.peak_hours(places, dates),
+        "mart_revenue_by_payment": lambda: marts.revenue_by_payment(fares, dims["build_dim_payment"]),
+        "mart_top_zones": lambda: marts.top_zones(places, zones),
+        "mart_top_routes": lambda: marts.top_routes(places, zones),
+        "mart_airport_summary": lambda: marts.airport_summary(places, zones),
+        "mart_fare_bins": lambda: marts.fare_bins(fares),
+        "mart_zone_hour_heatmap": lambda: marts.zone_hour_heatmap(places, zones, dates),
     }
 
 
@@ -34,14 +38,25 @@ def fact_sums(fact: DataFrame) -> dict[str, DataFrame]:
             "fare_sums": marts.partial_sums(fact, *marts.FARE_KEYS)}
 
 
-def write_all(wh: Warehouse, tables: dict[str, DataFrame], single_file: bool = False) -> dict[str, DataFrame]:
+@cache
+def fact_layouts() -> tuple[T.StructType, dict[str, T.StructType]]:
+    """The layouts of the fact and of its partial aggregates, to read tables that may hold no file."""
+    trips = star.trip_columns(star.stage_trips(
+        SparkSession.active().createDataFrame([], RAW_WITH_SOURCE_SCHEMA))).withColumn("trip_id", F.lit(0).cast("bigint"))
+    return trips.select(*FACT_COLUMNS).schema, {name: df.schema for name, df in fact_sums(trips).items()}
+
+
+def write_all(wh: Warehouse, tables: dict[str, DataFrame | Callable[[], DataFrame]],
+              single_file: bool = False) -> dict[str, DataFrame]:
     """Write independent tables as concurrent Spark jobs and return them read back.
 
     Each table is a separate job; submitting them together lets the
     scheduler fill the cluster with the tasks of several small jobs at once.
+    Tables given as functions are planned at the same time, too.
     """
     def write(item):
-        name, df = item
+        name, table = item
+        df = table() if callable(table) else table
         return name, wh.write(df.coalesce(1) if single_file else df, name)
 
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
@@ -73,23 +88,24 @@ def write_marts(places: DataFrame, fares: DataFrame, dims: dict[str, DataFrame],
     return write_all(wh, build_marts(places, fares, dims), single_file=True)
 
 
-def rebuild_all(spark: SparkSession, tables_dir: str, wh: Warehouse) -> dict[str, DataFrame]:
-    """Staging view, dimensions, the full fact and the marts, in dependency order.
+def build_tables(staged: DataFrame, zones: DataFrame, wh: Warehouse, sums: Warehouse) -> dict[str, DataFrame]:
+    """Dimensions, the full fact and the marts, in dependency order; the fact's partial aggregates go to ``sums``.
 
     The dimensions and the fact depend only on staging, so they are built
     concurrently; the fact is then summed once, and the marts are built from the sums.
     """
-    staged = star.publish_staging(landed(spark, tables_dir))
-    zones = spark.read.parquet(f"{tables_dir}/taxi_zones.parquet")
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    with ThreadPoolExecutor(max_workers=1) as pool:
         fact_job = pool.submit(write_fact, wh, staged, "build_fact_full")
-        dims = write_dimensions(spark, staged, zones, wh)
+        dims = write_dimensions(wh.spark, staged, zones, wh)
         fact = fact_job.result()
-    built = dict(dims)
-    built["build_fact_full"] = fact
-    sums = write_all(wh, fact_sums(fact))
-    built.update(write_marts(sums["place_sums"], sums["fare_sums"], dims, wh))
-    return built
+    stored = write_all(sums, fact_sums(fact))
+    return dims | {"build_fact_full": fact} | write_marts(stored["place_sums"], stored["fare_sums"], dims, wh)
+
+
+def rebuild_all(spark: SparkSession, tables_dir: str, wh: Warehouse) -> dict[str, DataFrame]:
+    """The staging view over the landed trips and all tables built from it."""
+    zones = spark.read.parquet(f"{tables_dir}/taxi_zones.parquet")
+    return build_tables(star.publish_staging(landed(spark, tables_dir)), zones, wh, wh)
 
 
 def row_counts(spark: SparkSession, built: dict[str, DataFrame]) -> DataFrame:

@@ -13,6 +13,8 @@ themselves or partial aggregates stored by earlier loads.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,18 +92,36 @@ def _summed_again() -> list[Column]:
     return [F.sum(c).alias(c) for c in sums] + extremes
 
 
+def with_fare_band(fact: DataFrame) -> DataFrame:
+    """``fact`` with ``fare_bin_order``, which is NULL for negative and NULL totals."""
+    return fact.withColumn("fare_bin_order", F.when(F.col(AMT) >= 0, fare_band_order(AMT)))
+
+
 def partial_sums(fact: DataFrame, *keys: str) -> DataFrame:
     """Additive aggregates per ``keys``, from trips or from stored aggregates of a finer grain.
 
-    Columns that a mart doesn't use are pruned by Spark. ``fare_bin_order`` is
-    NULL for negative and NULL totals."""
+    Columns that a mart doesn't use are pruned by Spark."""
     if "trips" in fact.columns:
         return fact.groupBy(*keys).agg(*_summed_again())
     if "fare_bin_order" in keys:
-        fact = fact.withColumn("fare_bin_order", F.when(F.col(AMT) >= 0, fare_band_order(AMT)))
+        fact = with_fare_band(fact)
     return fact.groupBy(*keys).agg(*_first_sums())
 
 
+def sums_without(sums: DataFrame, left: DataFrame, removed: DataFrame, *keys: str) -> DataFrame:
+    """``sums`` per ``keys`` of a fact after the rows ``removed`` left it and those in ``left`` stayed.
+
+    Extremes can't be taken back, so cells that lost a trip are summed anew; all others are kept."""
+    touched = with_fare_band(removed).select(*[F.col(k).alias(f"touched_{k}") for k in keys]).distinct()
+
+    def same(df: DataFrame) -> Column:
+        return reduce(Column.__and__, [df[k].eqNullSafe(touched[f"touched_{k}"]) for k in keys])
+
+    left = with_fare_band(left)
+    anew = partial_sums(left.join(touched, same(left), "left_semi"), *keys)
+    return sums.join(touched, same(sums), "left_anti").unionByName(anew)
+
+
 def _with_means(sums: DataFrame) -> DataFrame:
     """Adds revenue, tips and means, rounded to whole cents or hundredths."""
     return sums.withColumns({

@@ -217,9 +217,15 @@ def per_column(report: DataFrame, with_table: bool = False, with_check: bool = F
     return report.select(*cols, "failures", "passed")
 
 
+def per_table(report: DataFrame) -> DataFrame:
+    """(table_name, rules, failed_rules) of every table with rules."""
+    return report.groupBy("table_name").agg(F.count("*").alias("rules"), F.count_if(F.col("failures") > 0).alias("failed_rules"))
+
+
 def suite_passed(report: DataFrame) -> bool:
-    """True only when every rule of the report passed."""
-    return report.where(~F.col("passed")).limit(1).count() == 0
+    """True only when every rule of the report passed; the report has a row for each rule or for each table."""
+    failed = ~F.col("passed") if "passed" in report.columns else F.col("failed_rules") > 0
+    return report.where(failed).isEmpty()
 
 
 # ------------------------------------------------------------ quarantine

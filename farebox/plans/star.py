@@ -23,7 +23,7 @@ def stage_trips(raw: DataFrame) -> DataFrame:
     return yellow_rows(raw).select(*RAW_COLUMNS)
 
 
-def publish_staging(raw: DataFrame, view_name: str = "stg_yellow_tripdata") -> DataFrame:
+def publish_staging(raw: DataFrame, view_name: str = "staged_trips") -> DataFrame:
     """Publish staging as a temporary view (not stored) and return it."""
     staged = stage_trips(raw)
     staged.createOrReplaceTempView(view_name)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Settings the jobs are designed around. AQE coalesces small shuffle
 # partitions and splits skewed join partitions at run time.
@@ -18,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Spares a record of the calling line for each column expression, half of the time that planning a mart takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming aggregates without a watermark keep state for every key;
     # RocksDB holds it off-heap and checkpoints it incrementally.
     "spark.sql.streaming.stateStore.providerClass":
@@ -126,6 +129,38 @@ class Warehouse:
         return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
 
+class LastingTables(Warehouse):
+    """A folder of Parquet tables that keep their names from run to run.
+
+    A write lands in a new folder and counts once that is complete, so readers see
+    all of a table's old rows or all of its new ones, also after a write that
+    failed. An overwrite starts the table anew, as ``base=N``; an append adds
+    ``added=N``. Replaced folders stay for whoever still reads them."""
+
+    def _parts(self, table: str) -> tuple[list[str], int]:
+        """The folders that make up the table now, and the next number."""
+        folder = f"{self.root}/{table}"
+        bases, added = (stored_parts(self.spark, folder, key) for key in ("base", "added"))
+        since = max(bases, default=0)
+        return ([f"{folder}/base={since}"] if bases else []) + [f"{folder}/added={n}" for n in added if n > since], max(
+            [*bases, *added], default=0) + 1
+
+    def write(self, df: DataFrame, table: str, mode: str = "overwrite",
+              partition_by: list[str] | None = None) -> DataFrame:
+        number = self._parts(table)[1]
+        key = "added" if mode == "append" and self.exists(table) else "base"
+        # A folder that a failed write left behind has this number as well, and is replaced.
+        df.write.mode("overwrite").partitionBy(*partition_by or []).parquet(f"{self.root}/{table}/{key}={number}")
+        return self.read(table, df.schema)
+
+    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*self._parts(table)[0])
+
+    def exists(self, table: str) -> bool:
+        return bool(self._parts(table)[0])
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir \

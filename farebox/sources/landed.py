@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-import json
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +15,7 @@ from farebox.schemas import RAW_SCHEMA
 
 YELLOW_PREFIX = "yellow_"
 PARQUET_SUFFIX = ".parquet"
+PARQUET_MARK = b"PAR1"  # the last bytes of every Parquet file
 
 
 def yellow_rows(landed: DataFrame, prefix: str = YELLOW_PREFIX) -> DataFrame:
@@ -99,31 +103,49 @@ def bind_raw_columns(df: DataFrame, target: T.StructType = RAW_SCHEMA,
     return df.select(*cols)
 
 
-def read_objects_by_name(spark: SparkSession, paths: list[str],
+def object_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema in the footer of a landed object; None if it isn't a Parquet file.
+
+    Only content decides that: any other failure to read the object is raised."""
+    try:
+        return spark.read.parquet(path).schema
+    except (PySparkException, Py4JJavaError):
+        if _ends_like_parquet(spark, path):
+            raise
+        return None
+
+
+def _ends_like_parquet(spark: SparkSession, path: str) -> bool:
+    _, file, store = _hadoop_fs(spark, path)
+    size = store.getFileStatus(file).getLen()
+    if size < 2 * len(PARQUET_MARK):
+        return False
+    stream = store.open(file)
+    try:
+        stream.seek(size - len(PARQUET_MARK))
+        return bytes(stream.read() for _ in PARQUET_MARK) == PARQUET_MARK
+    finally:
+        stream.close()
+
+
+def object_schemas(spark: SparkSession, paths: list[str]) -> dict[str, T.StructType | None]:
+    """``object_schema`` of several objects, read side by side."""
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return dict(zip(paths, pool.map(lambda path: object_schema(spark, path), paths)))
+
+
+def read_objects_by_name(spark: SparkSession, schemas: dict[str, T.StructType],
                          target: T.StructType = RAW_SCHEMA) -> DataFrame | None:
-    """Read landed objects whose schemas may differ, bound to ``target``.
+    """Read landed objects, given by path with their schemas, bound to ``target``.
 
-    Files are grouped by their own schema (read from the footers), each
-    group is read in one scan with that schema, bound by name and the groups
-    are unioned. Type drift such as long against double never meets inside
-    one Parquet reader.
+    Objects of one schema are read in one scan and bound by name; the scans are
+    unioned. Type drift such as long against double never meets inside one
+    Parquet reader.
     """
-    if not paths:
-        return None
     groups: dict[str, list[str]] = {}
-    schemas: dict[str, T.StructType] = {}
-    for path in paths:
-        schema = spark.read.parquet(path).schema
-        key = json.dumps(schema.jsonValue(), sort_keys=True)
-        groups.setdefault(key, []).append(path)
-        schemas[key] = schema
-    parts = []
-    for key, group in groups.items():
-        df = (spark.read.schema(schemas[key]).parquet(*group)
-              .withColumn("source_file", F.col("_metadata.file_name")))
-        parts.append(bind_raw_columns(df, target))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
+    for path, schema in schemas.items():
+        groups.setdefault(schema.json(), []).append(path)
+    parts = [bind_raw_columns(spark.read.schema(schemas[group[0]]).parquet(*group)
+                              .withColumn("source_file", F.col("_metadata.file_name")), target)
+             for group in groups.values()]
+    return reduce(DataFrame.unionByName, parts) if parts else None

@@ -58,7 +58,7 @@ def test_marts_kept_from_sums_equal_marts_of_the_whole_fact(spark, paths):
     whole = fact(spark, paths)
     dims = {n: current_table(spark, paths, n) for n in ("build_dim_date", "build_dim_zone", "build_dim_payment")}
     for name, expected in build_marts(whole, whole, dims).items():
-        assert sorted(map(str, current_table(spark, paths, name).collect())) == sorted(map(str, expected.collect())), name
+        assert sorted(map(str, current_table(spark, paths, name).collect())) == sorted(map(str, expected().collect())), name
     totals = mart_totals(spark, paths).collect()
     assert len(totals) == 2 * len(MARTS)
     assert sorted(r.trips for r in totals if r.table_name == "mart_monthly_trends") == [3, 5]
