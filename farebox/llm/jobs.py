@@ -11,6 +11,8 @@ from farebox.llm import extract, filter_audit, lm_score, mixing, packing, qualit
 from farebox.session import read_table
 
 
+#: The vocabulary's control string and its id.
+MARKERS = {"<|endoftext|>": 50_256}
 #: One document in this many is kept from learning, to measure on.
 HELD_OUT = 5
 
@@ -22,7 +24,7 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of up to 1024 tokens, with a checksum of each piece's ids."""
-    pieces = packing.pack(read_table(spark, tables_dir, "documents"), vocabulary_path())
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), vocabulary_path(), markers=MARKERS)
     return pieces.select(*[F.crc32("ids").alias("ids_crc32") if c == "ids" else c for c in pieces.columns])
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.components import stored
 from farebox.llm.rows import field, send_library
-from farebox.llm.tokens import ByteBpe, byte_bpe
+from farebox.llm.tokens import byte_bpe
 
 COMMON = 1 << 20
 CHUNK_TOKENS = 4 << 20
@@ -33,9 +33,19 @@ PRIOR = 5.0
 MODEL = ("n", "share", "before")
 
 
-def pairs_of(bpe: ByteBpe, text: str) -> np.ndarray:
+def token_ids(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """(doc_id, ids): every text's BPE ids as little-endian 32-bit integers."""
+    @F.pandas_udf("binary")
+    def split(texts: pd.Series) -> pd.Series:
+        return texts.map(byte_bpe(vocabulary).ids)
+
+    return docs.select(field("doc_id").alias("doc_id"),
+                       split(F.coalesce(field("text").cast("string"), F.lit(""))).alias("ids"))
+
+
+def pairs_of(ids: bytes) -> np.ndarray:
     """Each token's id with the id before it in the upper half; the first follows id 0."""
-    ids = np.frombuffer(bpe.ids(text), "<u4").astype(np.int64)
+    ids = np.frombuffer(ids, "<u4").astype(np.int64)
     return np.r_[0, ids[:-1]] << 32 | ids if len(ids) else ids
 
 
@@ -44,20 +54,18 @@ def loss(log, n, share, before, own, own_before):
     return -log((n - own + PRIOR * share) / (before - own_before + PRIOR))
 
 
-def count_pairs(docs: DataFrame, vocabulary: str) -> DataFrame:
+def count_pairs(docs: DataFrame) -> DataFrame:
     """(pair, n, n_target) over all documents; ``good`` is 1 for those of the target model."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = byte_bpe(vocabulary)
-
         def counted(held: list[np.ndarray], good: int) -> pd.DataFrame:
             pairs, n = np.unique(np.concatenate(held), return_counts=True)
             return pd.DataFrame({"pair": pairs, "n": n, "n_target": n * good})
 
         for batch in batches:
-            for good, texts in batch.groupby("good")["text"]:
+            for good, documents in batch.groupby("good")["ids"]:
                 held, size = [], 0
-                for text in texts:
-                    held.append(pairs_of(bpe, text))
+                for ids in documents:
+                    held.append(pairs_of(ids))
                     size += len(held[-1])
                     if size >= CHUNK_TOKENS:
                         yield counted(held, good)
@@ -91,9 +99,10 @@ def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, vocabulary: s
     send_library(spark)
     good = (labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
             .withColumn("good", F.lit(1)).hint("merge"))  # labels grow with the documents
-    texts = docs.select(field("doc_id").alias("doc_id"), F.coalesce(field("text").cast("string"), F.lit("")).alias("text"))
+    # Splitting is most of the work, so each text is split once.
+    texts = stored(spark, token_ids(docs, vocabulary), "token-ids", compression="zstd")
     texts = texts.join(good, "doc_id", "left").fillna(0, ["good"])
-    counts = stored(spark, count_pairs(texts.select("text", "good"), vocabulary), "pairs")
+    counts = stored(spark, count_pairs(texts.select("ids", "good")), "pairs")
     total, labelled = counts.agg(F.sum("n"), F.sum("n_target")).first()
     if not labelled:
         counts, texts = counts.withColumn("n_target", F.col("n")), texts.withColumn("good", F.lit(1))
@@ -104,11 +113,11 @@ def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, vocabulary: s
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row for each document, with its sums over common pairs, and one for each other pair in it."""
-        bpe, known, row = byte_bpe(vocabulary), shared.value, TaskContext.get().partitionId() << 36
+        known, row = shared.value, TaskContext.get().partitionId() << 36
         for batch in batches:
             heads, others = [], []
-            for text, good in zip(batch["text"], batch["good"]):
-                pairs, own = np.unique(pairs_of(bpe, text), return_counts=True)
+            for ids, good in zip(batch["ids"], batch["good"]):
+                pairs, own = np.unique(pairs_of(ids), return_counts=True)
                 starts = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
                 own_before = np.repeat(np.add.reduceat(own, starts), np.diff(np.r_[starts, len(pairs)])) if len(own) else own
                 at = np.searchsorted(known["pair"], pairs)

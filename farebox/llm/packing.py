@@ -128,13 +128,15 @@ def cut(piece: tuple, room: int) -> tuple[list[tuple], list[tuple]]:
             [(doc, tokens, start + room, ids[at:])] if at < len(ids) else [])
 
 
-def pack(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0, block: int = 512) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0, block: int = 512,
+         markers: dict[str, int] | None = None) -> DataFrame:
     """One row for each piece of a document in a sequence, with its token ids.
 
     ``ids`` holds them as little-endian 32-bit integers, ``length`` of them; a
     sequence is its pieces' ids joined in the order of ``offset``.
     ``vocabulary``: a byte-level BPE rank file. Every document ends with
-    ``end_id``. ``block``: documents whose remainders are packed together."""
+    ``end_id``. ``block``: documents whose remainders are packed together.
+    ``markers``: strings that become one id each; without them they are plain text."""
     send_library(docs.sparkSession)
     end = end_id.to_bytes(ID_BYTES, "little")
     columns = [c.split()[0] for c in PIECES.split(", ")]
@@ -149,7 +151,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0
 
         for batch in batches:
             for doc, text in zip(batch["doc_id"].array, batch["text"]):
-                packer.add(None if pd.isna(doc) else int(doc), bpe.ids(text) + end)
+                packer.add(None if pd.isna(doc) else int(doc), bpe.ids_with(text, markers or {}) + end)
             yield table()
         packer.close()
         yield table()

@@ -29,15 +29,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED = 8
-MAX_NAME = 81
-JUDGED = 1_000  # a literal's first characters tell how random it looks
 
 #: One assignment: a dotted or quoted name, a sign, and a quoted string or the start of a bare
 #: word, which may hold or begin an assignment itself (``log: db_pwd=...``).
-PAIR = re.compile(r"""(?<![\w.-])["']?([A-Za-z_][\w.-]{0,80})["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
+PAIR = re.compile(r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
                   r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|(?=[^\s"',;(){}\[\]<>]))""", re.ASCII)
 BARE = re.compile(r"""[^\s"',;(){}\[\]<>]+""", re.ASCII)
-NAME = re.compile(r"[A-Za-z_][\w.]*\Z", re.ASCII)
+NAME = re.compile(r"[A-Za-z_][\w.]*+", re.ASCII)
 #: What a sensitive name's parts weigh; a literal needs a score of 1.
 WEIGHTS = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8,
            "credential": 0.9, "credentials": 0.9, "apikey": 1.0, "private": 0.5, "access": 0.4, "auth": 0.5,
@@ -51,11 +49,11 @@ def name_score(name: str) -> float:
     return sum(WEIGHTS.get(part.lower(), 0.0) for part in PARTS.findall(name))
 
 
-def randomness(value: str) -> float:
-    """From 0 to 0.5: entropy of the characters, more for digits among letters."""
-    n = len(value)
-    bits = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
-    mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+def randomness(counts: Counter[str]) -> float:
+    """From 0 to 0.5 for a value with so many of each character: their entropy, more for digits among letters."""
+    n = counts.total()
+    bits = -sum(c / n * math.log2(c / n) for c in counts.values() if c)
+    mixed = any(k.isdigit() for k, c in counts.items() if c) and any(k.isalpha() for k, c in counts.items() if c)
     return min(0.4, bits / 10) + 0.1 * mixed
 
 
@@ -64,6 +62,7 @@ def assigned_literals(text: str) -> Iterator[tuple[int, int]]:
     held: dict[str, tuple[int, int]] = {}  # the literal that a name holds at this point
     found = set()
     end = covered = 0  # where the last bare word and the last one found end
+    rest, of = Counter(), (0, 0)  # the characters of the span ``of``; in one bare word the next is a part of it
     for m in PAIR.finditer(text):
         name, at = m[1], next((k for k in (2, 3) if m[k] is not None), None)
         if at is None:
@@ -72,7 +71,7 @@ def assigned_literals(text: str) -> Iterator[tuple[int, int]]:
             if end <= covered:
                 continue  # inside a word that is a secret as a whole
             span = m.end(), end
-            if end - m.end() <= MAX_NAME and NAME.match(word := text[m.end():end]) and word in held:
+            if NAME.fullmatch(text, m.end(), end) and (word := text[m.end():end]) in held:
                 span = held[word]
         else:
             span = m.span(at)
@@ -80,9 +79,13 @@ def assigned_literals(text: str) -> Iterator[tuple[int, int]]:
         score = name_score(name)
         if not score or span[1] - span[0] < MIN_ASSIGNED:
             continue
-        value = text[span[0]:min(span[1], span[0] + JUDGED)]
+        if span[1] == of[1] and span[0] >= of[0]:
+            rest.subtract(text[of[0]:span[0]])
+        else:
+            rest = Counter(text[slice(*span)])
+        of = span
         # A passphrase has spaces, but so has prose beside a name that only hints at a secret.
-        if (" " not in value or score >= 1) and not PLACEHOLDERS.match(value) and score + randomness(value) >= 1.2:
+        if (not rest[" "] or score >= 1) and not PLACEHOLDERS.match(text, *span) and score + randomness(rest) >= 1.2:
             found.add(span)
             covered = max(covered, span[1] if at is None else 0)
     yield from sorted(found)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 import string
 from array import array
 from functools import lru_cache
@@ -46,6 +47,13 @@ class ByteBpe(dict):
         self[word] = ids
         return ids
 
+    def ids_with(self, text: str, markers: dict[str, int]) -> bytes:
+        """As ``ids``, but each of the ``markers`` in the text becomes its one id."""
+        if not any(marker in text for marker in markers):
+            return self.ids(text)
+        parts = re.split(f"({'|'.join(map(re.escape, markers))})", text)
+        return b"".join(array("I", [markers[p]]).tobytes() if p in markers else self.ids(p) for p in parts if p)
+
     def ids(self, text: str) -> bytes:
         if any(c in text and c + " " in text for c in SPACES):
             return self.plain(text)

@@ -8,8 +8,8 @@ bytes between as a gap. It takes records of any writer and kind; ``page_id`` and
 ``refers_to`` are null where a record's id names no page.
 
 Null and empty payloads are records of no bytes. Pages with a null id are always
-responses. Of rows that repeat an id and payload each is a record; the smallest
-``page_id`` of a payload is its response, once.
+responses. The smallest ``page_id`` of a payload is its response; rows that repeat
+that id and payload are responses as well.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import uuid
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pandas as pd
 import pyarrow as pa
@@ -36,6 +37,9 @@ VERSION = b"WARC/1.1\r\n"
 MEMBER = b"\x1f\x8b\x08"
 START = re.compile(rb"\x1f\x8b\x08[\x00-\x1f]|WARC/1\.[01]\r\n")
 READ_BYTES = 1 << 20
+MAX_HEADER = 1 << 20
+#: Tasks that read archives; beyond it each reads several.
+READERS = 5_000
 RECORD = [("record_id", pa.string()), ("refers_to_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
           ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
 
@@ -49,12 +53,13 @@ def digest(payload: bytes) -> str:
     return b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int | None, url: str, payload: bytes, refers_to: int | None, sha1: str) -> bytes:
-    """One record; a revisit has the payload's length and digest but not the payload."""
+def record(page_id: int | None, url: str, payload: bytes, refers_to: int | None, sha1: str,
+           date: str = "1970-01-01T00:00:00Z") -> bytes:
+    """One record, made at ``date``; a revisit has the payload's length and digest but not the payload."""
     revisit = refers_to is not None
     body = b"" if revisit else payload
     name = lambda i: f"<urn:page:{'' if i is None else i}>"
-    head = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", name(page_id)),
+    head = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", name(page_id)), ("WARC-Date", date),
             ("WARC-Target-URI", re.sub(r"[\r\n]+", " ", url)), ("WARC-Payload-Digest", f"sha1:{sha1}"),
             ("X-Payload-Length", str(len(payload))), ("Content-Length", str(len(body)))]
     if revisit:
@@ -73,6 +78,10 @@ class Damaged(ValueError):
     """A record fails a check."""
 
 
+class Incomplete(Damaged):
+    """A record goes on past the bytes at hand."""
+
+
 def page_of(record_id: str | None) -> int | None:
     """The page that a record's id names, if it does."""
     found = re.fullmatch(r"<urn:page:(-?\d{1,19})>", record_id or "")
@@ -100,9 +109,9 @@ def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
     """The record that starts at ``at`` and the offset after it; raises Damaged."""
     if not data.startswith((b"WARC/1.0\r\n", b"WARC/1.1\r\n"), at):
         raise Damaged("no version line")
-    end = data.find(b"\r\n\r\n", at)
+    end = data.find(b"\r\n\r\n", at, at + MAX_HEADER)
     if end < 0:
-        raise Damaged("the header has no end")
+        raise (Damaged if len(data) - at >= MAX_HEADER else Incomplete)("the header has no end")
     try:
         lines = re.sub(r"\r\n[ \t]+", " ", data[at:end].decode()).split("\r\n")[1:]
         head = {k.strip().lower(): v.strip() for k, v in (line.split(":", 1) for line in lines)}
@@ -112,6 +121,8 @@ def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
         raise Damaged("the header can't be read") from error
     body = data[end + 4:end + 4 + size]
     after = end + 4 + size + 4
+    if after > len(data):
+        raise Incomplete("the body has no end")
     if size < 0 or data[after - 4:after] != b"\r\n\r\n":
         raise Damaged("the length is wrong")
     sha1 = head.get("warc-payload-digest")
@@ -126,62 +137,71 @@ def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
 def read_records(stream) -> Iterator[tuple[dict | None, int, int]]:
     """(record, start, end) for each good record, and (None, start, end) for each gap of quarantined bytes.
 
-    Holds one record at a time. Records may be gzip members or plain."""
-    held, base, ended = b"", 0, False  # bytes from offset ``base`` on
+    Holds about one record at a time; one whose length is damaged can make it hold as
+    much as that claims. Records may be gzip members or plain."""
+    held, at, base, ended = b"", 0, 0, False  # the bytes from offset ``base`` on; all before ``at`` are done with
     gap = None
 
     def more() -> None:
-        nonlocal held, ended
-        new = stream.read(max(READ_BYTES, len(held)))
-        held, ended = held + new, not new
+        nonlocal held, at, base, ended
+        new = stream.read(max(READ_BYTES, len(held) - at))
+        held, at, base, ended = held[at:] + new, 0, base + at, not new
+
+    def unpacked() -> tuple[bytes, int]:
+        """The content of the member at ``at``, and its length in the archive."""
+        gz, parts, used = zlib.decompressobj(31), [], 0
+        while not gz.eof:
+            if at + used == len(held):
+                if ended:
+                    raise Damaged("the archive ends inside a member")
+                more()
+            piece = held[at + used:at + used + (READ_BYTES >> 4)]
+            try:
+                parts.append(gz.decompress(piece))
+            except zlib.error as error:
+                raise Damaged("the member can't be unpacked") from error
+            used += len(piece)
+        return b"".join(parts), used - len(gz.unused_data)
 
     def whole() -> tuple[dict, int]:
-        """The record at the front of what is held, and its length in the archive."""
+        """The record at ``at``, and its length in the archive."""
+        if held.startswith(MEMBER, at):
+            data, size = unpacked()
+            found, after = parse(data)
+            if after != len(data):
+                raise Damaged("the member holds more than its record")
+            return found, size
         while True:
-            if held.startswith(MEMBER):
-                gz = zlib.decompressobj(31)
-                try:
-                    data = gz.decompress(held)
-                except zlib.error as error:
-                    raise Damaged("the member can't be unpacked") from error
-                if gz.eof:
-                    found, after = parse(data)
-                    if after != len(data):
-                        raise Damaged("the member holds more than its record")
-                    return found, len(held) - len(gz.unused_data)
-            else:
-                try:
-                    return parse(held)
-                except Damaged:
-                    if ended or not held.startswith(b"WARC/"):
-                        raise
-            if ended:
-                raise Damaged("the archive ends inside a record")
-            more()
+            try:
+                found, after = parse(held, at)
+                return found, after - at
+            except Incomplete:
+                if ended:
+                    raise
+                more()
 
-    more()
-    while held:
+    while True:
+        if len(held) - at < len(VERSION) and not ended:
+            more()
+            continue
+        if at == len(held):
+            break
         try:
             found, size = whole()
         except Damaged:
-            gap = base if gap is None else gap
-            while not (m := START.search(held, 1)) and not ended:
-                keep = held[-16:]
-                base += len(held) - len(keep)
-                held = keep
+            gap = base + at if gap is None else gap
+            while not (m := START.search(held, at + 1)) and not ended:
+                at = max(at, len(held) - 16)  # a start may lie across the end
                 more()
-            skip = m.start() if m else len(held)
-            base, held = base + skip, held[skip:]
+            at = m.start() if m else len(held)
         else:
             if gap is not None:
-                yield None, gap, base
+                yield None, gap, base + at
                 gap = None
-            yield found, base, base + size
-            base, held = base + size, held[size:]
-        if not held and not ended:
-            more()
+            yield found, base + at, base + at + size
+            at += size
     if gap is not None:
-        yield None, gap, base
+        yield None, gap, base + at
 
 
 def write_archives(spark: SparkSession, pages: DataFrame, folder: str) -> DataFrame:
@@ -196,6 +216,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str) -> DataFr
                         F.sha1(payload.cast("binary")).alias("sha1"))
     first = rows.groupBy("sha1").agg(F.min("page_id").alias("first"))
     rows = rows.join(first, "sha1")
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = located(folder)
@@ -208,7 +229,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str) -> DataFr
                                                     batch["sha1"], batch["first"].array):
                 page = None if pd.isna(page) else int(page)
                 refers = None if page is None or page == first else int(first)
-                out.write(member(record(page, url, html.encode(), refers, b32encode(bytes.fromhex(sha1)).decode())))
+                out.write(member(record(page, url, html.encode(), refers, b32encode(bytes.fromhex(sha1)).decode(), date)))
                 written += 1
         if out is not None:
             out.close()
@@ -237,13 +258,22 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> tu
                         rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    read = archives.select("path").repartition("path").mapInArrow(run, from_arrow_schema(schema))
+    # A given number of tasks: paths are so short that Spark would else put them all in one.
+    tasks = min(READERS, max(1, archives.count()))
+    read = archives.select("path").repartition(tasks).mapInArrow(run, from_arrow_schema(schema))
     return read.where("gap_start IS NULL").select(*[n for n, _ in RECORD]), read.where(
         "gap_start IS NOT NULL").select("path", "gap_start", "gap_end")
 
 
 def archive_and_read(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """Writes all pages to new archives on shared storage and returns their records as read back."""
+    """Writes all pages to new archives on shared storage and returns their records as read back.
+
+    Raises an error if not every record written can be read."""
     folder = scratch_path(spark, "warc")
-    records, _ = read_archives(write_archives(spark, pages, folder), folder, payloads=False)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    archives = write_archives(spark, pages, folder)
+    records, _ = read_archives(archives, folder, payloads=False)
+    records = stored(spark, records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"), "records")
+    written, read = archives.agg(F.sum("records")).first()[0] or 0, records.count()
+    if written != read:
+        raise RuntimeError(f"{written} records were written to {folder}, {read} can be read")
+    return records

@@ -27,6 +27,34 @@ def test_reader_recovers_after_damage(packed):
     assert sum(r is not None for r, _, _ in found) == 12 and (None, at, at + 4) in found
 
 
+@pytest.mark.parametrize("packed", [warc.member, lambda record: record])
+def test_damage_costs_no_second_reading(packed):
+    """A reader behind a damaged record asks for no more than the archive has, and holds little of it."""
+    body = random.Random(3).randbytes(20_000)
+    parts = [packed(warc.record(k, "u", body, None, warc.digest(body))) for k in range(1000)]
+    parts[3] = parts[3][:9000] + b"damaged on purpose" + parts[3][9018:]
+    archive = io.BytesIO(b"".join(parts))
+
+    class Counted:
+        largest = 0
+
+        def read(self, size: int) -> bytes:
+            self.largest = max(self.largest, size)
+            return archive.read(size)
+
+    stream = Counted()
+    found = list(warc.read_records(stream))
+    assert [r["page_id"] for r, _, _ in found if r] == [k for k in range(1000) if k != 3]
+    assert stream.largest <= 2 * warc.READ_BYTES
+
+
+def test_archives_are_read_by_many_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(k, "u", f"page {k}") for k in range(40)], "page_id long, url string, html string")
+    archives = warc.write_archives(spark, pages.repartition(8, "page_id"), str(tmp_path))
+    records, gaps = warc.read_archives(archives.union(archives), str(tmp_path))
+    assert records.rdd.getNumPartitions() == 2 * archives.count() and gaps.isEmpty()
+
+
 @pytest.mark.parametrize("packed", [warc.member, lambda record: record])
 def test_records_of_other_writers_are_read(packed):
     # Made-up records in the standard's form; one is damaged on purpose.
