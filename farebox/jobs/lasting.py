@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.timeparts import month_first_day
 from farebox.jobs.incremental import replay_loads_in_landing_order
-from farebox.jobs.models import landed
+from farebox.jobs.models import build_fact_full, landed
 from farebox.jobs.pipeline import build_tables, fact_layouts, fact_sums, row_counts, write_all, write_dimensions, write_marts
 from farebox.operators.ids import temporary_copies
-from farebox.plans import corrections, marts, quality, star
+from farebox.plans import corrections, marts, quality, star, zones
 from farebox.schemas import FACT_COLUMNS, RAW_WITH_SOURCE_SCHEMA
 from farebox.session import LastingTables, read_table, scratch_path
 from farebox.sources.landed import bind_raw_columns, yellow_rows
@@ -26,6 +27,8 @@ from farebox.sources.landed import bind_raw_columns, yellow_rows
 FACT = "build_fact_full"
 KEYS = {"place_sums": marts.PLACE_KEYS, "fare_sums": marts.FARE_KEYS}
 WITHDRAWN = "withdrawn_files"
+#: Trips that one file of a compacted month should hold.
+FILE_TRIPS = 500_000
 
 
 @dataclass
@@ -46,7 +49,13 @@ class Target:
         return self.ingest.read("raw", RAW_WITH_SOURCE_SCHEMA)
 
     def fact(self) -> DataFrame:
-        return self.analytics.read(FACT, fact_layouts()[0])
+        return self.analytics.read(FACT, fact_layouts()[0]).select(*FACT_COLUMNS)
+
+    def write_fact(self, trips: DataFrame, mode: str = "overwrite") -> DataFrame:
+        """Store trips in the layout that the fact has: by month once it was compacted."""
+        by_month = self.analytics.exists(FACT) and "month" in self.analytics.read(FACT).columns
+        rows = trips.withColumn("month", month_first_day("pickup_ts")) if by_month else trips
+        return self.analytics.write(rows, FACT, mode, partition_by=["month"] if by_month else None).select(*FACT_COLUMNS)
 
     def fact_sums(self) -> dict[str, DataFrame]:
         """The partial aggregates of the stored fact, summed anew if a run ended between writing it and them."""
@@ -91,13 +100,13 @@ def build_and_test(spark: SparkSession, tables_dir: str, folder: str | None = No
             .select(schema.alias("schema_name"), "table_name", "row_count", "rules", "failed_rules"))
 
 
-def _write_marts(target: Target, sums: dict[str, DataFrame], zones: DataFrame) -> None:
+def _write_marts(target: Target, sums: dict[str, DataFrame], lookup: DataFrame) -> None:
     """Bring dimensions and marts up to date with the raw table and the sums of the fact."""
-    dims = write_dimensions(target.ingest.spark, star.stage_trips(target.raw()), zones, target.analytics)
+    dims = write_dimensions(target.ingest.spark, star.stage_trips(target.raw()), lookup, target.analytics)
     write_marts(sums["place_sums"], sums["fare_sums"], dims, target.analytics)
 
 
-def add_missing(target: Target, wanted: DataFrame, zones: DataFrame) -> DataFrame:
+def add_missing(target: Target, wanted: DataFrame, lookup: DataFrame) -> DataFrame:
     """Append to the fact the trips of ``wanted`` that it lacks, after its last id, and update the marts.
 
     Stored sums only grow by those of the new trips. Returns the new fact rows."""
@@ -107,13 +116,13 @@ def add_missing(target: Target, wanted: DataFrame, zones: DataFrame) -> DataFram
     with temporary_copies(fact.sparkSession):
         new = LastingTables.fresh(fact.sparkSession, "missing").write(
             corrections.joining(corrections.copies_beyond(wanted, fact), last), "trips")
-    target.analytics.write(new, FACT, mode="append")
+    target.write_fact(new, mode="append")
     sums = {name: target.sums.write(df, name, mode="append") for name, df in fact_sums(new).items()}
-    _write_marts(target, sums, zones)
+    _write_marts(target, sums, lookup)
     return new
 
 
-def withdraw(target: Target, files: list[str], zones: DataFrame) -> DataFrame:
+def withdraw(target: Target, files: list[str], lookup: DataFrame) -> DataFrame:
     """Take files back out of the raw table, the fact and the marts; later loads pass them over.
 
     Trips that stay keep their ids. Returns the fact rows removed. A run that failed
@@ -125,12 +134,12 @@ def withdraw(target: Target, files: list[str], zones: DataFrame) -> DataFrame:
         # Copies that other files delivered as well stay, however many of the trip's rows an earlier run removed.
         surplus = corrections.copies_beyond(fact, raw.where(~theirs))
         removed = LastingTables.fresh(spark, "withdrawn").write(corrections.leaving(fact, surplus), "trips")
-    left = target.analytics.write(fact.join(removed.select("trip_id"), "trip_id", "left_anti").select(*FACT_COLUMNS), FACT)
+    left = target.write_fact(fact.join(removed.select("trip_id"), "trip_id", "left_anti").select(*FACT_COLUMNS))
     sums = {name: target.sums.write(marts.sums_without(before[name], left, removed, *keys), name)
             for name, keys in KEYS.items()}
     target.ingest.write(spark.createDataFrame([(f,) for f in files], "source_file string"), WITHDRAWN, mode="append")
     target.ingest.write(raw.where(~theirs), "raw")
-    _write_marts(target, sums, zones)
+    _write_marts(target, sums, lookup)
     return removed
 
 
@@ -152,10 +161,41 @@ def withdraw_files(spark: SparkSession, tables_dir: str, files: list[str] | None
     """The fact rows removed when ``files`` are withdrawn, by default all files delivered a second time as ``-reload``."""
     target = Target.at(spark, folder)
     raw = load_files(target, [landed(spark, tables_dir)])
-    zones = read_table(spark, tables_dir, "taxi_zones")
+    lookup = read_table(spark, tables_dir, "taxi_zones")
     if not target.analytics.exists(FACT):
-        build_tables(star.stage_trips(raw), zones, target.analytics, target.sums)
+        build_tables(star.stage_trips(raw), lookup, target.analytics, target.sums)
     if files is None:
         names = raw.where(F.col("source_file").endswith("-reload.parquet")).select("source_file").distinct()
         files = [r.source_file for r in names.collect()]
-    return withdraw(target, files, zones).select("trip_id", "trip_date", "total_amount")
+    return withdraw(target, files, lookup).select("trip_id", "trip_date", "total_amount")
+
+
+def compact_fact_by_month(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """A fact grown load by load, rewritten so that a report on one month opens only that month's few files.
+
+    Readers see the old files until all new ones are there; later loads are stored by
+    month as well. Returns each month's figures and number of files."""
+    target = Target.at(spark, folder)
+    if not target.analytics.exists(FACT):
+        target.analytics.write(replay_loads_in_landing_order(spark, tables_dir), FACT)
+    fact = target.fact().withColumn("month", month_first_day("pickup_ts"))
+    months = fact.groupBy("month").agg(
+        F.count("*").alias("trips"), F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),
+        F.min("trip_id").alias("first_trip_id"), F.max("trip_id").alias("last_trip_id"))
+    months = LastingTables.fresh(spark, "months").write(months, "months")
+    # A month's trips are cut by id into as many parts as it may have files.
+    parts = F.ceil(F.col("trips") / FILE_TRIPS)
+    part = F.floor((F.col("trip_id") - F.col("first_trip_id")) * parts / (F.col("last_trip_id") - F.col("first_trip_id") + 1))
+    spans = months.withColumnRenamed("month", "of")
+    placed = fact.join(spans, fact["month"].eqNullSafe(spans["of"])).withColumn("part", part)
+    stored = target.analytics.write(placed.repartition("month", "part").select(*FACT_COLUMNS, "month"), FACT, partition_by=["month"])
+    files = stored.select(F.col("month").alias("of"), F.col("_metadata.file_path").alias("file")).distinct().groupBy("of").agg(
+        F.count("*").alias("files"))
+    return months.join(files, months["month"].eqNullSafe(files["of"])).select(*months.columns, "files")
+
+
+def trip_zones_as_of(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every trip with the zone labels valid at its pickup; the versions of the lookup are kept as ``zone_versions``."""
+    versions = Target.at(spark, folder).analytics.write(zones.zone_versions(
+        read_table(spark, tables_dir, "taxi_zones"), read_table(spark, tables_dir, "zone_updates")), "zone_versions")
+    return zones.trip_zones_as_of(build_fact_full(spark, tables_dir), versions)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -91,6 +92,13 @@ def stored_parts(spark: SparkSession, folder: str, key: str) -> list[int]:
     return sorted(int(p.getName().partition("=")[2]) for p in found if files.exists(path(p, "_SUCCESS")))
 
 
+def partition_folders(spark: SparkSession, folder: str) -> bool:
+    """Whether a table's files lie in folders named after column values."""
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(s.isDirectory() and "=" in s.getPath().getName() for s in files.listStatus(top))
+
+
 class Warehouse:
     """A folder of Parquet tables written by the jobs.
 
@@ -150,12 +158,18 @@ class LastingTables(Warehouse):
         number = self._parts(table)[1]
         key = "added" if mode == "append" and self.exists(table) else "base"
         # A folder that a failed write left behind has this number as well, and is replaced.
-        df.write.mode("overwrite").partitionBy(*partition_by or []).parquet(f"{self.root}/{table}/{key}={number}")
+        # Only a static overwrite marks a partitioned table as complete.
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by or [])
+         .parquet(f"{self.root}/{table}/{key}={number}"))
         return self.read(table, df.schema)
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*self._parts(table)[0])
+        parts = self._parts(table)[0]
+        if not partition_folders(self.spark, parts[0]):
+            return reader.parquet(*parts)
+        # Spark finds partitions below one folder at a time.
+        return reduce(DataFrame.unionByName, [reader.parquet(part) for part in parts])
 
     def exists(self, table: str) -> bool:
         return bool(self._parts(table)[0])

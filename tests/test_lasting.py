@@ -11,9 +11,11 @@ from farebox.jobs import lasting
 from farebox.jobs.models import build_fact_full
 from farebox.jobs.pipeline import build_marts
 from farebox.plans import quality
+from farebox.plans.zones import TRIP_ZONES_AS_OF_SQL
 from farebox.schemas import RAW_COLUMNS
 from farebox.session import LastingTables, read_table
 from farebox.sources.landed import yellow_rows
+from tests.compare import assert_same_rows, duck
 
 
 def same_trips(a, b) -> bool:
@@ -97,3 +99,26 @@ def test_sums_missing_after_a_crash_are_built_anew(spark, small_dir):
     target.analytics.write(whole.where("trip_id % 2 = 0"), lasting.FACT)  # the sums were not written after it
     trips = target.fact_sums()["place_sums"].agg(F.sum("trips")).first()[0]
     assert trips == whole.count() // 2
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_zone_labels_as_of_the_trip_equal_the_reference_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(lasting.trip_zones_as_of(spark, folder), duck(folder), TRIP_ZONES_AS_OF_SQL)
+
+
+def test_a_compacted_fact_keeps_its_rows_in_few_files(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(lasting, "FILE_TRIPS", 100)
+    folder = tempfile.mkdtemp(prefix="farebox-compact-")
+    months = lasting.compact_fact_by_month(spark, small_dir, folder).collect()
+    target = lasting.Target.at(spark, folder)
+    fact, ids = target.fact(), target.fact().select("trip_id")
+    assert sum(r.trips for r in months) == fact.count() == ids.distinct().count()
+    assert sum(r.files for r in months) == len(fact.inputFiles()) and all(r.files <= -(-r.trips // 100) for r in months)
+    one = target.analytics.read(lasting.FACT).where("month = DATE'2023-05-01'")
+    assert "PartitionFilters: [isnotnull(month" in one._jdf.queryExecution().toString()
+    # A later load joins the fact in the same layout.
+    late = fact.limit(5).withColumn("trip_id", F.col("trip_id") + 1_000_000)
+    assert target.write_fact(late, mode="append").count() == fact.count() + 5
+    again = lasting.compact_fact_by_month(spark, small_dir, folder)
+    assert again.agg(F.sum("trips")).first()[0] == fact.count() + 5
