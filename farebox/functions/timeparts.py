@@ -46,6 +46,13 @@ def minutes_between(start, end) -> Column:
             + (F.minute(end) - F.minute(start)).cast("bigint"))
 
 
+def wall_seconds(ts) -> Column:
+    """Seconds since 1970 by the clock on the wall, whatever the session's time zone."""
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def month_first_day(ts) -> Column:
     """First day of the month of a timestamp or date, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from farebox.functions.timeparts import month_first_day
 from farebox.jobs.incremental import replay_loads_in_landing_order
-from farebox.jobs.models import build_fact_full, landed
+from farebox.jobs.models import build_fact_full, landed, write_fact
 from farebox.jobs.pipeline import build_tables, fact_layouts, fact_sums, row_counts, write_all, write_dimensions, write_marts
 from farebox.operators.ids import temporary_copies
-from farebox.plans import corrections, marts, quality, star, zones
+from farebox.plans import corrections, marts, quality, refunds, star, zones
 from farebox.schemas import FACT_COLUMNS, RAW_WITH_SOURCE_SCHEMA
 from farebox.session import LastingTables, read_table, scratch_path
 from farebox.sources.landed import bind_raw_columns, yellow_rows
@@ -143,6 +143,49 @@ def withdraw(target: Target, files: list[str], lookup: DataFrame) -> DataFrame:
     return removed
 
 
+def reload_files(target: Target, files: list[str], newest: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Put ``newest`` in the place of what the raw table holds of ``files``, and let the fact and the marts follow.
+
+    Trips that stay keep their ids, and new ones are numbered after the last. Returns the
+    fact rows that left (``change`` 'removed') or joined ('added'). A run that failed
+    part-way can be repeated, and a second one changes nothing."""
+    spark = target.ingest.spark
+    raw = (target.raw().where(~F.col("source_file").isin(files))
+           .unionByName(bind_raw_columns(newest.where(F.col("source_file").isin(files)))))
+    fact, before = target.fact(), target.fact_sums()
+    last = fact.agg(F.max("trip_id")).first()[0] or 0
+    with temporary_copies(spark):
+        changes = LastingTables.fresh(spark, "reloaded")
+        removed = changes.write(corrections.leaving(fact, corrections.copies_beyond(fact, raw)), "removed")
+        added = changes.write(corrections.joining(corrections.copies_beyond(raw, fact), last), "added")
+    kept = fact.join(removed.select("trip_id"), "trip_id", "left_anti").select(*FACT_COLUMNS)
+    # Without rows, the old sums can't pass for those of the new fact if this run ends early.
+    target.sums.write(before["fare_sums"].limit(0), "fare_sums")
+    target.write_fact(kept.unionByName(added))
+    new = fact_sums(added)
+    sums = {name: target.sums.write(marts.sums_without(before[name], kept, removed, *keys).unionByName(new[name]), name)
+            for name, keys in KEYS.items()}
+    target.ingest.write(raw, "raw")
+    _write_marts(target, sums, lookup)
+    return removed.withColumn("change", F.lit("removed")).unionByName(added.withColumn("change", F.lit("added")))
+
+
+def net_refunds(staged: DataFrame, lookup: DataFrame, folder: str | None = None) -> DataFrame:
+    """Every refund among the trips of ``staged`` with the charge that it takes back.
+
+    ``folder`` gets the whole fact, the fact without both sides of each pair as
+    ``net_fact``, and the nine marts of the latter."""
+    target = Target.at(staged.sparkSession, folder)
+    fact = write_fact(target.analytics, staged, FACT)
+    with temporary_copies(staged.sparkSession):
+        pairs = target.analytics.write(refunds.pair_refunds(fact), "refunds")
+    net = target.analytics.write(refunds.without_pairs(fact, pairs), "net_fact")
+    sums = write_all(target.sums, fact_sums(net))
+    dims = write_dimensions(staged.sparkSession, staged, lookup, target.analytics)
+    write_marts(sums["place_sums"], sums["fare_sums"], dims, target.analytics)
+    return pairs
+
+
 def backfill_late_trips(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The trips that incremental loads passed over because they came late, now added to the fact.
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.ids import temporary_copies
-from farebox.plans import fares, fleet, marts, star
+from farebox.plans import cabs, fares, files, fleet, marts, months, reconcile, star
 from farebox.session import LastingTables, Warehouse, read_table, scratch_path
+from farebox.sources.landed import bind_raw_columns, yellow_rows
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,3 +133,31 @@ def expected_fare_audit(spark: SparkSession, tables_dir: str, folder: str | None
     lines = fares.fit_lines(rows.where(F.col("trip_id") % HELD_OUT != 0),
                             LastingTables(spark, folder or scratch_path(spark, "fares")))
     return fares.expected(rows, lines).select("trip_id", "fare_amount", "expected_fare")
+
+
+def empty_cab_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when cabs come in or leave empty, each trip counted once however often it was delivered."""
+    return cabs.empty_cab_moves(star.trip_columns(files.dedupe_trips(landed(spark, tables_dir))))
+
+
+def reconcile_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips and revenue that each mart leaves out, by reason."""
+    staged, fact, zones = star.stage_trips(landed(spark, tables_dir)), trips(spark, tables_dir), zone_dim(spark, tables_dir)
+    sums = Warehouse.fresh(spark, "reconcile-sums").write(marts.partial_sums(fact, *marts.PLACE_KEYS), "place_sums")
+    return reconcile.reconcile_marts(staged, zones, marts.top_zones(sums, zones), marts.top_routes(sums, zones),
+                                     marts.zone_hour_heatmap(sums, zones, star.dim_date(staged)))
+
+
+def month_figures_by_load(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """How far each month's figures had grown after every load.
+
+    The summaries of loads stay in ``folder`` as ``month_summaries``. A later run reads only
+    the files of loads that have none, so a repeated run counts nothing twice."""
+    tables = LastingTables(spark, folder or scratch_path(spark, "months"))
+    loads = files.file_first_seen(read_table(spark, tables_dir, "bucket_listings")).select(
+        F.col("object_name").alias("source_file"), F.col("first_run_id").alias("run_id"))
+    if tables.exists("month_summaries"):
+        loads = loads.join(tables.read("month_summaries").select("run_id").distinct(), "run_id", "left_anti")
+    first, second = (bind_raw_columns(yellow_rows(read_table(spark, tables_dir, name))) for name in ("landed_trips", "landed_trips_v2"))
+    new = star.trip_columns(first.unionByName(second).join(loads, "source_file"), keep=("run_id",))
+    return months.figures_by_load(tables.write(months.load_summaries(new), "month_summaries", mode="append"))

@@ -8,28 +8,23 @@ more than the seconds of an hour, the hours of a range, or one row for each rang
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.functions.timeparts import wall_seconds
 from farebox.plans import sqltext as q
 
 HOUR = 3600
 RANGE_HOURS = 24 * 30
 
 
-def _seconds(ts: str) -> Column:
-    """Seconds since 1970 by the clock on the wall, whatever the session's time zone."""
-    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
-    return days * 86400 + F.hour(ts) * HOUR + F.minute(ts) * 60 + F.second(ts)
-
-
 def trips_under_way_hourly(fact: DataFrame) -> DataFrame:
     """(hour_start, trips, peak_trips, mean_trips) of every hour with a trip under way.
 
     A trip is under way from its pickup up to, but not including, its dropoff. One that
     ends at the moment another begins doesn't overlap it."""
-    ends = F.explode(F.array(F.struct(_seconds("pickup_ts").alias("at"), F.lit(1).alias("change")),
-                             F.struct(_seconds("dropoff_ts").alias("at"), F.lit(-1).alias("change"))))
+    ends = F.explode(F.array(F.struct(wall_seconds("pickup_ts").alias("at"), F.lit(1).alias("change")),
+                             F.struct(wall_seconds("dropoff_ts").alias("at"), F.lit(-1).alias("change"))))
     seconds = (fact.where("dropoff_ts > pickup_ts").select(ends.alias("e")).select("e.*").groupBy("at").agg(
         F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("begun"),
         F.count_if(F.col("change") < 0).alias("ended")).withColumn("hour", F.floor(F.col("at") / HOUR)))
