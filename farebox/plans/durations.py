@@ -22,7 +22,7 @@ PRIOR_TRIPS = 1.0
 LONGEST = 300
 
 KEYS = {"pickup_terms": "pulocationid", "dropoff_terms": "dolocationid", "hour_factors": "hour_of_week"}
-HOUR_OF_WEEK = F.col("pickup_weekday_num") * 24 + F.col("pickup_hour")
+HOUR_OF_WEEK = "pickup_weekday_num * 24 + pickup_hour"
 
 
 @dataclass
@@ -61,7 +61,7 @@ def _least_squares(name: str) -> Column:
 
 def fit(trips: DataFrame, tables: LastingTables) -> Model:
     """Learn from ``trips`` (zones, weekday, hour and ``minutes``); what is learned stays in ``tables``."""
-    known = trips.where(F.col("minutes").between(0, LONGEST)).withColumn("hour_of_week", HOUR_OF_WEEK)
+    known = trips.where(F.col("minutes").between(0, LONGEST)).withColumn("hour_of_week", F.expr(HOUR_OF_WEEK))
     cells = tables.write(known.groupBy(*KEYS.values()).agg(
         F.count("*").alias("trips"), F.sum("minutes").cast("double").alias("minutes")), "duration_sums")
     # One row, with a mean of zero where there is nothing to learn from.
@@ -77,4 +77,4 @@ def fit(trips: DataFrame, tables: LastingTables) -> Model:
 def estimated(trips: DataFrame, model: Model) -> DataFrame:
     """``trips`` with ``est_minutes``, also for zones and hours that were never learned from."""
     minutes = (F.col("mean") + F.col("pickup_terms") + F.col("dropoff_terms")) * F.col("hour_factors")
-    return model.beside(trips.withColumn("hour_of_week", HOUR_OF_WEEK)).select(*trips.columns, minutes.alias("est_minutes"))
+    return model.beside(trips.withColumn("hour_of_week", F.expr(HOUR_OF_WEEK))).select(*trips.columns, minutes.alias("est_minutes"))
