@@ -122,3 +122,23 @@ def test_a_compacted_fact_keeps_its_rows_in_few_files(spark, small_dir, monkeypa
     assert target.write_fact(late, mode="append").count() == fact.count() + 5
     again = lasting.compact_fact_by_month(spark, small_dir, folder)
     assert again.agg(F.sum("trips")).first()[0] == fact.count() + 5
+
+
+def test_a_reloaded_file_replaces_its_trips(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="farebox-reload-")
+    lasting.withdraw_files(spark, odd_dir, [], folder)
+    target = lasting.Target.at(spark, folder)
+    before = {r.trip_id for r in target.fact().select("trip_id").collect()}
+    file = target.raw().groupBy("source_file").count().orderBy(F.desc("count")).first()["source_file"]
+    # Made-up new content: one vendor's trips are gone, the others have another tip.
+    newest = target.raw().where("vendorid = 2").withColumn("tip_amount", F.lit("7.77").cast("decimal(12,2)"))
+    lookup = read_table(spark, odd_dir, "taxi_zones")
+    changes = lasting.reload_files(target, [file], newest, lookup).select("change", "trip_id").collect()
+    assert same_trips(target.fact(), target.raw())
+    assert same_trips(target.raw().where(F.col("source_file") == file), newest.where(F.col("source_file") == file))
+    added = {r.trip_id for r in changes if r.change == "added"}
+    removed = {r.trip_id for r in changes if r.change == "removed"}
+    assert added == set(range(len(before) + 1, len(before) + len(added) + 1)) and added and removed
+    assert {r.trip_id for r in target.fact().select("trip_id").collect()} == before - removed | added
+    assert_marts_follow(target)
+    assert lasting.reload_files(target, [file], newest, lookup).isEmpty()
