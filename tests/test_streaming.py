@@ -112,3 +112,11 @@ def test_hourly_counts_keep_null_zones_and_late_rows(spark, bucket):
     got = {(r.window_start.isoformat(sep=" "), r.pulocationid, r.trips) for r in out.collect()}
     assert got == {("2024-01-01 10:00:00", 7, 2), ("2024-01-01 11:00:00", 7, 1),
                    ("2024-01-01 10:00:00", None, 1), ("2023-06-01 00:00:00", 7, 1)}
+
+
+def test_a_poll_of_known_objects_starts_no_stream(spark, bucket, monkeypatch):
+    write_object(spark, bucket["landing"], "yellow_a.parquet", [trip("2024-01-01 10:00:00")])
+    ingest.poll(spark, bucket["landing"], bucket["raw"], bucket["state"])
+    monkeypatch.setattr(ingest, "_loader", None)
+    again = ingest.poll(spark, bucket["landing"], bucket["raw"], bucket["state"])
+    assert (again.total_files, again.new_files, again.seen_files) == (1, [], 1)
