@@ -19,6 +19,8 @@ from farebox.streaming.changelog import batch_writer, latest
 
 DAILY_KEYS, DAILY_VALUES = ["trip_date"], ["trips", "revenue"]
 HOURLY_KEYS, HOURLY_VALUES = ["window_start", "pulocationid"], ["trips"]
+#: Every batch opens, saves and reports each partition of the state, which has a few million keys at most.
+STATE_PARTITIONS = 8
 
 
 def trip_file_stream(spark: SparkSession, folder: str, prefix: str = YELLOW_PREFIX,
@@ -53,13 +55,22 @@ def hourly_zone_counts(trips: DataFrame) -> DataFrame:
 
 
 def publish(aggregate: DataFrame, log_dir: str, checkpoint_dir: str, name: str) -> StreamingQuery:
-    """Run ``aggregate`` over everything available now, publishing changed rows per batch."""
-    return (aggregate.writeStream.queryName(name)
-            .outputMode("update")
-            .foreachBatch(batch_writer(log_dir))
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True)
-            .start())
+    """Run ``aggregate`` over everything available now, publishing changed rows per batch.
+
+    The query copies the session's settings when it starts, so the number of state
+    partitions holds for it alone."""
+    conf = aggregate.sparkSession.conf
+    partitions = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(min(int(partitions), STATE_PARTITIONS)))
+    try:
+        return (aggregate.writeStream.queryName(name)
+                .outputMode("update")
+                .foreachBatch(batch_writer(log_dir))
+                .option("checkpointLocation", checkpoint_dir)
+                .trigger(availableNow=True)
+                .start())
+    finally:
+        conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def run_daily_totals(spark: SparkSession, folder: str, log_dir: str, checkpoint_dir: str,

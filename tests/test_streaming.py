@@ -120,3 +120,16 @@ def test_a_poll_of_known_objects_starts_no_stream(spark, bucket, monkeypatch):
     monkeypatch.setattr(ingest, "_loader", None)
     again = ingest.poll(spark, bucket["landing"], bucket["raw"], bucket["state"])
     assert (again.total_files, again.new_files, again.seen_files) == (1, [], 1)
+
+
+def test_totals_keep_their_state_in_few_partitions(spark, bucket):
+    write_object(spark, bucket["landing"], "yellow_a.parquet", [trip("2024-01-01 10:00:00")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert totals.run_daily_totals(spark, bucket["landing"], bucket["log"], bucket["ckpt"]).count() == 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(os.path.join(bucket["ckpt"], "state", "0")) if name.isdigit()]
+    assert len(partitions) == totals.STATE_PARTITIONS
