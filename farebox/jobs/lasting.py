@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from farebox.functions.timeparts import month_first_day
 from farebox.jobs.incremental import replay_loads_in_landing_order
 from farebox.jobs.models import build_fact_full, landed, write_fact
-from farebox.jobs.pipeline import build_tables, fact_layouts, fact_sums, row_counts, write_all, write_dimensions, write_marts
+from farebox.jobs.pipeline import (
+    SUM_KEYS, build_tables, fact_layouts, fact_sums, row_counts, write_all, write_dimensions, write_marts,
+)
 from farebox.operators.ids import temporary_copies
 from farebox.plans import corrections, marts, quality, refunds, star, zones
 from farebox.schemas import FACT_COLUMNS, RAW_WITH_SOURCE_SCHEMA
@@ -25,7 +27,6 @@ from farebox.session import LastingTables, read_table, scratch_path
 from farebox.sources.landed import bind_raw_columns, yellow_rows
 
 FACT = "build_fact_full"
-KEYS = {"place_sums": marts.PLACE_KEYS, "fare_sums": marts.FARE_KEYS}
 WITHDRAWN = "withdrawn_files"
 #: Trips that one file of a compacted month should hold.
 FILE_TRIPS = 500_000
@@ -103,7 +104,7 @@ def build_and_test(spark: SparkSession, tables_dir: str, folder: str | None = No
 def _write_marts(target: Target, sums: dict[str, DataFrame], lookup: DataFrame) -> None:
     """Bring dimensions and marts up to date with the raw table and the sums of the fact."""
     dims = write_dimensions(target.ingest.spark, star.stage_trips(target.raw()), lookup, target.analytics)
-    write_marts(sums["place_sums"], sums["fare_sums"], dims, target.analytics)
+    write_marts(sums, dims, target.analytics)
 
 
 def add_missing(target: Target, wanted: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def withdraw(target: Target, files: list[str], lookup: DataFrame) -> DataFrame:
         removed = LastingTables.fresh(spark, "withdrawn").write(corrections.leaving(fact, surplus), "trips")
     left = target.write_fact(fact.join(removed.select("trip_id"), "trip_id", "left_anti").select(*FACT_COLUMNS))
     sums = {name: target.sums.write(marts.sums_without(before[name], left, removed, *keys), name)
-            for name, keys in KEYS.items()}
+            for name, keys in SUM_KEYS.items()}
     target.ingest.write(spark.createDataFrame([(f,) for f in files], "source_file string"), WITHDRAWN, mode="append")
     target.ingest.write(raw.where(~theirs), "raw")
     _write_marts(target, sums, lookup)
@@ -164,7 +165,7 @@ def reload_files(target: Target, files: list[str], newest: DataFrame, lookup: Da
     target.write_fact(kept.unionByName(added))
     new = fact_sums(added)
     sums = {name: target.sums.write(marts.sums_without(before[name], kept, removed, *keys).unionByName(new[name]), name)
-            for name, keys in KEYS.items()}
+            for name, keys in SUM_KEYS.items()}
     target.ingest.write(raw, "raw")
     _write_marts(target, sums, lookup)
     return removed.withColumn("change", F.lit("removed")).unionByName(added.withColumn("change", F.lit("added")))
@@ -182,7 +183,7 @@ def net_refunds(staged: DataFrame, lookup: DataFrame, folder: str | None = None)
     net = target.analytics.write(refunds.without_pairs(fact, pairs), "net_fact")
     sums = write_all(target.sums, fact_sums(net))
     dims = write_dimensions(staged.sparkSession, staged, lookup, target.analytics)
-    write_marts(sums["place_sums"], sums["fare_sums"], dims, target.analytics)
+    write_marts(sums, dims, target.analytics)
     return pairs
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.ids import number_rows
-from farebox.plans.star import number_trips, trip_columns
+from farebox.plans.star import number_trips
 from farebox.schemas import FACT_COLUMNS, RAW_COLUMNS
 from farebox.session import Warehouse
 
@@ -31,7 +31,7 @@ def copies_beyond(more: DataFrame, fewer: DataFrame) -> DataFrame:
 def joining(copies: DataFrame, last_id: int) -> DataFrame:
     """``copies`` as new fact rows, numbered in trip order after ``last_id``."""
     rows = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return number_trips(trip_columns(rows.select(*RAW_COLUMNS)), start=last_id)
+    return number_trips(rows.select(*RAW_COLUMNS), start=last_id)
 
 
 def leaving(fact: DataFrame, copies: DataFrame) -> DataFrame:

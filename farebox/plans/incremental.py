@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.timeparts import parse_trip_time
-from farebox.operators.ids import number_rows
 from farebox.plans.files import file_first_seen
-from farebox.plans.star import trip_columns
-from farebox.schemas import FACT_COLUMNS, RAW_COLUMNS, TRIP_ORDER
+from farebox.plans.star import number_trips
+from farebox.schemas import RAW_COLUMNS
 from farebox.sources.landed import yellow_rows
 
 
@@ -58,9 +57,7 @@ def replay_loads(landed: DataFrame, loads: DataFrame) -> DataFrame:
     a rank and then load together. Returns fact columns plus ``load_rank``.
     """
     decided = _decide(landed, loads).where("loaded")
-    trips = trip_columns(decided.select(*RAW_COLUMNS, "load_rank"), keep=("load_rank",))
-    numbered = number_rows(trips, ["load_rank"] + TRIP_ORDER, id_col="trip_id")
-    return numbered.select(*FACT_COLUMNS, "load_rank")
+    return number_trips(decided, before=("load_rank",))
 
 
 def late_rows_skipped(landed: DataFrame, loads: DataFrame) -> DataFrame:

@@ -12,7 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.jobs import models
-from farebox.plans import cabs, months, reconcile
+from farebox.jobs.pipeline import fact_sums
+from farebox.operators.ids import number_rows
+from farebox.plans import cabs, months, reconcile, star
+from farebox.schemas import FACT_COLUMNS, RAW_COLUMNS
 from farebox.session import LastingTables
 from tests.compare import assert_same_rows, duck, duck_rows
 
@@ -110,3 +113,28 @@ def test_empty_cabs_of_the_landed_trips(spark, mid_dir):
     trips = models.star.trip_columns(models.files.dedupe_trips(models.landed(spark, mid_dir))).select(
         "pickup_ts", "dropoff_ts", "pulocationid", "dolocationid")
     assert {(r.zone_id, r.hour_start): tuple(r)[2:] for r in rows} == by_hand([tuple(r) for r in trips.collect()], 30)
+
+
+def test_stored_sums_grow_with_zones_and_hours_not_with_trips(spark):
+    # Made-up trips: 10 pickup and 10 dropoff zones in each of 5 hours.
+    trips = spark.range(500).selectExpr(
+        "CAST(id % 10 AS int) AS pulocationid", "CAST(id DIV 10 % 10 AS int) AS dolocationid",
+        "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, CAST(id DIV 100 AS int)) AS pickup_ts", "1 AS payment_type",
+        "CAST(5 AS decimal(12,2)) AS total_amount", "CAST(1 AS decimal(12,2)) AS tip_amount",
+        "CAST(2 AS decimal(12,2)) AS trip_distance", "CAST(9 AS bigint) AS trip_duration_min").selectExpr(
+        "*", "to_date(pickup_ts) AS trip_date", "hour(pickup_ts) AS pickup_hour")
+    cells = {name: df.count() for name, df in fact_sums(trips).items()}
+    assert cells == {"place_sums": 50, "route_sums": 100, "dropoff_sums": 10, "fare_sums": 1}
+
+
+def test_only_raw_columns_are_sorted_to_number_trips(spark, small_dir, monkeypatch):
+    sorted_columns = []
+
+    def number(rows, order, **kwargs):
+        sorted_columns.extend(rows.columns)
+        return number_rows(rows, order, **kwargs)
+
+    monkeypatch.setattr(star, "number_rows", number)
+    fact = star.fact_full(star.stage_trips(models.landed(spark, small_dir)))
+    assert fact.columns == FACT_COLUMNS
+    assert sorted(sorted_columns) == sorted([*RAW_COLUMNS, "pickup_ts"])
