@@ -157,8 +157,10 @@ def reload_files(target: Target, files: list[str], newest: DataFrame, lookup: Da
     last = fact.agg(F.max("trip_id")).first()[0] or 0
     with temporary_copies(spark):
         changes = LastingTables.fresh(spark, "reloaded")
-        removed = changes.write(corrections.leaving(fact, corrections.copies_beyond(fact, raw)), "removed")
-        added = changes.write(corrections.joining(corrections.copies_beyond(raw, fact), last), "added")
+        differing = changes.write(corrections.copy_changes(fact, raw), "differing")
+        more = differing.where("copies < 0").withColumn("copies", -F.col("copies"))
+        removed = changes.write(corrections.leaving(fact, differing.where("copies > 0")), "removed")
+        added = changes.write(corrections.joining(more, last), "added")
     kept = fact.join(removed.select("trip_id"), "trip_id", "left_anti").select(*FACT_COLUMNS)
     # Without rows, the old sums can't pass for those of the new fact if this run ends early.
     target.sums.write(before["fare_sums"].limit(0), "fare_sums")

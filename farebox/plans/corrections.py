@@ -23,9 +23,14 @@ def copies_beyond(more: DataFrame, fewer: DataFrame) -> DataFrame:
     """The 19 raw columns and ``copies``: by how many rows ``more`` exceeds ``fewer``, where it does.
 
     Rows without pickup text are never in a fact and don't count."""
-    signed = more.select(*RAW_COLUMNS, F.lit(1).alias("sign")).unionAll(fewer.select(*RAW_COLUMNS, F.lit(-1)))
+    return copy_changes(more, fewer).where("copies > 0")
+
+
+def copy_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The 19 raw columns and ``copies`` of every trip whose number of rows differs: how many fewer there are ``after``."""
+    signed = before.select(*RAW_COLUMNS, F.lit(1).alias("sign")).unionAll(after.select(*RAW_COLUMNS, F.lit(-1)))
     return (signed.where("tpep_pickup_datetime IS NOT NULL").groupBy(*RAW_COLUMNS)
-            .agg(F.sum("sign").alias("copies")).where("copies > 0"))
+            .agg(F.sum("sign").alias("copies")).where("copies != 0"))
 
 
 def joining(copies: DataFrame, last_id: int) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from farebox.jobs import models
 from farebox.jobs.pipeline import fact_sums
 from farebox.operators.ids import number_rows
-from farebox.plans import cabs, months, reconcile, star
-from farebox.schemas import FACT_COLUMNS, RAW_COLUMNS
+from farebox.plans import cabs, corrections, months, reconcile, star
+from farebox.schemas import FACT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from farebox.session import LastingTables
 from tests.compare import assert_same_rows, duck, duck_rows
 
@@ -138,3 +138,12 @@ def test_only_raw_columns_are_sorted_to_number_trips(spark, small_dir, monkeypat
     fact = star.fact_full(star.stage_trips(models.landed(spark, small_dir)))
     assert fact.columns == FACT_COLUMNS
     assert sorted(sorted_columns) == sorted([*RAW_COLUMNS, "pickup_ts"])
+
+
+def test_one_comparison_finds_trips_that_left_and_joined(spark):
+    # Made-up trips, told apart by their vendor.
+    def rows(*vendors):
+        return spark.createDataFrame([{"vendorid": v, "tpep_pickup_datetime": "2024-01-01 10:00:00"} for v in vendors], RAW_SCHEMA)
+
+    changes = corrections.copy_changes(rows(1, 1, 1, 2, 3), rows(1, 2, 4, 4))
+    assert {(r.vendorid, r.copies) for r in changes.collect()} == {(1, 2), (3, 1), (4, -2)}
