@@ -114,9 +114,9 @@ def add_missing(target: Target, wanted: DataFrame, lookup: DataFrame) -> DataFra
     target.fact_sums()
     fact = target.fact()
     last = fact.agg(F.max("trip_id")).first()[0] or 0
+    missing = LastingTables.fresh(fact.sparkSession, "missing")
     with temporary_copies(fact.sparkSession):
-        new = LastingTables.fresh(fact.sparkSession, "missing").write(
-            corrections.joining(corrections.copies_beyond(wanted, fact), last), "trips")
+        new = missing.write(corrections.joining(missing.write(corrections.copies_beyond(wanted, fact), "copies"), last), "trips")
     target.write_fact(new, mode="append")
     sums = {name: target.sums.write(df, name, mode="append") for name, df in fact_sums(new).items()}
     _write_marts(target, sums, lookup)

@@ -8,6 +8,10 @@ The tagged rows are written as a Parquet table in the shared checkpoint
 folder, which fixes the partitioning for both uses below, cuts the lineage
 and survives lost executors. A table of per-partition counts, one row per
 partition, gives each partition its starting offset and is broadcast back.
+
+When the order starts with something coarse that takes many values, such as the
+hour of a trip, counting these cells first tells where each one's ids start. The
+rows are then shuffled once and numbered as they are written, without a copy.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +28,8 @@ from pyspark.sql import functions as F
 from farebox.session import scratch_path
 
 _POS_MASK = (1 << 33) - 1
+#: Rows that one task sorts when cells are counted first; a larger cell is numbered by ranges.
+TASK_ROWS = 250_000
 _copies: ContextVar[list[str] | None] = ContextVar("numbered copies", default=None)
 
 
@@ -50,12 +57,17 @@ def _sort_exprs(order: list[str | Column]) -> list[Column]:
 
 
 def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "row_id",
-                start: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
+                start: int | Column = 0, num_partitions: int | None = None,
+                cells: list[Column] | None = None) -> DataFrame:
     """Add ``id_col`` = start + 1 .. start + n in ``order`` (ascending, NULLs last).
 
     Rows that tie on the whole order get distinct ids in an arbitrary order;
-    callers order by every column, so such rows are identical.
+    callers order by every column, so such rows are identical. ``cells`` are
+    expressions that sort like the start of ``order`` but take far fewer values than
+    there are rows. With them ``df`` is read twice, the first time for these alone.
     """
+    if cells:
+        return _number_by_cells(df, order, id_col, start, cells)
     spark = df.sparkSession
     salt = "__number_salt"
     keys = _sort_exprs(order) + [F.col(salt).asc()]
@@ -93,3 +105,41 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "row_id"
     return (tagged.join(F.broadcast(offsets), "__part")
                   .withColumn(id_col, (base.cast("bigint") + F.col("__offset") + F.col("__pos") + 1).cast("bigint"))
                   .drop("__part", "__pos", "__offset"))
+
+
+def _number_by_cells(df: DataFrame, order: list[str | Column], id_col: str, start: int | Column,
+                     cells: list[Column]) -> DataFrame:
+    keys = [f"__cell{i}" for i in range(len(cells))]
+    counted = df.select(*[c.alias(k) for c, k in zip(cells, keys)]).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    found = sorted((tuple(r) for r in counted.collect()), key=lambda r: [(v is None, v) for v in r[:-1]])
+    # Neighbouring cells share a task until it is full; ``firsts`` has the number of rows before each task's.
+    places, firsts, before, large, room = [], [], 0, 0, 0
+    for *cell, n in found:
+        if n > TASK_ROWS:
+            places.append((*cell, -1, before - large))
+            large, room = large + n, 0
+        else:
+            if n > room:
+                firsts.append(before)
+                room = TASK_ROWS
+            places.append((*cell, len(firsts) - 1, 0))
+            room -= n
+        before += n
+    base = (start if isinstance(start, Column) else F.lit(start)).cast("bigint")
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)) + 1
+    if before <= TASK_ROWS:
+        return df.repartition(1).sortWithinPartitions(*_sort_exprs(order)).withColumn(id_col, base + position)
+    kinds = ", ".join(f"{k} {kind}" for k, kind in counted.dtypes[:-1])
+    placed = df.sparkSession.createDataFrame(places, f"{kinds}, __task int, __shift bigint")
+    same = reduce(Column.__and__, [c.eqNullSafe(placed[k]) for c, k in zip(cells, keys)])
+    # One row per cell: a bounded table, safe to broadcast.
+    rows = df.join(F.broadcast(placed), same).drop(*keys)
+    parts = []
+    if firsts:
+        dealt = rows.where("__task >= 0").drop("__shift").repartitionById(len(firsts), "__task")
+        parts.append(dealt.sortWithinPartitions(*_sort_exprs(order))
+                     .withColumn(id_col, base + F.get(F.lit(firsts).cast("array<bigint>"), "__task") + position).drop("__task"))
+    if large:
+        ranged = number_rows(rows.where("__task < 0").drop("__task"), order, id_col=id_col)
+        parts.append(ranged.withColumn(id_col, base + F.col("__shift") + F.col(id_col)).drop("__shift"))
+    return reduce(DataFrame.unionByName, parts)

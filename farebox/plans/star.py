@@ -123,7 +123,8 @@ def number_trips(staged: DataFrame, start: int | Column = 0, loaded_at: Column |
     ``before`` names columns to order by first, which are kept. Only raw columns are
     shuffled and sorted; what follows from them is added to the numbered rows."""
     rows = with_pickup(staged).select(*RAW_COLUMNS, "pickup_ts", *before)
-    numbered = number_rows(rows, [*before, *TRIP_ORDER], id_col="trip_id", start=start)
+    hour = F.unix_date(F.to_date("pickup_ts")) * 24 + F.hour("pickup_ts")
+    numbered = number_rows(rows, [*before, *TRIP_ORDER], id_col="trip_id", start=start, cells=[*map(F.col, before), hour])
     return trip_columns(numbered, loaded_at, keep=("trip_id", *before)).select(*FACT_COLUMNS, *before)
 
 

@@ -5,13 +5,17 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farebox.functions.exact import round_ratio
+from farebox.jobs import models
+from farebox.operators import ids
 from farebox.operators.ids import number_rows
+from farebox.plans import star
 
 
 def half_away(x: Fraction, digits: int) -> float:
@@ -47,3 +51,24 @@ def test_number_rows_matches_global_row_number(spark, data):
     got = number_rows(df, ["a", "b"], id_col="id", start=100).select("id", "a", "b")
     want = df.select((F.row_number().over(Window.orderBy(*order)) + 100).cast("bigint").alias("id"), "a", "b")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows)
+def test_rows_of_counted_cells_get_the_same_ids(spark, data):
+    """With tasks of 5 rows, so that cells share tasks and larger ones are numbered by ranges."""
+    df = spark.createDataFrame(data, "a int, b string").repartition(3)
+    order = [F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last()]
+    want = df.select((F.row_number().over(Window.orderBy(*order)) + 100).cast("bigint").alias("id"), "a", "b")
+    for most in (5, 20):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(ids, "TASK_ROWS", most)
+            got = number_rows(df, ["a", "b"], id_col="id", start=100, cells=[F.col("a")]).select("id", "a", "b")
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_trips_are_numbered_without_a_copy(spark, small_dir):
+    with ids.temporary_copies(spark):
+        fact = star.fact_full(star.stage_trips(models.landed(spark, small_dir)))
+        assert ids._copies.get() == []
+        assert fact.count() > 0
