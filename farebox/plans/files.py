@@ -54,9 +54,12 @@ def overwritten_objects(listings: DataFrame) -> DataFrame:
 
 
 def duplicate_trip_report(landed: DataFrame) -> DataFrame:
-    """Sets of identical yellow trip rows with two or more copies, and in how many files."""
+    """Sets of identical yellow trip rows with two or more copies, and in how many files.
+
+    The names of a trip's files are collected, because a distinct count would shuffle
+    all trips a second time."""
     g = yellow_rows(landed).groupBy(*RAW_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"))
+        F.count(F.lit(1)).alias("copies"), F.size(F.collect_set("source_file")).alias("files"))
     return g.where(F.col("copies") >= 2).select(*RAW_COLUMNS, F.col("copies").cast("bigint"),
                                                 F.col("files").cast("bigint"))
 

@@ -7,7 +7,7 @@ import contextlib
 import io
 
 from farebox.jobs.models import landed, trips, zone_dim
-from farebox.plans import marts, star
+from farebox.plans import files, marts, star
 
 
 def plan_of(df) -> str:
@@ -75,3 +75,8 @@ def test_ids_follow_the_global_order(spark, small_dir):
                                            *TRIP_ORDER)
     assert fact.exceptAll(expected).count() == 0
     assert expected.exceptAll(fact).count() == 0
+
+
+def test_repeated_trips_are_shuffled_once(spark, small_dir):
+    plan = plan_of(files.duplicate_trip_report(landed(spark, small_dir)))
+    assert plan.count("hashpartitioning(") == 1
