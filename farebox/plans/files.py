@@ -68,10 +68,16 @@ def dedupe_trips(landed: DataFrame) -> DataFrame:
     """Distinct yellow trips, with the smallest file name holding each and its copy count.
 
     The aggregate combines map-side, so a trip repeated a huge number of
-    times is reduced before the shuffle.
+    times is reduced before the shuffle. Files are compared by their place in
+    name order: Spark would sort all trips to find the smallest text.
     """
-    return yellow_rows(landed).groupBy(*RAW_COLUMNS).agg(
-        F.min("source_file").alias("first_file"), F.count(F.lit(1)).alias("copies"))
+    rows = yellow_rows(landed)
+    # One row per file: a small table, ranked in one window.
+    files = rows.select("source_file").distinct().select(
+        "source_file", F.row_number().over(Window.orderBy("source_file")).alias("file_no"))
+    trips = rows.join(F.broadcast(files), "source_file").groupBy(*RAW_COLUMNS).agg(
+        F.min("file_no").alias("file_no"), F.count(F.lit(1)).alias("copies"))
+    return trips.join(F.broadcast(files), "file_no").select(*RAW_COLUMNS, F.col("source_file").alias("first_file"), "copies")
 
 
 def reloaded_file_overlap(landed: DataFrame) -> DataFrame:

@@ -80,3 +80,8 @@ def test_ids_follow_the_global_order(spark, small_dir):
 def test_repeated_trips_are_shuffled_once(spark, small_dir):
     plan = plan_of(files.duplicate_trip_report(landed(spark, small_dir)))
     assert plan.count("hashpartitioning(") == 1
+
+
+def test_trips_are_not_sorted_to_find_their_first_file(spark, small_dir):
+    plan = plan_of(files.dedupe_trips(landed(spark, small_dir)))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
