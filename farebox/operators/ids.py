@@ -127,15 +127,14 @@ def _number_by_cells(df: DataFrame, order: list[str | Column], id_col: str, star
         before += n
     base = (start if isinstance(start, Column) else F.lit(start)).cast("bigint")
     position = F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)) + 1
-    if before <= TASK_ROWS:
-        return df.repartition(1).sortWithinPartitions(*_sort_exprs(order)).withColumn(id_col, base + position)
     kinds = ", ".join(f"{k} {kind}" for k, kind in counted.dtypes[:-1])
     placed = df.sparkSession.createDataFrame(places, f"{kinds}, __task int, __shift bigint")
     same = reduce(Column.__and__, [c.eqNullSafe(placed[k]) for c, k in zip(cells, keys)])
     # One row per cell: a bounded table, safe to broadcast.
     rows = df.join(F.broadcast(placed), same).drop(*keys)
     parts = []
-    if firsts:
+    if firsts or not large:
+        firsts = firsts or [0]
         dealt = rows.where("__task >= 0").drop("__shift").repartitionById(len(firsts), "__task")
         parts.append(dealt.sortWithinPartitions(*_sort_exprs(order))
                      .withColumn(id_col, base + F.get(F.lit(firsts).cast("array<bigint>"), "__task") + position).drop("__task"))
