@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farebox.jobs.refresh import MARTS, RefreshPaths, current_table, hourly_refresh, mart_totals
 from farebox.jobs.pipeline import build_marts
+from farebox.plans import marts
 from farebox.schemas import FACT_COLUMNS
 from tests.test_streaming import trip, write_object
 
@@ -74,3 +75,8 @@ def test_failed_refresh_is_finished_by_the_next_poll(spark, paths):
     assert fact(spark, paths).count() == 1
     assert fact(spark, paths).agg(F.max("trip_id")).first()[0] == 1
     assert hourly_refresh(spark, paths, zones(spark)) == (0, False)
+
+
+def test_mart_expressions_are_built_once(spark):
+    assert marts._summed_again() is marts._summed_again()
+    assert marts._means() is marts._means()
