@@ -14,7 +14,7 @@ from farebox.session import Warehouse, read_table
 
 def _rows_of(landed_df: DataFrame, loads: DataFrame, rank: int) -> DataFrame:
     files = loads.where(F.col("load_rank") == rank).select("source_file")
-    return landed_df.join(files, "source_file", "left_semi")
+    return landed_df.join(F.broadcast(files), "source_file", "left_semi")
 
 
 def build_fact_incremental(spark: SparkSession, tables_dir: str, cutoff_run: int | None = None) -> DataFrame:

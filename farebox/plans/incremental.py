@@ -38,12 +38,13 @@ def landing_order(listings: DataFrame, landed: DataFrame) -> DataFrame:
 def _decide(landed: DataFrame, loads: DataFrame) -> DataFrame:
     """Trips of every load with ``pickup_ts``, ``load_rank``, ``mark`` and ``loaded``."""
     staged = yellow_rows(landed).select(*RAW_COLUMNS, "source_file")
-    with_load = staged.join(loads, "source_file")
+    # Loads and marks have one row per file at most, which Spark can't tell from the size of the trips behind them.
+    with_load = staged.join(F.broadcast(loads), "source_file")
     parsed = with_load.withColumn("pickup_ts", parse_trip_time("tpep_pickup_datetime"))
     per_load = parsed.groupBy("load_rank").agg(F.max("pickup_ts").alias("max_pickup"))
     before = Window.orderBy("load_rank").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_load.select("load_rank", F.max("max_pickup").over(before).alias("mark"))
-    decided = parsed.join(marks, "load_rank")
+    decided = parsed.join(F.broadcast(marks), "load_rank")
     first = F.col("load_rank") == 1
     newer = F.col("pickup_ts").isNotNull() & (F.col("mark").isNull() | (F.col("pickup_ts") > F.col("mark")))
     loaded = (first & F.col("tpep_pickup_datetime").isNotNull()) | (~first & newer)

@@ -7,7 +7,7 @@ import contextlib
 import io
 
 from farebox.jobs.models import landed, trips, zone_dim
-from farebox.plans import files, marts, star
+from farebox.plans import files, incremental, marts, star
 
 
 def plan_of(df) -> str:
@@ -85,3 +85,14 @@ def test_repeated_trips_are_shuffled_once(spark, small_dir):
 def test_trips_are_not_sorted_to_find_their_first_file(spark, small_dir):
     plan = plan_of(files.dedupe_trips(landed(spark, small_dir)))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_trips_stay_in_place_to_find_their_load(spark, small_dir):
+    loads = spark.createDataFrame([("yellow_tripdata_2024-01-p000-1.parquet", 1)], "source_file string, load_rank int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        plan = plan_of(incremental.late_rows_skipped(landed(spark, small_dir), loads))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 2
