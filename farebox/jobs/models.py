@@ -144,10 +144,12 @@ def reconcile_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trips and revenue that each mart leaves out, by reason."""
     staged, fact, zones = star.stage_trips(landed(spark, tables_dir)), trips(spark, tables_dir), zone_dim(spark, tables_dir)
     wh = Warehouse.fresh(spark, "reconcile-sums")
-    places = wh.write(marts.partial_sums(fact, *marts.PLACE_KEYS), "place_sums")
+    # By hour, trips are only counted: with all sums, a task would hold a wide row for nearly each of its trips.
+    days = wh.write(marts.partial_sums(fact, "trip_date", "pulocationid"), "day_sums")
+    hours = wh.write(marts.partial_sums(fact, *marts.PLACE_KEYS).select(*marts.PLACE_KEYS, "trips"), "hour_counts")
     routes = wh.write(marts.partial_sums(fact, *marts.ROUTE_KEYS), "route_sums")
-    return reconcile.reconcile_marts(staged, zones, marts.top_zones(places, zones, routes=routes), marts.top_routes(routes, zones),
-                                     marts.zone_hour_heatmap(places, zones, star.dim_date(staged)))
+    return reconcile.reconcile_marts(staged, zones, marts.top_zones(days, zones, routes=routes), marts.top_routes(routes, zones),
+                                     marts.zone_hour_heatmap(hours, zones, star.dim_date(staged)))
 
 
 def month_figures_by_load(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

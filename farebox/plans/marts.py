@@ -76,6 +76,8 @@ PLACE_KEYS = ("trip_date", "pickup_hour", "pulocationid")
 ROUTE_KEYS = ("pulocationid", "dolocationid")
 DROPOFF_KEYS = ("trip_date", "dolocationid")
 FARE_KEYS = ("payment_type", "fare_bin_order")
+#: What no mart needs by place. That grain has by far the most cells, so they don't carry it.
+NOT_BY_PLACE = ("s_amt2", "s_cctip", "c_cctip", "s_mile", "c_mile", "max_pickup")
 
 
 @cache
@@ -97,14 +99,16 @@ def _first_sums() -> list[Column]:
     ]
 
 
+#: How each aggregate is summed up further.
+_AGAIN = dict.fromkeys(("trips", "s_amt", "c_amt", "s_amt2", "s_dist", "c_dist", "s_dur", "c_dur", "s_tip", "c_tip",
+                        "s_cctip", "c_cctip", "s_mile", "c_mile"), F.sum) | {
+    "min_amt": F.min, "max_amt": F.max, "max_pickup": F.max}
+
+
 @cache
-def _summed_again() -> list[Column]:
-    """The same aggregates over rows that hold them already."""
-    extremes = [F.min("min_amt").alias("min_amt"), F.max("max_amt").alias("max_amt"),
-                F.max("max_pickup").alias("max_pickup")]
-    sums = ("trips", "s_amt", "c_amt", "s_amt2", "s_dist", "c_dist", "s_dur", "c_dur", "s_tip", "c_tip",
-            "s_cctip", "c_cctip", "s_mile", "c_mile")
-    return [F.sum(c).alias(c) for c in sums] + extremes
+def _summed_again(*without: str) -> list[Column]:
+    """The same aggregates over rows that hold them already, apart from those ``without``."""
+    return [again(c).alias(c) for c, again in _AGAIN.items() if c not in without]
 
 
 def with_fare_band(fact: DataFrame) -> DataFrame:
@@ -119,10 +123,11 @@ def partial_sums(fact: DataFrame, *keys: str) -> DataFrame:
     if keys == DROPOFF_KEYS:
         return fact.groupBy(*keys).agg((F.sum("trips") if "trips" in fact.columns else F.count("*")).alias("trips"))
     if "trips" in fact.columns:
-        return fact.groupBy(*keys).agg(*_summed_again())
+        return fact.groupBy(*keys).agg(*_summed_again(*[c for c in _AGAIN if c not in fact.columns]))
     if "fare_bin_order" in keys:
         fact = with_fare_band(fact)
-    return fact.groupBy(*keys).agg(*_first_sums())
+    sums = fact.groupBy(*keys).agg(*_first_sums())
+    return sums.drop(*NOT_BY_PLACE) if keys == PLACE_KEYS else sums
 
 
 def sums_without(sums: DataFrame, left: DataFrame, removed: DataFrame, *keys: str) -> DataFrame:
@@ -171,7 +176,7 @@ def daily_summary(fact: DataFrame, dates: DataFrame, dropoffs: DataFrame | None
     reached = partial_sums(fact if dropoffs is None else dropoffs, *DROPOFF_KEYS).groupBy("trip_date").agg(
         F.count("dolocationid").alias("unique_dropoff_zones"))
     daily = _with_means(partial_sums(fact, "trip_date", "pulocationid").groupBy("trip_date").agg(
-        *_summed_again(), F.count("pulocationid").alias("unique_pickup_zones"),
+        *_summed_again(*NOT_BY_PLACE), F.count("pulocationid").alias("unique_pickup_zones"),
     )).withColumnRenamed("trips", "total_trips").join(reached, "trip_date")
     d = dates.select("date_id", "date", "day_name", "day_of_week", "is_weekend", "month_name", "year", "quarter")
     joined = daily.join(d, daily["trip_date"] == d["date_id"], "inner")
@@ -217,7 +222,7 @@ def monthly_trends(fact: DataFrame, dropoffs: DataFrame | None = None) -> DataFr
         month_first_instant("trip_date").alias("of")).agg(F.count_distinct("dolocationid").alias("unique_dropoff_locations"))
     daily = partial_sums(fact, "trip_date", "pulocationid")
     monthly = _with_means(daily.groupBy(month_first_instant("trip_date").alias("month")).agg(
-        *_summed_again(),
+        *_summed_again(*NOT_BY_PLACE),
         F.count_distinct("trip_date").alias("operating_days"),
         F.count_distinct("pulocationid").alias("unique_pickup_locations"),
     )).withColumnRenamed("trips", "total_trips")
@@ -265,7 +270,7 @@ def peak_hours(fact: DataFrame, dates: DataFrame, percentile: float = 0.75) -> D
     by_day = partial_sums(fact, "trip_date", "pickup_hour")
     d = dates.select("date_id", "is_weekend")
     cells = _with_means(by_day.join(d, by_day["trip_date"] == d["date_id"], "inner")
-                        .groupBy("pickup_hour", "is_weekend").agg(*_summed_again()))
+                        .groupBy("pickup_hour", "is_weekend").agg(*_summed_again(*NOT_BY_PLACE)))
     wd = ~F.col("is_weekend")
     we = F.col("is_weekend")
     hourly = cells.groupBy("pickup_hour").agg(
@@ -348,7 +353,7 @@ def top_zones(fact: DataFrame, zones: DataFrame, k: int = 20, routes: DataFrame
         F.count_distinct("dolocationid").alias("unique_destinations"))
     cells = partial_sums(fact, "trip_date", "pulocationid").join(z, "pulocationid")
     g = _with_means(cells.groupBy(*names).agg(
-        *_summed_again(), F.count_distinct("trip_date").alias("active_days"),
+        *_summed_again(*NOT_BY_PLACE), F.count_distinct("trip_date").alias("active_days"),
     )).withColumnRenamed("trips", "trip_count")
     g = g.join(reached, reduce(Column.__and__, [g[c].eqNullSafe(reached[f"of_{c}"]) for c in names]))
     labels = [F.col("pickup_zone").asc_nulls_last(), F.col("borough").asc_nulls_last(),

@@ -12,11 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.jobs import models
-from farebox.jobs.pipeline import fact_sums
+from farebox.jobs.pipeline import fact_layouts, fact_sums
 from farebox.operators.ids import number_rows
 from farebox.plans import cabs, corrections, months, reconcile, star
 from farebox.schemas import FACT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
-from farebox.session import LastingTables
+from farebox.session import LastingTables, Warehouse
 from tests.compare import assert_same_rows, duck, duck_rows
 
 START = dt.datetime(2024, 1, 31, 20)
@@ -147,3 +147,21 @@ def test_one_comparison_finds_trips_that_left_and_joined(spark):
 
     changes = corrections.copy_changes(rows(1, 1, 1, 2, 3), rows(1, 2, 4, 4))
     assert {(r.vendorid, r.copies) for r in changes.collect()} == {(1, 2), (3, 1), (4, -2)}
+
+
+def test_sums_by_place_hold_only_what_marts_read(spark):
+    assert sorted(fact_layouts()[1]["place_sums"].names) == sorted([
+        "trip_date", "pickup_hour", "pulocationid", "trips", "s_amt", "c_amt", "min_amt", "max_amt", "s_dist", "c_dist",
+        "s_dur", "c_dur", "s_tip", "c_tip"])
+
+
+def test_trips_are_only_counted_by_hour_to_reconcile_marts(spark, small_dir, monkeypatch):
+    written, write = [], Warehouse.write
+
+    def noted(self, df, table, *args, **kwargs):
+        written.append(df.columns)
+        return write(self, df, table, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "write", noted)
+    models.reconcile_marts(spark, small_dir)
+    assert [c for c in written if "pickup_hour" in c] == [["trip_date", "pickup_hour", "pulocationid", "trips"]]
