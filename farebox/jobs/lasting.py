@@ -77,7 +77,7 @@ def load_files(target: Target, deliveries: Iterable[DataFrame]) -> DataFrame:
     known = target.raw().select("source_file")
     if target.ingest.exists(WITHDRAWN):
         known = known.union(target.ingest.read(WITHDRAWN))
-    known = known.distinct()
+    known = F.broadcast(known.distinct())  # one row per file
     for rows in deliveries:
         new = bind_raw_columns(yellow_rows(rows)).join(known, "source_file", "left_anti").select(*RAW_WITH_SOURCE_SCHEMA.names)
         if not new.isEmpty():
@@ -116,8 +116,8 @@ def add_missing(target: Target, wanted: DataFrame, lookup: DataFrame) -> DataFra
     last = fact.agg(F.max("trip_id")).first()[0] or 0
     missing = LastingTables.fresh(fact.sparkSession, "missing")
     with temporary_copies(fact.sparkSession):
-        new = missing.write(corrections.joining(missing.write(corrections.copies_beyond(wanted, fact), "copies"), last), "trips")
-    target.write_fact(new, mode="append")
+        target.write_fact(corrections.joining(missing.write(corrections.copies_beyond(wanted, fact), "copies"), last), mode="append")
+    new = target.fact().where(F.col("trip_id") > last)
     sums = {name: target.sums.write(df, name, mode="append") for name, df in fact_sums(new).items()}
     _write_marts(target, sums, lookup)
     return new
@@ -198,7 +198,7 @@ def backfill_late_trips(spark: SparkSession, tables_dir: str, folder: str | None
     if not target.analytics.exists(FACT):
         target.analytics.write(replay_loads_in_landing_order(spark, tables_dir), FACT)
     listed = read_table(spark, tables_dir, "bucket_listings").select(F.col("object_name").alias("source_file")).distinct()
-    raw = load_files(target, [landed(spark, tables_dir).join(listed, "source_file", "left_semi")])
+    raw = load_files(target, [landed(spark, tables_dir).join(F.broadcast(listed), "source_file", "left_semi")])
     return add_missing(target, raw, read_table(spark, tables_dir, "taxi_zones"))
 
 

@@ -142,3 +142,9 @@ def test_a_reloaded_file_replaces_its_trips(spark, odd_dir):
     assert {r.trip_id for r in target.fact().select("trip_id").collect()} == before - removed | added
     assert_marts_follow(target)
     assert lasting.reload_files(target, [file], newest, lookup).isEmpty()
+
+
+def test_backfilled_trips_are_stored_once(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="farebox-backfill-")
+    added = lasting.backfill_late_trips(spark, small_dir, folder)
+    assert not added.isEmpty() and all(folder in file for file in added.inputFiles())
