@@ -133,9 +133,10 @@ def withdraw(target: Target, files: list[str], lookup: DataFrame) -> DataFrame:
     theirs = F.col("source_file").isin(files)
     with temporary_copies(spark):
         # Copies that other files delivered as well stay, however many of the trip's rows an earlier run removed.
-        surplus = corrections.copies_beyond(fact, raw.where(~theirs))
+        gone = raw.where(theirs)
+        surplus = corrections.copies_beyond(corrections.near(fact, gone), corrections.near(raw.where(~theirs), gone))
         removed = LastingTables.fresh(spark, "withdrawn").write(corrections.leaving(fact, surplus), "trips")
-    left = target.write_fact(fact.join(removed.select("trip_id"), "trip_id", "left_anti").select(*FACT_COLUMNS))
+    left = target.write_fact(corrections.staying(fact, removed))
     sums = {name: target.sums.write(marts.sums_without(before[name], left, removed, *keys), name)
             for name, keys in SUM_KEYS.items()}
     target.ingest.write(spark.createDataFrame([(f,) for f in files], "source_file string"), WITHDRAWN, mode="append")
@@ -151,17 +152,19 @@ def reload_files(target: Target, files: list[str], newest: DataFrame, lookup: Da
     fact rows that left (``change`` 'removed') or joined ('added'). A run that failed
     part-way can be repeated, and a second one changes nothing."""
     spark = target.ingest.spark
-    raw = (target.raw().where(~F.col("source_file").isin(files))
-           .unionByName(bind_raw_columns(newest.where(F.col("source_file").isin(files)))))
+    theirs = F.col("source_file").isin(files)
+    new_rows = bind_raw_columns(newest.where(theirs))
+    raw = target.raw().where(~theirs).unionByName(new_rows)
+    either = target.raw().where(theirs).unionByName(new_rows)
     fact, before = target.fact(), target.fact_sums()
     last = fact.agg(F.max("trip_id")).first()[0] or 0
     with temporary_copies(spark):
         changes = LastingTables.fresh(spark, "reloaded")
-        differing = changes.write(corrections.copy_changes(fact, raw), "differing")
+        differing = changes.write(corrections.copy_changes(corrections.near(fact, either), corrections.near(raw, either)), "differing")
         more = differing.where("copies < 0").withColumn("copies", -F.col("copies"))
         removed = changes.write(corrections.leaving(fact, differing.where("copies > 0")), "removed")
         added = changes.write(corrections.joining(more, last), "added")
-    kept = fact.join(removed.select("trip_id"), "trip_id", "left_anti").select(*FACT_COLUMNS)
+    kept = corrections.staying(fact, removed)
     # Without rows, the old sums can't pass for those of the new fact if this run ends early.
     target.sums.write(before["fare_sums"].limit(0), "fare_sums")
     target.write_fact(kept.unionByName(added))

@@ -133,11 +133,13 @@ def partial_sums(fact: DataFrame, *keys: str) -> DataFrame:
 def sums_without(sums: DataFrame, left: DataFrame, removed: DataFrame, *keys: str) -> DataFrame:
     """``sums`` per ``keys`` of a fact after the rows ``removed`` left it and those in ``left`` stayed.
 
-    Extremes can't be taken back, so cells that lost a trip are summed anew; all others are kept."""
-    touched = with_fare_band(removed).select(*[F.col(k).alias(f"touched_{k}") for k in keys]).distinct()
+    Extremes can't be taken back, so cells that lost a trip are summed anew, for all hours of the day; others are kept."""
+    cells = [k for k in keys if k != "pickup_hour"]
+    # Days and zones bound these cells, which Spark can't tell from the number of trips behind them.
+    touched = F.broadcast(with_fare_band(removed).select(*[F.col(k).alias(f"touched_{k}") for k in cells]).distinct())
 
     def same(df: DataFrame) -> Column:
-        return reduce(Column.__and__, [df[k].eqNullSafe(touched[f"touched_{k}"]) for k in keys])
+        return reduce(Column.__and__, [df[k].eqNullSafe(touched[f"touched_{k}"]) for k in cells])
 
     left = with_fare_band(left)
     anew = partial_sums(left.join(touched, same(left), "left_semi"), *keys)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from farebox.jobs import lasting
 from farebox.jobs.models import build_fact_full
 from farebox.jobs.pipeline import build_marts
-from farebox.plans import quality
+from farebox.plans import corrections, quality
 from farebox.plans.zones import TRIP_ZONES_AS_OF_SQL
-from farebox.schemas import RAW_COLUMNS
+from farebox.schemas import RAW_COLUMNS, RAW_WITH_SOURCE_SCHEMA
 from farebox.session import LastingTables, read_table
 from farebox.sources.landed import yellow_rows
 from tests.compare import assert_same_rows, duck
@@ -148,3 +148,26 @@ def test_backfilled_trips_are_stored_once(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="farebox-backfill-")
     added = lasting.backfill_late_trips(spark, small_dir, folder)
     assert not added.isEmpty() and all(folder in file for file in added.inputFiles())
+
+
+def test_only_trips_near_the_withdrawn_ones_are_compared(spark, monkeypatch):
+    # Made-up trips: a wrong file with one trip of each of two minutes, one of them unreadable, and 50 other minutes.
+    def rows(file, *pickups):
+        return spark.createDataFrame([{"tpep_pickup_datetime": p, "source_file": file} for p in pickups], RAW_WITH_SOURCE_SCHEMA)
+
+    wrong = rows("yellow_b-reload.parquet", "2024-01-01 10:00:00", "unreadable")
+    right = rows("yellow_a.parquet", "2024-01-01 10:00:00", "2024-01-01 10:00:59", "N/A", *[f"2024-01-01 11:{m}:00" for m in range(10, 60)])
+    compared, compare = [], corrections.copies_beyond
+
+    def noted(more, fewer):
+        compared.append((more.count(), fewer.count()))
+        return compare(more, fewer)
+
+    monkeypatch.setattr(corrections, "copies_beyond", noted)
+    target = lasting.Target.at(spark, tempfile.mkdtemp(prefix="farebox-near-"))
+    raw = lasting.load_files(target, [right, wrong])
+    lookup = spark.createDataFrame([(1, "Queens", "Astoria", "Boro Zone")], "location_id int, borough string, zone string, service_zone string")
+    lasting.build_tables(lasting.star.stage_trips(raw), lookup, target.analytics, target.sums)
+    removed = lasting.withdraw(target, ["yellow_b-reload.parquet"], lookup)
+    assert sorted(r.tpep_pickup_datetime for r in removed.collect()) == ["2024-01-01 10:00:00", "unreadable"]
+    assert compared == [(5, 3)] and same_trips(target.fact(), right)
