@@ -7,7 +7,9 @@ by the full tuple, rather than by a hash of it, keeps every answer exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +66,13 @@ def duplicate_trip_report(landed: DataFrame) -> DataFrame:
                                                 F.col("files").cast("bigint"))
 
 
+def _numbered_files(rows: DataFrame) -> DataFrame:
+    """(source_file, file_no) of the files that ``rows`` came from, from 1 in name order."""
+    # One row per file: a small table, ranked in one window.
+    return rows.select("source_file").distinct().select(
+        "source_file", F.row_number().over(Window.orderBy("source_file")).alias("file_no"))
+
+
 def dedupe_trips(landed: DataFrame) -> DataFrame:
     """Distinct yellow trips, with the smallest file name holding each and its copy count.
 
@@ -72,9 +81,7 @@ def dedupe_trips(landed: DataFrame) -> DataFrame:
     name order: Spark would sort all trips to find the smallest text.
     """
     rows = yellow_rows(landed)
-    # One row per file: a small table, ranked in one window.
-    files = rows.select("source_file").distinct().select(
-        "source_file", F.row_number().over(Window.orderBy("source_file")).alias("file_no"))
+    files = _numbered_files(rows)
     trips = rows.join(F.broadcast(files), "source_file").groupBy(*RAW_COLUMNS).agg(
         F.min("file_no").alias("file_no"), F.count(F.lit(1)).alias("copies"))
     return trips.join(F.broadcast(files), "file_no").select(*RAW_COLUMNS, F.col("source_file").alias("first_file"), "copies")
@@ -83,20 +90,25 @@ def dedupe_trips(landed: DataFrame) -> DataFrame:
 def reloaded_file_overlap(landed: DataFrame) -> DataFrame:
     """Pairs of yellow files sharing trips, with shared and per-file distinct trip counts.
 
-    One grouped aggregate reduces every distinct trip to the sorted set of
-    files holding it (``collect_set`` combines map-side, so repeated rows
-    never cross the network twice). Per-file counts come from those sets;
-    trips are then counted per distinct file set, and only those sets (few,
-    and bounded by the files) are expanded into file pairs. No per-trip
-    pairs are ever produced.
+    One grouped aggregate reduces every distinct trip to the set of files
+    holding it, one bit for each file in as many whole numbers as that takes:
+    Spark would sort all trips to collect their files' names. Trips are then
+    counted per distinct set, and only those sets (few, and bounded by the
+    files) are turned into names and file pairs. No per-trip pairs are ever
+    produced.
     """
-    trip_sets = (yellow_rows(landed).groupBy(*RAW_COLUMNS)
-                 .agg(F.array_sort(F.collect_set("source_file")).alias("files"))
-                 .select("files"))
-    per_file = (trip_sets.select(F.explode("files").alias("source_file"))
-                .groupBy("source_file").agg(F.count(F.lit(1)).alias("trips")))
-    file_sets = (trip_sets.where(F.size("files") > 1)
-                 .groupBy("files").agg(F.count(F.lit(1)).alias("trips")))
+    rows = yellow_rows(landed)
+    files = _numbered_files(rows).select("source_file", F.expr("file_no DIV 64").alias("word"),
+                                         F.expr("shiftleft(1L, file_no % 64)").alias("bit"))
+    words = [f"files_{i}" for i in range(files.count() // 64 + 1)]
+    trips = rows.join(F.broadcast(files), "source_file").groupBy(*RAW_COLUMNS).agg(
+        *[F.bit_or(F.when(F.col("word") == i, F.col("bit")).otherwise(F.lit(0))).alias(w) for i, w in enumerate(words)])
+    sets = trips.groupBy(*words).agg(F.count(F.lit(1)).alias("trips"))
+    holds = reduce(Column.__or__, [(F.col("word") == i) & (F.col(w).bitwiseAND(F.col("bit")) != 0) for i, w in enumerate(words)])
+    file_sets = (sets.join(F.broadcast(files), holds).groupBy(*words, "trips")
+                 .agg(F.array_sort(F.collect_list("source_file")).alias("files")))
+    per_file = (file_sets.select(F.explode("files").alias("source_file"), "trips")
+                .groupBy("source_file").agg(F.sum("trips").alias("trips")))
     pairs = F.flatten(F.transform(
         "files", lambda a, i: F.transform(F.slice("files", i + 2, F.size("files")),
                                           lambda b: F.struct(a.alias("file_a"), b.alias("file_b")))))

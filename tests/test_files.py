@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.jobs import files as jobs
 from farebox.plans import files, zones
-from farebox.schemas import RAW_COLUMNS
+from farebox.schemas import RAW_COLUMNS, RAW_WITH_SOURCE_SCHEMA
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -84,3 +84,12 @@ def test_overlap_pairs_against_brute_force(spark):
                    ("yellow_b", "yellow_c"): (1, 2, 2)}
     dup = files.duplicate_trip_report(df).where(F.col("vendorid") == 1).first()
     assert (dup.copies, dup.files) == (4, 3)
+
+
+def test_overlaps_of_many_files_are_found_without_sorting_trips(spark):
+    # Made-up files: each of 130 holds its own trip and one that it shares with the file 65 before it.
+    rows = [{"vendorid": v, "source_file": f"yellow_{n:03}.parquet"} for n in range(130) for v in (n, 1000 + n % 65)]
+    found = files.reloaded_file_overlap(spark.createDataFrame(rows, RAW_WITH_SOURCE_SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [
+        (f"yellow_{n:03}.parquet", f"yellow_{n + 65:03}.parquet", 1, 2, 2) for n in range(65)]
+    assert "ObjectHashAggregate(keys=[vendorid" not in found._jdf.queryExecution().toString()
