@@ -80,3 +80,15 @@ def test_failed_refresh_is_finished_by_the_next_poll(spark, paths):
 def test_mart_expressions_are_built_once(spark):
     assert marts._summed_again() is marts._summed_again()
     assert marts._means() is marts._means()
+
+
+def test_generated_code_is_kept_for_the_next_refresh(spark):
+    compiled = spark.sparkContext._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+
+    def run() -> int:
+        before = compiled.getCount()
+        for n in range(120):
+            spark.range(3).selectExpr(*[f"id + {i} AS c{i}" for i in range(n + 1)]).write.format("noop").mode("overwrite").save()
+        return compiled.getCount() - before
+
+    assert run() > 60 and run() < 20
